@@ -1,0 +1,315 @@
+"""Reference SQL (DuckDB dialect) for the star schema and the reports.
+
+Each constant states, over the raw tables registered as views under their own
+names (``staged_flights``, ``airport_zones`` ...), what the matching job in
+:mod:`contrail.plans.jobs` returns.  The tests run both and compare.  The SQL is
+written from the rules, not from the Spark code: the distance band, for
+instance, is a ``CASE`` ladder here and arithmetic there.
+"""
+
+from __future__ import annotations
+
+
+def _band_ladder(n: str, width: int = 100, cap: int = 3000) -> str:
+    """``CASE`` ladder over the rounded mileage ``n``: one branch per band."""
+    branches = [f"WHEN {n} IS NULL THEN NULL", f"WHEN {n} <= {width} THEN '0-{width} miles'"]
+    for upper in range(2 * width, cap + 1, width):
+        branches.append(f"WHEN {n} <= {upper} THEN '{upper - width + 1}-{upper} miles'")
+    branches.append(f"ELSE '{cap}+ miles'")
+    return "CASE " + " ".join(branches) + " END"
+
+
+def _clock(c: str) -> str:
+    return (
+        f"CASE WHEN {c} BETWEEN 0 AND 2359 AND {c} % 100 < 60 THEN "
+        f"lpad(CAST({c} // 100 AS VARCHAR), 2, '0') || ':' || lpad(CAST({c} % 100 AS VARCHAR), 2, '0') || ':00' END"
+    )
+
+
+def _date(c: str) -> str:
+    return f"CASE WHEN {c} BETWEEN 10000000 AND 99999999 THEN CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END"
+
+
+AIRLINE_NAME_SQL = (
+    "trim(regexp_replace(regexp_replace({c}, ':\\s*[A-Z0-9]+.*$', ''), '\\s*\\([^)]*\\)\\s*', '', 'g'))"
+)
+AIRLINE_NOTES_SQL = "CASE WHEN regexp_matches({c}, '\\(([^)]*)\\)') THEN regexp_extract({c}, '\\(([^)]*)\\)', 1) END"
+AIRPORT_NAME_SQL = "trim(regexp_replace({c}, '^[^:]+:\\s*', ''))"
+
+FACT_FLIGHTS = f"""
+SELECT CAST(TRANSACTIONID AS VARCHAR) AS TRANSACTIONID,
+       {_date('FLIGHTDATE')} AS FLIGHTDATE,
+       AIRLINECODE AS AIRLINE,
+       ORIGINAIRPORTCODE AS ORIGAIRPORT,
+       DESTAIRPORTCODE AS DESTAIRPORT,
+       dep AS DEPTIME,
+       CAST(DEPDELAY AS DECIMAL(10,2)) AS DEPDELAY,
+       arr AS ARRTIME,
+       CAST(ARRDELAY AS DECIMAL(10,2)) AS ARRDELAY,
+       CASE WHEN CANCELLED THEN 1 ELSE 0 END AS CANCELLED,
+       TRY_CAST(miles AS DECIMAL(10,2)) AS DISTANCE,
+       {_band_ladder('TRY_CAST(miles AS DECIMAL(38,0))')} AS DISTANCEGROUP,
+       CASE WHEN DEPDELAY > 15 THEN 1 ELSE 0 END AS DEPDELAYGT15,
+       CASE WHEN dep IS NOT NULL AND arr IS NOT NULL AND arr < dep THEN 1 ELSE 0 END AS NEXTDAYARR
+FROM (SELECT *, {_clock('DEPTIME')} AS dep, {_clock('ARRTIME')} AS arr,
+             regexp_replace(DISTANCE, '[^0-9.]', '', 'g') AS miles
+      FROM staged_flights WHERE TRANSACTIONID IS NOT NULL)
+"""
+
+DIM_AIRLINE = f"""
+SELECT DISTINCT AIRLINECODE AS AIRLINE,
+       {AIRLINE_NAME_SQL.format(c='AIRLINENAME')} AS AIRLINENAME,
+       {AIRLINE_NOTES_SQL.format(c='AIRLINENAME')} AS NOTES
+FROM staged_flights WHERE AIRLINECODE IS NOT NULL AND AIRLINENAME IS NOT NULL
+"""
+
+_ORIGINS = f"""
+SELECT DISTINCT ORIGINAIRPORTCODE AS AIRPORT, {AIRPORT_NAME_SQL.format(c='ORIGAIRPORTNAME')} AS AIRPORTNAME,
+       ORIGINCITYNAME AS CITY, ORIGINSTATENAME AS STATE
+FROM staged_flights WHERE ORIGINAIRPORTCODE IS NOT NULL
+"""
+_DESTS = f"""
+SELECT DISTINCT DESTAIRPORTCODE AS AIRPORT, {AIRPORT_NAME_SQL.format(c='DESTAIRPORTNAME')} AS AIRPORTNAME,
+       DESTCITYNAME AS CITY, DESTSTATENAME AS STATE
+FROM staged_flights WHERE DESTAIRPORTCODE IS NOT NULL
+"""
+DIM_AIRPORT = f"""
+SELECT * FROM ({_ORIGINS}) o
+UNION ALL
+SELECT * FROM ({_DESTS}) d WHERE d.AIRPORT NOT IN (SELECT ORIGINAIRPORTCODE FROM staged_flights WHERE ORIGINAIRPORTCODE IS NOT NULL)
+"""
+
+DIM_DATE = f"""
+SELECT DATE,
+       CAST(year(DATE) AS INTEGER) AS YEAR, CAST(quarter(DATE) AS INTEGER) AS QUARTER,
+       CAST(month(DATE) AS INTEGER) AS MONTH, strftime(DATE, '%B') AS MONTHNAME,
+       CAST(day(DATE) AS INTEGER) AS DAYOFMONTH, CAST(dayofweek(DATE) AS INTEGER) AS DAYOFWEEK,
+       strftime(DATE, '%A') AS DAYNAME, CAST(weekofyear(DATE) AS INTEGER) AS WEEKOFYEAR,
+       CASE WHEN dayofweek(DATE) IN (0, 6) THEN 1 ELSE 0 END AS ISWEEKEND
+FROM (SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS DATE
+      FROM (SELECT min(d) AS lo, max(d) AS hi FROM (SELECT {_date('FLIGHTDATE')} AS d FROM staged_flights))
+      WHERE lo IS NOT NULL)
+"""
+
+FLIGHTS_VIEW = """
+SELECT f.TRANSACTIONID, f.FLIGHTDATE, f.DEPTIME, f.ARRTIME, c.YEAR, c.QUARTER, c.MONTH, c.MONTHNAME,
+       c.DAYOFMONTH, c.DAYOFWEEK, c.DAYNAME, c.WEEKOFYEAR, c.ISWEEKEND, f.AIRLINE, a.AIRLINENAME,
+       f.ORIGAIRPORT, o.AIRPORTNAME AS ORIGAIRPORTNAME, o.CITY AS ORIGCITY, o.STATE AS ORIGSTATE,
+       f.DESTAIRPORT, d.AIRPORTNAME AS DESTAIRPORTNAME, d.CITY AS DESTCITY, d.STATE AS DESTSTATE,
+       f.DEPDELAY, f.ARRDELAY, f.CANCELLED, f.DISTANCE, f.DISTANCEGROUP, f.DEPDELAYGT15, f.NEXTDAYARR
+FROM fact f
+JOIN dim_airline a ON f.AIRLINE = a.AIRLINE
+JOIN dim_airport o ON f.ORIGAIRPORT = o.AIRPORT
+JOIN dim_airport d ON f.DESTAIRPORT = d.AIRPORT
+JOIN dim_date c ON f.FLIGHTDATE = c.DATE
+"""
+
+STAR = f"""
+WITH fact AS ({FACT_FLIGHTS}),
+     dim_airline AS ({DIM_AIRLINE}),
+     dim_airport AS ({DIM_AIRPORT}),
+     dim_date AS ({DIM_DATE}),
+     v AS ({FLIGHTS_VIEW})
+"""
+
+
+def over_star(select: str) -> str:
+    """A query over the star schema CTEs (``fact``, ``dim_*`` and the view ``v``)."""
+    return STAR + select
+
+
+def _mean(c: str) -> str:
+    return f"avg(CAST({c} AS DOUBLE))"
+
+
+def _pct(c: str) -> str:
+    return f"avg(CAST({c} AS DOUBLE)) * 100"
+
+
+def _sum(c: str) -> str:
+    return f"CAST(sum({c}) AS BIGINT)"
+
+
+def _rounded_pct(part: str, whole: str) -> str:
+    return f"CASE WHEN {whole} > 0 THEN ((20000 * ({part}) + ({whole})) // (2 * ({whole}))) / 100.0 END"
+
+
+BUILD_FACT_FLIGHTS = f"SELECT * FROM ({FACT_FLIGHTS})"
+BUILD_DIM_AIRLINE = DIM_AIRLINE
+BUILD_DIM_AIRPORT = DIM_AIRPORT
+BUILD_DIM_DATE = DIM_DATE
+FLIGHTS_VIEW_ROWS = over_star("SELECT * FROM v")
+
+AIRLINE_SUMMARY = over_star(
+    f"SELECT AIRLINENAME, count(*) AS total_flights, {_mean('DEPDELAY')} AS avg_departure_delay, "
+    f"{_sum('DEPDELAYGT15')} AS delayed_flights, {_sum('CANCELLED')} AS cancelled_flights, "
+    f"{_mean('DISTANCE')} AS avg_distance FROM v GROUP BY AIRLINENAME"
+)
+DELAY_BY_DISTANCE = over_star(f"SELECT DISTANCEGROUP, {_mean('DEPDELAY')} AS avg_delay FROM v GROUP BY DISTANCEGROUP")
+DISTANCE_SHARE = over_star(
+    "SELECT DISTANCEGROUP, cnt, "
+    + _rounded_pct("cnt", "(SELECT count(*) FROM v)")
+    + " AS pct_of_total FROM (SELECT DISTANCEGROUP, count(*) AS cnt FROM v GROUP BY DISTANCEGROUP)"
+)
+AIRLINE_DELAY_RATE = over_star(f"SELECT AIRLINENAME, count(*) AS total_flights, {_pct('DEPDELAYGT15')} AS pct_delayed FROM v GROUP BY AIRLINENAME")
+REDEYE_ROUTES = over_star(
+    f"SELECT ORIGAIRPORT, DESTAIRPORT, count(*) AS total_flights, {_sum('NEXTDAYARR')} AS redeye_flights "
+    "FROM v GROUP BY ORIGAIRPORT, DESTAIRPORT HAVING sum(NEXTDAYARR) > 0"
+)
+DAILY_ON_TIME = over_star(
+    f"SELECT AIRLINENAME, FLIGHTDATE, count(*) AS flights, {_pct('DEPDELAYGT15')} AS pct_delayed, "
+    f"{_mean('DEPDELAY')} AS avg_delay_minutes FROM v WHERE CANCELLED = 0 GROUP BY AIRLINENAME, FLIGHTDATE"
+)
+ROUTE_ANALYSIS = over_star(
+    f"SELECT ORIGAIRPORT || ' → ' || DESTAIRPORT AS route, ORIGCITY || ', ' || ORIGSTATE AS origin, "
+    f"DESTCITY || ', ' || DESTSTATE AS destination, count(*) AS frequency, {_mean('DISTANCE')} AS avg_distance, "
+    f"{_sum('CANCELLED')} AS cancellations FROM v GROUP BY 1, 2, 3"
+)
+DISTANCE_SEGMENTATION = over_star(
+    f"SELECT DISTANCEGROUP, count(*) AS flights, {_mean('DEPDELAY')} AS avg_delay, {_sum('CANCELLED')} AS cancellations, "
+    f"{_pct('DEPDELAYGT15')} AS pct_delayed FROM v GROUP BY DISTANCEGROUP"
+)
+CALENDAR_SERIES = over_star(
+    f"SELECT YEAR, 'Q' || CAST(QUARTER AS VARCHAR) AS QUARTER_NAME, MONTHNAME AS MONTH_NAME, count(*) AS flights, "
+    f"{_mean('DEPDELAY')} AS avg_delay FROM v GROUP BY YEAR, QUARTER, MONTH, MONTHNAME"
+)
+BUSIEST_ROUTES = over_star(
+    "SELECT ORIGAIRPORTNAME || ' → ' || DESTAIRPORTNAME AS route, count(*) AS flights FROM v "
+    "GROUP BY 1 ORDER BY flights DESC, route ASC NULLS LAST LIMIT 10"
+)
+WORST_AIRLINES = over_star(
+    f"SELECT AIRLINENAME, count(*) AS total_flights, {_pct('DEPDELAYGT15')} AS pct_delayed, {_mean('DEPDELAY')} AS avg_delay_minutes "
+    "FROM v WHERE CANCELLED = 0 GROUP BY AIRLINENAME HAVING count(*) > 100"
+)
+CANCELLATION_BY_DISTANCE = over_star(
+    "SELECT DISTANCEGROUP, total_flights, cancelled, "
+    + _rounded_pct("cancelled", "total_flights")
+    + f" AS cancellation_rate FROM (SELECT DISTANCEGROUP, count(*) AS total_flights, {_sum('CANCELLED')} AS cancelled FROM v GROUP BY DISTANCEGROUP)"
+)
+MONTHLY_TREND = over_star(
+    f"SELECT YEAR, MONTHNAME AS MONTH_NAME, count(*) AS flights, {_mean('DEPDELAY')} AS avg_delay, {_sum('CANCELLED')} AS cancellations "
+    "FROM v GROUP BY YEAR, MONTH, MONTHNAME"
+)
+QUARTERLY_ON_TIME = over_star(
+    f"SELECT YEAR, 'Q' || CAST(QUARTER AS VARCHAR) AS QUARTER_NAME, count(*) AS flights, {_pct('DEPDELAYGT15')} AS pct_delayed "
+    "FROM v WHERE CANCELLED = 0 GROUP BY YEAR, QUARTER"
+)
+_HEADLINE = (
+    f"count(*) AS flights, {_pct('DEPDELAYGT15')} AS pct_delayed, {_pct('CANCELLED')} AS pct_cancelled, "
+    f"{_mean('DEPDELAY')} AS avg_dep_delay, {_mean('ARRDELAY')} AS avg_arr_delay, {_mean('DISTANCE')} AS avg_distance"
+)
+FLIGHT_KPIS_OVERALL = over_star(f"SELECT {_HEADLINE} FROM v")
+FLIGHT_KPIS_BY_WEEKDAY = over_star(f"SELECT DAYOFWEEK, DAYNAME, ISWEEKEND, {_HEADLINE} FROM v GROUP BY DAYOFWEEK, DAYNAME, ISWEEKEND")
+
+
+def _within(c: str) -> str:
+    return f"CASE WHEN count({c}) > 0 THEN count(CASE WHEN {c} <= 15 THEN 1 END) * 100.0 / count({c}) END"
+
+
+ARRIVAL_PERFORMANCE = over_star(
+    f"SELECT AIRLINENAME, count(*) AS flights, {_mean('DEPDELAY')} AS avg_dep_delay, {_mean('ARRDELAY')} AS avg_arr_delay, "
+    f"{_within('DEPDELAY')} AS pct_dep_within_15, {_within('ARRDELAY')} AS pct_arr_within_15 "
+    "FROM v WHERE CANCELLED = 0 GROUP BY AIRLINENAME"
+)
+DELAY_BY_HOUR = over_star(
+    f"SELECT CAST(substr(DEPTIME, 1, 2) AS INTEGER) AS DEP_HOUR, count(*) AS flights, {_pct('DEPDELAYGT15')} AS pct_delayed, "
+    f"{_mean('DEPDELAY')} AS avg_delay, {_pct('CANCELLED')} AS pct_cancelled FROM v GROUP BY 1"
+)
+ROUTE_RELIABILITY = over_star(
+    "SELECT ORIGAIRPORT, DESTAIRPORT, flights, cancellations, pct_cancelled, pct_delayed, "
+    "CAST(rank() OVER (ORDER BY pct_cancelled DESC, pct_delayed DESC) AS INTEGER) AS rank FROM ("
+    f"SELECT ORIGAIRPORT, DESTAIRPORT, count(*) AS flights, {_sum('CANCELLED')} AS cancellations, "
+    f"{_pct('CANCELLED')} AS pct_cancelled, {_pct('DEPDELAYGT15')} AS pct_delayed FROM v "
+    "GROUP BY ORIGAIRPORT, DESTAIRPORT HAVING count(*) >= 100)"
+)
+AIRPORT_DELAY_RATES = over_star(
+    f"SELECT ORIGAIRPORT, ORIGAIRPORTNAME, count(*) AS flights, {_pct('DEPDELAYGT15')} AS pct_delayed, "
+    f"{_mean('DEPDELAY')} AS avg_delay, {_pct('CANCELLED')} AS pct_cancelled FROM v GROUP BY ORIGAIRPORT, ORIGAIRPORTNAME"
+)
+AIRLINE_DISTANCE_MIX = over_star(
+    "SELECT AIRLINENAME, DISTANCEGROUP, flights, flights * 100.0 / sum(flights) OVER (PARTITION BY AIRLINENAME) AS share_pct "
+    "FROM (SELECT AIRLINENAME, DISTANCEGROUP, count(*) AS flights FROM v GROUP BY AIRLINENAME, DISTANCEGROUP)"
+)
+AIRLINE_VS_INDUSTRY = over_star(
+    "SELECT a.AIRLINENAME, a.flights, a.pct_delayed, i.pct_delayed AS industry_pct_delayed, a.pct_delayed - i.pct_delayed AS pct_delayed_diff, "
+    "a.pct_cancelled, i.pct_cancelled AS industry_pct_cancelled, a.pct_cancelled - i.pct_cancelled AS pct_cancelled_diff, "
+    "a.avg_dep_delay, i.avg_dep_delay AS industry_avg_dep_delay, a.avg_dep_delay - i.avg_dep_delay AS avg_dep_delay_diff FROM "
+    f"(SELECT AIRLINENAME, count(*) AS flights, {_pct('DEPDELAYGT15')} AS pct_delayed, {_pct('CANCELLED')} AS pct_cancelled, "
+    f"{_mean('DEPDELAY')} AS avg_dep_delay FROM v GROUP BY AIRLINENAME) a, "
+    f"(SELECT {_pct('DEPDELAYGT15')} AS pct_delayed, {_pct('CANCELLED')} AS pct_cancelled, {_mean('DEPDELAY')} AS avg_dep_delay FROM v) i"
+)
+HUB_VS_SPOKE = over_star(
+    "SELECT CLASS, count(DISTINCT ORIGAIRPORT) AS airports, count(*) AS flights, "
+    f"{_pct('DEPDELAYGT15')} AS pct_delayed, {_pct('CANCELLED')} AS pct_cancelled, {_mean('DEPDELAY')} AS avg_delay "
+    "FROM (SELECT v.*, CASE WHEN count(*) OVER (PARTITION BY ORIGAIRPORT) >= 0.05 * count(*) OVER () THEN 'hub' ELSE 'spoke' END AS CLASS FROM v) "
+    "GROUP BY CLASS"
+)
+DAILY_SERIES = over_star(
+    "SELECT c.DATE, count(f.FLIGHTDATE) AS flights, CAST(coalesce(sum(f.CANCELLED), 0) AS BIGINT) AS cancelled, "
+    "CAST(coalesce(sum(f.DEPDELAYGT15), 0) AS BIGINT) AS delayed FROM dim_date c LEFT JOIN fact f ON f.FLIGHTDATE = c.DATE GROUP BY c.DATE"
+)
+FLIGHT_DURATION = over_star(
+    "SELECT TRANSACTIONID, FLIGHTDATE, DEPTIME, ARRTIME, NEXTDAYARR, "
+    "CAST((CAST(substr(ARRTIME, 1, 2) AS INTEGER) * 60 + CAST(substr(ARRTIME, 4, 2) AS INTEGER)) "
+    "- (CAST(substr(DEPTIME, 1, 2) AS INTEGER) * 60 + CAST(substr(DEPTIME, 4, 2) AS INTEGER)) + 1440 * NEXTDAYARR AS INTEGER) AS DURATION_MINUTES FROM fact"
+)
+AIRLINE_MONTHLY_SCORECARD = over_star(
+    "SELECT YEAR, MONTH, AIRLINENAME, flights, pct_delayed, pct_cancelled, "
+    "CAST(rank() OVER (PARTITION BY YEAR, MONTH ORDER BY pct_delayed) AS INTEGER) AS rank_in_month FROM ("
+    f"SELECT YEAR, MONTH, AIRLINENAME, count(*) AS flights, {_pct('DEPDELAYGT15')} AS pct_delayed, {_pct('CANCELLED')} AS pct_cancelled "
+    "FROM v GROUP BY YEAR, MONTH, AIRLINENAME)"
+)
+STATE_DELAY_RATES = over_star(
+    f"SELECT ORIGSTATE, count(DISTINCT ORIGAIRPORT) AS airports, count(*) AS flights, {_pct('DEPDELAYGT15')} AS pct_delayed, "
+    f"{_pct('CANCELLED')} AS pct_cancelled, {_mean('DEPDELAY')} AS avg_delay FROM v GROUP BY ORIGSTATE"
+)
+DAILY_SUMMARY_SNAPSHOT = over_star(
+    f"SELECT FLIGHTDATE, AIRLINE, count(*) AS total_flights, {_mean('DEPDELAY')} AS avg_dep_delay, {_sum('CANCELLED')} AS total_cancelled "
+    "FROM fact GROUP BY FLIGHTDATE, AIRLINE"
+)
+AIRLINE_DAILY_STATS_SNAPSHOT = over_star(
+    f"SELECT FLIGHTDATE, AIRLINE, count(*) AS flights, {_mean('DEPDELAY')} AS avg_delay, {_sum('DEPDELAYGT15')} AS delayed_count "
+    "FROM fact GROUP BY FLIGHTDATE, AIRLINE"
+)
+WRITE_CLUSTERED_FACT = over_star("SELECT * FROM fact")
+WRITE_PARTITIONED_FACT = over_star("SELECT *, CAST(year(FLIGHTDATE) AS INTEGER) AS YEAR, CAST(quarter(FLIGHTDATE) AS INTEGER) AS QUARTER FROM fact")
+ARCHIVE_SPLIT = over_star(
+    "SELECT *, CASE WHEN FLIGHTDATE < CAST(DATE '2023-06-30' - INTERVAL 60 MONTH AS DATE) THEN 'archive' ELSE 'current' END AS TIER FROM fact"
+)
+LOOKUP_FLIGHTS_BY_ID = over_star(
+    "SELECT * FROM fact WHERE TRANSACTIONID IN (SELECT CAST(TRANSACTIONID AS VARCHAR) FROM staged_flights "
+    "WHERE TRANSACTIONID IS NOT NULL GROUP BY TRANSACTIONID HAVING count(*) > 1)"
+)
+MATERIALIZE_FLIGHTS_VIEW = FLIGHTS_VIEW_ROWS
+SAMPLE_DERIVED_COLUMNS = over_star(
+    "SELECT TRANSACTIONID, DISTANCE, DISTANCEGROUP, DEPDELAY, DEPDELAYGT15, DEPTIME, ARRTIME, NEXTDAYARR FROM v "
+    "ORDER BY TRANSACTIONID, DISTANCE NULLS LAST, DISTANCEGROUP NULLS LAST, DEPDELAY NULLS LAST, DEPDELAYGT15, "
+    "DEPTIME NULLS LAST, ARRTIME NULLS LAST, NEXTDAYARR LIMIT 100"
+)
+VERIFY_DISTANCE_BINS = over_star(f"SELECT DISTANCEGROUP, count(*) AS cnt, {_mean('DISTANCE')} AS avg_distance FROM v GROUP BY DISTANCEGROUP")
+VERIFY_DELAY_FLAG = over_star(
+    "SELECT count(CASE WHEN DEPDELAY > 15 THEN 1 END) AS should_be_flagged, CAST(coalesce(sum(DEPDELAYGT15), 0) AS BIGINT) AS actually_flagged FROM v"
+)
+ORPHAN_COUNTS = over_star(
+    "SELECT 'AIRLINE' AS KEY_NAME, count(*) AS ORPHANS FROM fact f LEFT JOIN (SELECT DISTINCT AIRLINE FROM dim_airline) d ON f.AIRLINE = d.AIRLINE WHERE d.AIRLINE IS NULL "
+    "UNION ALL SELECT 'ORIGAIRPORT', count(*) FROM fact f LEFT JOIN (SELECT DISTINCT AIRPORT FROM dim_airport) d ON f.ORIGAIRPORT = d.AIRPORT WHERE d.AIRPORT IS NULL "
+    "UNION ALL SELECT 'DESTAIRPORT', count(*) FROM fact f LEFT JOIN (SELECT DISTINCT AIRPORT FROM dim_airport) d ON f.DESTAIRPORT = d.AIRPORT WHERE d.AIRPORT IS NULL "
+    "UNION ALL SELECT 'FLIGHTDATE', count(*) FROM fact f LEFT JOIN dim_date d ON f.FLIGHTDATE = d.DATE WHERE d.DATE IS NULL"
+)
+INSPECT_DIMENSION_NAMES = over_star(
+    "SELECT 'airline' AS DIMENSION, AIRLINENAME AS NAME, AIRLINE AS CODE FROM dim_airline "
+    "UNION ALL SELECT 'airport', AIRPORTNAME, AIRPORT FROM dim_airport"
+)
+TABLE_SIZES = over_star(
+    "SELECT 'STG_FLIGHTS_RAW' AS TABLE_NAME, count(*) AS ROW_COUNT FROM staged_flights "
+    "UNION ALL SELECT 'FACT_FLIGHTS', count(*) FROM fact UNION ALL SELECT 'DIM_AIRLINE', count(*) FROM dim_airline "
+    "UNION ALL SELECT 'DIM_AIRPORT', count(*) FROM dim_airport UNION ALL SELECT 'DIM_DATE', count(*) FROM dim_date"
+)
+DATA_FRESHNESS = over_star(
+    "SELECT max(FLIGHTDATE) AS LATEST_FLIGHTDATE, CAST(current_date - max(FLIGHTDATE) AS INTEGER) AS AGE_DAYS FROM fact"
+)
+DATE_GAPS = over_star(
+    "SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS DATE "
+    "FROM (SELECT min(FLIGHTDATE) AS lo, max(FLIGHTDATE) AS hi FROM fact) WHERE lo IS NOT NULL "
+    "EXCEPT SELECT FLIGHTDATE FROM fact"
+)
