@@ -1,0 +1,57 @@
+"""Every job with reference SQL matches DuckDB running that SQL on the same tables."""
+
+from __future__ import annotations
+
+import inspect
+import os
+
+import pytest
+
+from contrail.operators import reference_sql as operators_sql
+from contrail.plans import jobs
+from contrail.plans import reference_sql as plans_sql
+from contrail.sources import reference_sql as sources_sql
+from tests.conftest import data_root, duck_over
+from tests.helpers import bag
+
+SPECIAL = {"flights_view": "FLIGHTS_VIEW_ROWS"}
+HELPERS = {"star", "view", "staged", "landed", "read_table", "workspace", "checkpoint_root", "build_star", "load_landed", "run_warehouse", "gated_publish"}
+
+
+def reference_pairs():
+    pairs = []
+    for name in sorted(n for n in dir(jobs) if not n.startswith("_")):
+        fn = getattr(jobs, name)
+        if name in HELPERS or not inspect.isfunction(fn) or fn.__module__ != jobs.__name__:
+            continue
+        const = SPECIAL.get(name, name.upper())
+        for mod in (plans_sql, operators_sql, sources_sql):
+            if isinstance(getattr(mod, const, None), str):
+                pairs.append((name, getattr(mod, const)))
+                break
+    return pairs
+
+
+PAIRS = reference_pairs()
+
+
+def test_most_jobs_have_reference_sql():
+    assert len(PAIRS) >= 70
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request):
+    return os.path.join(data_root(), request.param)
+
+
+@pytest.fixture(scope="module")
+def duck(folder):
+    return duck_over(folder)
+
+
+@pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
+def test_job_matches_reference(spark, folder, duck, name, sql):
+    df = getattr(jobs, name)(spark, folder)
+    rel = duck.execute(sql)
+    assert [c.upper() for c in df.columns] == [d[0].upper() for d in rel.description]
+    assert bag(df.collect()) == bag(rel.fetchall())
