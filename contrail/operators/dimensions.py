@@ -51,10 +51,59 @@ def build_dim_airport(stg: DataFrame) -> DataFrame:
     """
     origins = _airport_tuples(stg, "ORIGINAIRPORTCODE", "ORIGAIRPORTNAME", "ORIGINCITYNAME", "ORIGINSTATENAME")
     dests = _airport_tuples(stg, "DESTAIRPORTCODE", "DESTAIRPORTNAME", "DESTCITYNAME", "DESTSTATENAME")
+    return merge_airports(origins, dests)
+
+
+def merge_airports(origins: DataFrame, dests: DataFrame) -> DataFrame:
+    """Origin tuples plus the destination tuples whose code no origin has."""
     fresh = dests.join(origins.select("AIRPORT").distinct(), "AIRPORT", "left_anti")
     return origins.unionByName(fresh)
 
 
+# Kinds of raw attribute tuples collected by :func:`dimension_sources`.
+AIRLINE_SOURCE, ORIGIN_SOURCE, DEST_SOURCE, DATE_SOURCE = 0, 1, 2, 3
+
+
+def dimension_sources(stg: DataFrame) -> DataFrame:
+    """Every distinct raw tuple that feeds a dimension, from a single scan of staging.
+
+    Each staged row contributes its airline (code, name), origin and
+    destination (code, name, city, state name) and flight date; the distinct
+    aggregate collapses them on each task before the shuffle, so the result is
+    the small vocabulary the dimensions are built from, whatever the size of
+    staging.
+    """
+    none_s = F.lit(None).cast("string")
+    none_i = F.lit(None).cast("int")
+
+    def kind(k: int, code, name, city, state, day) -> Column:
+        return F.struct(
+            F.lit(k).alias("KIND"), code.alias("CODE"), name.alias("NAME"), city.alias("CITY"), state.alias("STATE"), day.alias("DAY")
+        )
+
+    c = F.col
+    tuples = F.array(
+        kind(AIRLINE_SOURCE, c("AIRLINECODE"), c("AIRLINENAME"), none_s, none_s, none_i),
+        kind(ORIGIN_SOURCE, c("ORIGINAIRPORTCODE"), c("ORIGAIRPORTNAME"), c("ORIGINCITYNAME"), c("ORIGINSTATENAME"), none_i),
+        kind(DEST_SOURCE, c("DESTAIRPORTCODE"), c("DESTAIRPORTNAME"), c("DESTCITYNAME"), c("DESTSTATENAME"), none_i),
+        kind(DATE_SOURCE, none_s, none_s, none_s, none_s, c("FLIGHTDATE")),
+    )
+    return stg.select(F.inline(tuples)).distinct()
+
+
+def dims_from_sources(sources: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The airline, airport and calendar dimensions from :func:`dimension_sources`."""
+
+    def of(k: int) -> DataFrame:
+        return sources.where(F.col("KIND") == k)
+
+    airline = build_dim_airline(of(AIRLINE_SOURCE), code="CODE", name="NAME")
+    origins = _airport_tuples(of(ORIGIN_SOURCE), "CODE", "NAME", "CITY", "STATE")
+    dests = _airport_tuples(of(DEST_SOURCE), "CODE", "NAME", "CITY", "STATE")
+    calendar = build_dim_date(of(DATE_SOURCE), col="DAY")
+    return airline, merge_airports(origins, dests), calendar
+
+
 def date_spine(df: DataFrame, col: str | Column, name: str = "DATE") -> DataFrame:
     """Every day from the smallest to the largest non-NULL date of ``col``, both included.
 

@@ -68,12 +68,27 @@ def workspace(spark: SparkSession, label: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
+    """A raw table, spread over the cluster when its files give too few input splits.
+
+    A large table arrives in many splits and is read as is.  A table stored in
+    few row groups would be parsed by a handful of tasks, so it is spread
+    round-robin over the session's default parallelism first; column pruning
+    and filters still reach the scan below the exchange.
+    """
+    df = spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
 
 
 @dataclass
 class Star:
-    """One run's star schema: stored dimensions, the fact and the wide view."""
+    """One run's star schema: dimensions, the fact and the wide view.
+
+    ``dimension_rows`` holds proven upper bounds on the row counts of the
+    airline, airport and calendar dimensions, used to decide broadcasts.
+    """
 
     store: TB.TableStore
     staging: DataFrame
@@ -81,30 +96,46 @@ class Star:
     dim_airline: DataFrame
     dim_airport: DataFrame
     dim_date: DataFrame
+    dimension_rows: tuple[int, int, int]
 
     @property
     def view(self) -> DataFrame:
-        return W.flights_view(self.fact, self.dim_airline, self.dim_airport, self.dim_date)
+        return W.flights_view(self.fact, self.dim_airline, self.dim_airport, self.dim_date, dimension_rows=self.dimension_rows)
+
 
+def build_star(spark: SparkSession, staging: DataFrame, label: str, store_fact: bool = False, store_dims: bool = True) -> Star:
+    """Build the star schema in a new workspace.
 
-def build_star(spark: SparkSession, staging: DataFrame, label: str, store_fact: bool = False) -> Star:
-    """Store the three dimensions (and optionally the fact) in a new workspace."""
+    Staging is scanned once for all three dimensions: the distinct raw tuples
+    are stored first, and the dimensions are built from that small table.  With
+    ``store_dims`` the dimensions are stored too (their observed row counts then
+    bound the broadcasts); without it they stay lazy over the stored tuples,
+    whose row count bounds the airline and airport dimensions, while a tiny
+    aggregate of the date range bounds the calendar.
+    """
     store = TB.TableStore(spark, workspace(spark, label))
-    airline = store.replace(DIM_AIRLINE_TABLE, D.build_dim_airline(staging))
-    airport = store.replace(DIM_AIRPORT_TABLE, D.build_dim_airport(staging))
-    calendar = store.replace(DIM_DATE_TABLE, D.build_dim_date(staging))
+    sources = store.replace("DIM_SOURCES", D.dimension_sources(staging))
+    airline, airport, calendar = D.dims_from_sources(sources)
+    if store_dims:
+        airline = store.replace(DIM_AIRLINE_TABLE, airline)
+        airport = store.replace(DIM_AIRPORT_TABLE, airport)
+        calendar = store.replace(DIM_DATE_TABLE, calendar)
+        bounds = (store.rows[DIM_AIRLINE_TABLE], store.rows[DIM_AIRPORT_TABLE], store.rows[DIM_DATE_TABLE])
+    else:
+        span = calendar.agg(F.count(F.lit(1)).alias("days")).first()
+        bounds = (store.rows["DIM_SOURCES"], store.rows["DIM_SOURCES"], int(span.days))
     fact = W.build_fact_flights(staging)
     if store_fact:
         fact = store.replace(FACT_TABLE, fact)
-    return Star(store, staging, fact, airline, airport, calendar)
+    return Star(store, staging, fact, airline, airport, calendar, bounds)
 
 
 def staged(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "staged_flights")
 
 
-def star(spark: SparkSession, source_dir: str, label: str = "star") -> Star:
-    return build_star(spark, staged(spark, source_dir), label)
+def star(spark: SparkSession, source_dir: str, label: str = "star", store_dims: bool = False) -> Star:
+    return build_star(spark, staged(spark, source_dir), label, store_dims=store_dims)
 
 
 def view(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -268,7 +299,7 @@ def airline_daily_stats_snapshot(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def materialize_flights_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    built = star(spark, source_dir, "flights-wide")
+    built = star(spark, source_dir, "flights-wide", store_dims=True)
     return TB.materialize(built.store, "flights_wide", built.view)
 
 

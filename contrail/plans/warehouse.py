@@ -55,13 +55,15 @@ def build_fact_flights(stg: DataFrame) -> DataFrame:
     )
 
 
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_DIMENSION_ROWS) -> DataFrame:
+def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_DIMENSION_ROWS, rows: int | None = None) -> DataFrame:
     """``dim`` with a broadcast hint when it holds at most ``max_rows`` rows.
 
-    The count is an action; call this on stored dimensions, where it reads
-    Parquet footers only.
+    ``rows`` is the known row count (for instance observed while the dimension
+    was written); without it the frame is counted, an action that on a stored
+    dimension reads Parquet footers only.
     """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+    known = dim.count() if rows is None else rows
+    return F.broadcast(dim) if known <= max_rows else dim
 
 
 def flights_view(
@@ -70,14 +72,17 @@ def flights_view(
     dim_airport: DataFrame,
     dim_date: DataFrame,
     max_broadcast_rows: int = BROADCAST_DIMENSION_ROWS,
+    dimension_rows: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """``VW_FLIGHTS``: the 30-column wide table of facts and their dimensions.
 
     Four inner joins: facts with a NULL or unmatched key are dropped, and a key
     held by several dimension rows multiplies the fact.  The airport dimension
-    plays both the origin and the destination role.
+    plays both the origin and the destination role.  ``dimension_rows`` gives
+    the known row counts of the airline, airport and calendar dimensions.
     """
-    airline = sized_broadcast(dim_airline.select("AIRLINE", "AIRLINENAME"), max_broadcast_rows)
+    n_airline, n_airport, n_date = dimension_rows or (None, None, None)
+    airline = sized_broadcast(dim_airline.select("AIRLINE", "AIRLINENAME"), max_broadcast_rows, n_airline)
     airports = dim_airport.select("AIRPORT", "AIRPORTNAME", "CITY", "STATE")
     origin = sized_broadcast(
         airports.select(
@@ -87,6 +92,7 @@ def flights_view(
             F.col("STATE").alias("ORIGSTATE"),
         ),
         max_broadcast_rows,
+        n_airport,
     )
     dest = sized_broadcast(
         airports.select(
@@ -96,8 +102,9 @@ def flights_view(
             F.col("STATE").alias("DESTSTATE"),
         ),
         max_broadcast_rows,
+        n_airport,
     )
-    calendar = sized_broadcast(dim_date.withColumnRenamed("DATE", "FLIGHTDATE"), max_broadcast_rows)
+    calendar = sized_broadcast(dim_date.withColumnRenamed("DATE", "FLIGHTDATE"), max_broadcast_rows, n_date)
     joined = (
         fact.join(airline, "AIRLINE")
         .join(origin, "ORIGAIRPORT")

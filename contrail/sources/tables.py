@@ -30,6 +30,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Row counts of the versions written through this store, observed during the write.
+        self.rows: dict[str, int] = {}
 
     # -- file-system helpers -------------------------------------------------
     def _fs_path(self, path: str):
@@ -84,13 +86,15 @@ class TableStore:
         existing = self._all_versions(name)
         version = (existing[-1] + 1) if existing else 1
         target = f"{self.root}/{name}/v{version:08d}"
-        writer = df.write.mode("errorifexists")
+        observation = Observation(f"rows_{name}_{version}_{int(time.time() * 1e6)}")
+        writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         for key, value in (options or {}).items():
             writer = writer.option(key, value)
         partition_by = list(partition_by)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        self.rows[name] = int(observation.get["rows"])
         return self.spark.read.parquet(target)
 
     def append(self, name: str, df: DataFrame) -> None:
