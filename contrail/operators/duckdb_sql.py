@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the profiling, validation and slowly
+"""Expected-result SQL (DuckDB dialect) for the profiling, validation and slowly
 changing dimension jobs, over the raw tables registered under their own names.
 
 The tests run each constant beside its job and compare the rows.
@@ -6,7 +6,7 @@ The tests run each constant beside its job and compare the rows.
 
 from __future__ import annotations
 
-from contrail.plans.reference_sql import AIRLINE_NAME_SQL, AIRLINE_NOTES_SQL, AIRPORT_NAME_SQL, DIM_AIRLINE, DIM_AIRPORT, over_star
+from contrail.plans.duckdb_sql import AIRLINE_NAME_SQL, AIRLINE_NOTES_SQL, AIRPORT_NAME_SQL, DIM_AIRLINE, DIM_AIRPORT, over_star
 
 _VALID_DAY = "(FLIGHTDATE BETWEEN 10000000 AND 99999999 AND try_strptime(CAST(FLIGHTDATE AS VARCHAR), '%Y%m%d') IS NOT NULL)"
 _DAY = "CAST(try_strptime(CAST(FLIGHTDATE AS VARCHAR), '%Y%m%d') AS DATE)"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the star schema and the reports.
+"""Expected-result SQL (DuckDB dialect) for the star schema and the reports.
 
 Each constant states, over the raw tables registered as views under their own
 names (``staged_flights``, ``airport_zones`` ...), what the matching job in

@@ -1,11 +1,11 @@
-"""Reference SQL (DuckDB dialect) for the landed-file reports, the tolerant loader
+"""Expected-result SQL (DuckDB dialect) for the landed-file reports, the tolerant loader
 and the load and refresh histories, over the raw tables registered under their
 own names.  The tests run each constant beside its job and compare the rows.
 """
 
 from __future__ import annotations
 
-from contrail.plans.reference_sql import STAR
+from contrail.plans.duckdb_sql import STAR
 from contrail.schemas import STAGING_COLUMNS
 
 _TRUE = "('true', 't', 'yes', 'on', '1')"

@@ -155,7 +155,7 @@ def lookup(table: DataFrame, key: str, ids: list[str] | DataFrame) -> DataFrame:
 
     A Python list becomes an ``IN`` filter pushed to the Parquet scan (bloom
     filters and statistics apply); a DataFrame of ids becomes a semi join, so a
-    long id list never passes through the driver.
+    long id list never passes through the Spark driver.
     """
     if isinstance(ids, DataFrame):
         return table.join(ids.select(F.col(ids.columns[0]).alias(key)).distinct(), key, "left_semi")

@@ -1,4 +1,4 @@
-"""Every job with reference SQL matches DuckDB running that SQL on the same tables."""
+"""Every job with expected-result SQL matches DuckDB running that SQL on the same tables."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ import os
 
 import pytest
 
-from contrail.operators import reference_sql as operators_sql
+from contrail.operators import duckdb_sql as operators_sql
 from contrail.plans import jobs
-from contrail.plans import reference_sql as plans_sql
-from contrail.sources import reference_sql as sources_sql
+from contrail.plans import duckdb_sql as plans_sql
+from contrail.sources import duckdb_sql as sources_sql
 from tests.conftest import data_root, duck_over
 from tests.helpers import bag
 
@@ -18,7 +18,7 @@ SPECIAL = {"flights_view": "FLIGHTS_VIEW_ROWS"}
 HELPERS = {"star", "view", "staged", "landed", "read_table", "workspace", "checkpoint_root", "build_star", "load_landed", "run_warehouse", "gated_publish"}
 
 
-def reference_pairs():
+def sql_pairs():
     pairs = []
     for name in sorted(n for n in dir(jobs) if not n.startswith("_")):
         fn = getattr(jobs, name)
@@ -32,10 +32,10 @@ def reference_pairs():
     return pairs
 
 
-PAIRS = reference_pairs()
+PAIRS = sql_pairs()
 
 
-def test_most_jobs_have_reference_sql():
+def test_most_jobs_have_duckdb_sql():
     assert len(PAIRS) >= 70
 
 
@@ -50,7 +50,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_job_matches_reference(spark, folder, duck, name, sql):
+def test_job_matches_duckdb_sql(spark, folder, duck, name, sql):
     df = getattr(jobs, name)(spark, folder)
     rel = duck.execute(sql)
     assert [c.upper() for c in df.columns] == [d[0].upper() for d in rel.description]

@@ -14,7 +14,8 @@ def plan_text(df) -> str:
 
 def test_view_joins_broadcast_dimensions(spark, small_dir):
     plan = plan_text(A.airline_summary(jobs.view(spark, small_dir)))
-    assert plan.count("BroadcastHashJoin") == 4
+    star_joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "Inner" in line]
+    assert len(star_joins) == 4
     assert "SortMergeJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
