@@ -422,13 +422,19 @@ def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gate verdicts; when any column fails, nothing is published downstream."""
-    return Q.quality_gate(staged(spark, source_dir))
+    """Gate verdicts per column; the view is published only when every column passes."""
+    verdicts, _ = gated_publish(spark, source_dir)
+    return verdicts
 
 
 def gated_publish(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame | None]:
-    """Run the gate and publish the view only when every column passes."""
-    verdicts = quality_gate(spark, source_dir)
+    """Run the gate and publish the view only when every column passes.
+
+    The verdicts are stored first, so the decision and the returned rows come
+    from one evaluation of the gate.
+    """
+    store = TB.TableStore(spark, workspace(spark, "gate"))
+    verdicts = store.replace("QUALITY_GATE", Q.quality_gate(staged(spark, source_dir)))
     if verdicts.where(~F.col("PASSED")).limit(1).count() > 0:
         return verdicts, None
     return verdicts, flights_view(spark, source_dir)

@@ -252,3 +252,9 @@ def test_worst_airlines_threshold(spark, n):
     rows = [("Air X", base["CANCELLED"], base["DEPDELAYGT15"], base["DEPDELAY"])] * n
     vw = spark.createDataFrame(rows, "AIRLINENAME string, CANCELLED int, DEPDELAYGT15 int, DEPDELAY decimal(10,2)")
     assert A.worst_airlines(vw).count() == (1 if n > 100 else 0)
+
+
+def test_gate_holds_publishing_when_a_column_fails(spark, small_dir):
+    verdicts, published = jobs.gated_publish(spark, small_dir)
+    failed = verdicts.where(~F.col("PASSED")).count() > 0
+    assert (published is None) == failed
