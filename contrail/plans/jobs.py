@@ -305,7 +305,7 @@ def materialize_flights_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def write_clustered_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     path = workspace(spark, "fact-clustered")
-    TB.write_clustered(W.build_fact_flights(staged(spark, source_dir)), path, ["FLIGHTDATE"])
+    TB.write_clustered(W.build_fact_flights(staged(spark, source_dir)), path, ["FLIGHTDATE"], spread=["TRANSACTIONID"])
     return spark.read.parquet(path)
 
 
@@ -481,7 +481,7 @@ def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 def clustering_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per stored fact file: its date range, rows and how many other files' ranges overlap it."""
     path = workspace(spark, "fact-clustered")
-    TB.write_clustered(W.build_fact_flights(staged(spark, source_dir)), path, ["FLIGHTDATE"])
+    TB.write_clustered(W.build_fact_flights(staged(spark, source_dir)), path, ["FLIGHTDATE"], spread=["TRANSACTIONID"])
     return TB.clustering_report(spark.read.parquet(path), "FLIGHTDATE")
 
 

@@ -131,13 +131,23 @@ def merge_insert_missing(target: DataFrame, source: DataFrame, keys: list[str])
     return target.unionByName(fresh.select(*target.columns))
 
 
-def write_clustered(df: DataFrame, path: str, cols: list[str], options: dict[str, str] | None = None) -> None:
+def write_clustered(
+    df: DataFrame,
+    path: str,
+    cols: list[str],
+    options: dict[str, str] | None = None,
+    spread: list[str] | None = None,
+) -> None:
     """Lay rows out by ``cols`` for range scans: range-partitioned, sorted within files.
 
     Each output file then covers a narrow key range, so Parquet min/max
-    statistics let a range filter skip most files and row groups.
+    statistics let a range filter skip most files and row groups.  ``spread``
+    columns extend the range key so that one hot value of ``cols`` (a day
+    holding a large share of all rows) is split over several files instead of
+    landing in one task; files stay ordered by ``cols``.
     """
-    writer = df.repartitionByRange(*[F.col(c).asc_nulls_last() for c in cols]).sortWithinPartitions(*cols).write
+    keys = list(cols) + list(spread or [])
+    writer = df.repartitionByRange(*[F.col(c).asc_nulls_last() for c in keys]).sortWithinPartitions(*keys).write
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     writer.mode("overwrite").parquet(path)

@@ -258,3 +258,18 @@ def test_gate_holds_publishing_when_a_column_fails(spark, small_dir):
     verdicts, published = jobs.gated_publish(spark, small_dir)
     failed = verdicts.where(~F.col("PASSED")).count() > 0
     assert (published is None) == failed
+
+
+def test_clustering_overlaps_against_pairs(spark):
+    """Overlap counts of files written without clustering match a pairwise count."""
+    days = spark.range(0, 400).select(F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") * 7 % 365).cast("int")).alias("D"))
+    path = jobs.workspace(spark, "test-overlap")
+    days.repartition(5).write.parquet(path)
+    report = {r.FILE_NAME: r for r in TB.clustering_report(spark.read.parquet(path), "D").collect()}
+    assert len(report) == 5
+    for name, r in report.items():
+        pairs = sum(1 for o in report.values() if o.FILE_NAME != name and o.MIN_VALUE <= r.MAX_VALUE and o.MAX_VALUE >= r.MIN_VALUE)
+        assert r.OVERLAPPING_FILES == pairs
+    TB.write_clustered(days, path + "-clustered", ["D"])
+    clustered = TB.clustering_report(spark.read.parquet(path + "-clustered"), "D").collect()
+    assert sum(r.ROWS for r in clustered) == 400
