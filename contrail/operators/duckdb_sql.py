@@ -183,3 +183,16 @@ FLIGHTS_WITH_AIRLINE_AS_OF = over_star(
     "AND h.VALID_FROM <= timezone('UTC', CAST(f.FLIGHTDATE AS TIMESTAMP)) "
     "AND (h.VALID_TO IS NULL OR timezone('UTC', CAST(f.FLIGHTDATE AS TIMESTAMP)) < h.VALID_TO)"
 )
+
+DISTINCT_FLIGHT_DATES = "SELECT DISTINCT FLIGHTDATE FROM staged_flights ORDER BY FLIGHTDATE NULLS LAST LIMIT 100"
+DISTINCT_CLOCK_TUPLES = (
+    "SELECT DISTINCT CRSDEPTIME, DEPTIME, CRSARRTIME, ARRTIME FROM staged_flights "
+    "ORDER BY CRSDEPTIME NULLS LAST, DEPTIME NULLS LAST, CRSARRTIME NULLS LAST, ARRTIME NULLS LAST LIMIT 100"
+)
+DIMENSION_KEY_CONFLICTS = f"""
+WITH rows_ AS (SELECT 'airline' AS DIMENSION, AIRLINE AS CODE, AIRLINENAME AS NAME, CAST(NULL AS VARCHAR) AS CITY, CAST(NULL AS VARCHAR) AS STATE
+               FROM ({DIM_AIRLINE})
+               UNION ALL SELECT 'airport', AIRPORT, AIRPORTNAME, CITY, STATE FROM ({DIM_AIRPORT})),
+     c AS (SELECT DIMENSION, CODE, count(*) AS ROWS_FOR_CODE FROM rows_ GROUP BY DIMENSION, CODE HAVING count(*) > 1)
+SELECT r.DIMENSION, r.CODE, r.NAME, r.CITY, r.STATE, c.ROWS_FOR_CODE FROM rows_ r JOIN c USING (DIMENSION, CODE)
+"""

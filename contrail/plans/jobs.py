@@ -354,6 +354,35 @@ def distinct_airline_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.distinct_values(staged(spark, source_dir), ["AIRLINENAME"])
 
 
+def distinct_flight_dates(spark: SparkSession, source_dir: str, limit: int = 100) -> DataFrame:
+    """The first distinct raw flight dates of staging, sorted, to review date formats."""
+    return Q.distinct_values(staged(spark, source_dir), ["FLIGHTDATE"], limit)
+
+
+def distinct_clock_tuples(spark: SparkSession, source_dir: str, limit: int = 100) -> DataFrame:
+    """The first distinct (scheduled and actual departure and arrival) clock tuples of staging."""
+    return Q.distinct_values(staged(spark, source_dir), ["CRSDEPTIME", "DEPTIME", "CRSARRTIME", "ARRTIME"], limit)
+
+
+def dimension_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airline and airport codes held by more than one dimension row, with those rows.
+
+    These are the keys that multiply facts in the view and stop the warehouse
+    from publishing it.
+    """
+    s = build_star(spark, staged(spark, source_dir), "key-conflicts")
+    airline = s.dim_airline.select(
+        F.lit("airline").alias("DIMENSION"), F.col("AIRLINE").alias("CODE"), F.col("AIRLINENAME").alias("NAME"),
+        F.lit(None).cast("string").alias("CITY"), F.lit(None).cast("string").alias("STATE"),
+    )
+    airport = s.dim_airport.select(
+        F.lit("airport").alias("DIMENSION"), F.col("AIRPORT").alias("CODE"), F.col("AIRPORTNAME").alias("NAME"), "CITY", "STATE"
+    )
+    rows = airline.unionByName(airport)
+    conflicted = Q.duplicate_keys(rows, ["DIMENSION", "CODE"]).withColumnRenamed("cnt", "ROWS_FOR_CODE")
+    return rows.join(conflicted, ["DIMENSION", "CODE"])
+
+
 def range_violations(spark: SparkSession, source_dir: str, limit: int = -150) -> DataFrame:
     distance = parse_measure("DISTANCE", 38, 10)
     stg = staged(spark, source_dir)

@@ -102,6 +102,15 @@ def typed_fields(fields: Column) -> tuple[list[Column], Column]:
     return columns, valid
 
 
+def list_files(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
+    """Files on storage under ``path`` as a table: ``path``, ``length`` and
+    ``modificationTime``.  Only file metadata is read; the contents are pruned."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    return reader.load(path).select("path", "length", "modificationTime")
+
+
 def list_landed_files(lines: DataFrame) -> DataFrame:
     """One row per file: ``LINE_COUNT`` (header included), ``BYTES`` (UTF-8 bytes of
     every line plus one newline each) and ``LANDED_AT`` (earliest arrival)."""
@@ -189,27 +198,15 @@ def infer_schema(lines: DataFrame, width: int = 31) -> DataFrame:
     return stats.select(F.inline(per_position))
 
 
-def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read delimited files (gzip or plain) into the lines layout.
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Turn text lines with ``FILE_NAME``, ``_block`` and ``LANDED_AT`` into the lines layout.
 
-    ``LINE_NO`` is the 1-based line number within the file and ``LANDED_AT``
-    the file's modification time.  Line numbers are computed without gathering
-    a file in one task: each input split numbers its own lines, and the splits
-    of one file are offset by the line counts of the splits before them.
+    ``LINE_NO`` is computed without gathering a file in one task: each input
+    split numbers its own lines by row id (ids are consecutive within a split
+    and fixed by the file listing, so both scans of ``raw`` agree), and the
+    splits of one file are offset by the line counts of the splits before them.
     """
-    # Row ids are consecutive within an input split and fixed by the file listing,
-    # so both scans of ``raw`` below assign the same ids.
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .text(path)
-        .select(
-            F.col("value").alias("LINE"),
-            F.col("_metadata.file_path").alias("FILE_NAME"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.col("_metadata.file_modification_time").alias("LANDED_AT"),
-            F.monotonically_increasing_id().alias("_rid"),
-        )
-    )
+    raw = raw.withColumn("_rid", F.monotonically_increasing_id())
     # One row per input split: small next to the lines it describes.
     blocks = raw.groupBy("FILE_NAME", "_block").agg(
         F.min("_rid").alias("_first_rid"), F.count(F.lit(1)).alias("_lines")
@@ -223,3 +220,22 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
         "LANDED_AT",
         "LINE",
     )
+
+
+def text_with_metadata(df: DataFrame) -> DataFrame:
+    """Select the line and the file metadata from a text source's output."""
+    return df.select(
+        F.col("value").alias("LINE"),
+        F.col("_metadata.file_path").alias("FILE_NAME"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("LANDED_AT"),
+    )
+
+
+def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read delimited files (gzip or plain) into the lines layout.
+
+    ``LINE_NO`` is the 1-based line number within the file and ``LANDED_AT``
+    the file's modification time.  Lines are split at ``\n`` only.
+    """
+    return number_lines(text_with_metadata(spark.read.option("lineSep", "\n").text(path)))

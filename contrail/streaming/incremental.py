@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from contrail.plans.warehouse import build_fact_flights
 from contrail.schemas import STAGING_NAMES, STAGING_TABLE
+from contrail.sources.landed import number_lines, text_with_metadata
 from contrail.sources.loader import accepted_records, load_counts, parse_landed_lines, rejected_records
 
 LINES_SCHEMA = "FILE_NAME string, LINE_NO int, LANDED_AT timestamp, LINE string"
@@ -89,6 +90,23 @@ class IncrementalLoader:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
+    def run_files(self, landing_dir: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
+        """Stream raw delimited files (gzip or plain) from ``landing_dir``.
+
+        The file source hands whole files to a batch, so each batch numbers its
+        files' lines itself and then loads them like landed lines.
+        """
+
+        def load(batch: DataFrame, batch_id: int) -> None:
+            self.process_batch(number_lines(batch), batch_id)
+
+        stream = text_with_metadata(
+            self.spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", files_per_batch).text(landing_dir)
+        )
+        writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        return writer.start()
+
     def staging(self) -> DataFrame:
         df = _read_batches(self.spark, self._path("staging"))
         if df is None:
