@@ -349,12 +349,13 @@ def state_delay_rates(vw: DataFrame) -> DataFrame:
     )
 
 
-def airline_distance_quantiles(vw: DataFrame, accuracy: int = 1_000_000) -> DataFrame:
+def airline_distance_quantiles(vw: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile distance per airline.
 
     ``percentile_approx`` keeps a bounded sketch per group (partial aggregation,
     no sort of the flights); ``accuracy`` bounds the rank error to
-    ``1/accuracy`` of the group.
+    ``1/accuracy`` of the group, and the sketch holds on the order of
+    ``accuracy`` entries per group and task.
     """
     q = F.percentile_approx(F.col("DISTANCE").cast("double"), [0.5, 0.9, 0.99], accuracy)
     per = vw.where(F.col("DISTANCE").isNotNull()).groupBy("AIRLINENAME").agg(flights().alias("flights"), q.alias("_q"))

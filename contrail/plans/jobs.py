@@ -251,15 +251,18 @@ class WarehouseRun:
 def run_warehouse(spark: SparkSession, lines: DataFrame, staging: DataFrame, label: str = "warehouse") -> WarehouseRun:
     """Load, build, check and publish.
 
-    The landed lines are parsed once and stored; accepted rows join the staging
-    table; dimensions and fact are stored; publishing the view is refused when
+    The landed lines are parsed once and stored; accepted rows are appended to
+    the staging increment, which joins the staging table; dimensions and fact
+    are stored; publishing the view is refused when
     an airline or airport code has more than one dimension row.  Every step
     writes new table versions, so rerunning on the same input gives the same
     tables.
     """
     store = TB.TableStore(spark, workspace(spark, label))
     loaded = load_landed(spark, lines, store)
-    full_staging = store.replace(STAGING_TABLE, staging.select(*STAGING_NAMES).unionByName(loaded.accepted))
+    # The accepted rows were appended to this run's staging increment; the
+    # combined staging is the existing table plus that increment, not a copy.
+    full_staging = staging.select(*STAGING_NAMES).unionByName(store.read_log(STAGING_TABLE).select(*STAGING_NAMES))
     built = build_star(spark, full_staging, label + "-star", store_fact=True)
     dup_airline = Q.duplicate_keys(built.dim_airline, ["AIRLINE"]).limit(1).count()
     dup_airport = Q.duplicate_keys(built.dim_airport, ["AIRPORT"]).limit(1).count()

@@ -118,16 +118,32 @@ def append_table(df: DataFrame, target_columns: list[str]) -> DataFrame:
     return df.select(*target_columns)
 
 
-def merge_insert_missing(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+# Largest number of distinct new keys broadcast into the scan of the merge target.
+BROADCAST_MERGE_KEYS = 2_000_000
+
+
+def merge_insert_missing(
+    target: DataFrame, source: DataFrame, keys: list[str], broadcast_keys: int = BROADCAST_MERGE_KEYS
+) -> DataFrame:
     """Insert-only merge: every target row, plus source rows whose key is new.
 
     Source rows with a NULL key part or a key already in the target are dropped
     (never an update); several source rows with one new key are all inserted.
-    The target's keys are deduplicated before the anti join, so a hot target key
-    cannot skew it.  Merging the same source again adds nothing.
+    Merging the same source again adds nothing.
+
+    The source (newly loaded rows) is normally far smaller than the target.
+    When its distinct keys number at most ``broadcast_keys`` they are
+    broadcast into the scan of the target, which then yields only the target
+    keys that collide, without shuffling the target.  Otherwise the target's
+    keys are deduplicated (partially, before the shuffle) and anti-joined.
     """
-    known = target.select(*keys).where(F.col(keys[0]).isNotNull()).distinct()
-    fresh = source.dropna(subset=keys).join(known, keys, "left_anti")
+    candidates = source.dropna(subset=keys)
+    source_keys = candidates.select(*keys).distinct()
+    if source_keys.count() <= broadcast_keys:
+        known = target.select(*keys).join(F.broadcast(source_keys), keys, "left_semi").distinct()
+    else:
+        known = target.select(*keys).dropna(subset=keys).distinct()
+    fresh = candidates.join(known, keys, "left_anti")
     return target.unionByName(fresh.select(*target.columns))
 
 
