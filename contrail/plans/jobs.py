@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.functions.cleanse import parse_measure
+from contrail.functions.cleanse import parse_measure, parse_yyyymmdd
 from contrail.operators import dimensions as D
 from contrail.operators import quality as Q
 from contrail.operators import scd as S
@@ -110,11 +110,13 @@ def build_star(spark: SparkSession, staging: DataFrame, label: str, store_fact:
     are stored first, and the dimensions are built from that small table.  With
     ``store_dims`` the dimensions are stored too (their observed row counts then
     bound the broadcasts); without it they stay lazy over the stored tuples,
-    whose row count bounds the airline and airport dimensions, while a tiny
-    aggregate of the date range bounds the calendar.
+    whose row count bounds the airline and airport dimensions, while the date
+    range observed while the tuples were written bounds the calendar.
     """
     store = TB.TableStore(spark, workspace(spark, label))
-    sources = store.replace("DIM_SOURCES", D.dimension_sources(staging))
+    day = F.when(F.col("KIND") == D.DATE_SOURCE, parse_yyyymmdd("DAY"))
+    span = {"first_day": F.min(day), "last_day": F.max(day)}
+    sources = store.replace("DIM_SOURCES", D.dimension_sources(staging), metrics=span)
     airline, airport, calendar = D.dims_from_sources(sources)
     if store_dims:
         airline = store.replace(DIM_AIRLINE_TABLE, airline)
@@ -122,8 +124,9 @@ def build_star(spark: SparkSession, staging: DataFrame, label: str, store_fact:
         calendar = store.replace(DIM_DATE_TABLE, calendar)
         bounds = (store.rows[DIM_AIRLINE_TABLE], store.rows[DIM_AIRPORT_TABLE], store.rows[DIM_DATE_TABLE])
     else:
-        span = calendar.agg(F.count(F.lit(1)).alias("days")).first()
-        bounds = (store.rows["DIM_SOURCES"], store.rows["DIM_SOURCES"], int(span.days))
+        first, last = store.metrics["DIM_SOURCES"]["first_day"], store.metrics["DIM_SOURCES"]["last_day"]
+        days = 0 if first is None else (last - first).days + 1
+        bounds = (store.rows["DIM_SOURCES"], store.rows["DIM_SOURCES"], days)
     fact = W.build_fact_flights(staging)
     if store_fact:
         fact = store.replace(FACT_TABLE, fact)

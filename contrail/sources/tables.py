@@ -18,7 +18,7 @@ import re
 import time
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{8})$")
@@ -32,6 +32,7 @@ class TableStore:
         self.root = root.rstrip("/")
         # Row counts of the versions written through this store, observed during the write.
         self.rows: dict[str, int] = {}
+        self.metrics: dict[str, dict] = {}
 
     # -- file-system helpers -------------------------------------------------
     def _fs_path(self, path: str):
@@ -81,20 +82,29 @@ class TableStore:
         df: DataFrame,
         partition_by: Iterable[str] = (),
         options: dict[str, str] | None = None,
+        metrics: dict[str, Column] | None = None,
     ) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return the stored rows."""
+        """Write ``df`` as the next version of ``name`` and return the stored rows.
+
+        The row count, and any extra aggregate ``metrics``, are observed while
+        the rows are written (no second scan) and kept in ``rows`` and
+        ``metrics``.
+        """
         existing = self._all_versions(name)
         version = (existing[-1] + 1) if existing else 1
         target = f"{self.root}/{name}/v{version:08d}"
         observation = Observation(f"rows_{name}_{version}_{int(time.time() * 1e6)}")
-        writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        observed = [F.count(F.lit(1)).alias("rows")] + [c.alias(k) for k, c in (metrics or {}).items()]
+        writer = df.observe(observation, *observed).write.mode("errorifexists")
         for key, value in (options or {}).items():
             writer = writer.option(key, value)
         partition_by = list(partition_by)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        self.rows[name] = int(observation.get["rows"])
+        values = observation.get
+        self.rows[name] = int(values["rows"])
+        self.metrics[name] = {k: values[k] for k in (metrics or {})}
         return self.spark.read.parquet(target)
 
     def append(self, name: str, df: DataFrame) -> None:
