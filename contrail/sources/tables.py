@@ -176,7 +176,8 @@ def write_clustered(
     writer = df.repartitionByRange(*[F.col(c).asc_nulls_last() for c in keys]).sortWithinPartitions(*keys).write
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
-    writer.mode("overwrite").parquet(path)
+    # A new table: an existing path is refused rather than replaced.
+    writer.mode("errorifexists").parquet(path)
 
 
 def write_for_lookup(df: DataFrame, path: str, key: str, bloom_cols: list[str]) -> None:
@@ -201,7 +202,9 @@ def lookup(table: DataFrame, key: str, ids: list[str] | DataFrame) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
     """Partitioned write that replaces only the partitions present in ``df``.
 
-    NULL partition values are stored in a partition of their own.
+    Replacing those partitions is the purpose of the operation; partitions the
+    input does not hold are left untouched.  NULL partition values are stored
+    in a partition of their own.
     """
     (
         df.write.mode("overwrite")
