@@ -37,3 +37,29 @@ def test_raw_file_stream_loads_each_file_once(spark):
     assert reasons == [("f1.dat.gz", 4, "bad_value"), ("f1.dat.gz", 5, "blank")]
     batch = LD.accepted_records(LD.parse_landed_lines(read_landed_files(spark, landing)))
     assert collections.Counter(tuple(r) for r in batch.collect()) == collections.Counter(tuple(r) for r in loader.staging().collect())
+
+
+def test_replayed_batches_do_not_repeat_rows(spark):
+    """A batch written again under the same id (a replay after a failure) changes nothing."""
+    import datetime as dt
+
+    from contrail.streaming.incremental import DailyStatsMaintainer, daily_stats_state
+    from contrail.plans.warehouse import build_fact_flights
+
+    rows = [("inbound/f.dat.gz", i + 1, dt.datetime(2020, 1, 1), text) for i, text in enumerate([HEADER, BASE, _with(1, "2")])]
+    lines = spark.createDataFrame(rows, "FILE_NAME string, LINE_NO int, LANDED_AT timestamp, LINE string")
+    run = tempfile.mkdtemp(prefix="contrail-replay-")
+    loader = IncrementalLoader(spark, os.path.join(run, "out"))
+    loader.process_batch(lines, 0)
+    loader.process_batch(lines, 0)
+    assert sorted(r.TRANSACTIONID for r in loader.staging().collect()) == [1, 2]
+    loader.process_batch(lines, 1)
+    assert sorted(r.TRANSACTIONID for r in loader.staging().collect()) == [1, 2]
+
+    stats = DailyStatsMaintainer(spark, os.path.join(run, "stats"))
+    fact = build_fact_flights(LD.accepted_records(LD.parse_landed_lines(lines)))
+    update = daily_stats_state(fact)
+    stats.process_batch(update, 0)
+    stats.process_batch(update, 0)
+    got = stats.current().collect()
+    assert len(got) == 1 and got[0].flights == 2 and got[0].delayed_count == 0 and got[0].avg_delay == 15.0
