@@ -313,3 +313,29 @@ DATE_GAPS = over_star(
     "FROM (SELECT min(FLIGHTDATE) AS lo, max(FLIGHTDATE) AS hi FROM fact) WHERE lo IS NOT NULL "
     "EXCEPT SELECT FLIGHTDATE FROM fact"
 )
+
+_VIEW_ORDER = (
+    "TRANSACTIONID, FLIGHTDATE NULLS LAST, DEPTIME NULLS LAST, ARRTIME NULLS LAST, YEAR NULLS LAST, QUARTER NULLS LAST, "
+    "MONTH NULLS LAST, MONTHNAME NULLS LAST, DAYOFMONTH NULLS LAST, DAYOFWEEK NULLS LAST, DAYNAME NULLS LAST, "
+    "WEEKOFYEAR NULLS LAST, ISWEEKEND NULLS LAST, AIRLINE NULLS LAST, AIRLINENAME NULLS LAST, ORIGAIRPORT NULLS LAST, "
+    "ORIGAIRPORTNAME NULLS LAST, ORIGCITY NULLS LAST, ORIGSTATE NULLS LAST, DESTAIRPORT NULLS LAST, DESTAIRPORTNAME NULLS LAST, "
+    "DESTCITY NULLS LAST, DESTSTATE NULLS LAST, DEPDELAY NULLS LAST, ARRDELAY NULLS LAST, CANCELLED NULLS LAST, "
+    "DISTANCE NULLS LAST, DISTANCEGROUP NULLS LAST, DEPDELAYGT15 NULLS LAST, NEXTDAYARR NULLS LAST"
+)
+SAMPLE_REDEYE_FLIGHTS = over_star(f"SELECT * FROM v WHERE NEXTDAYARR = 1 ORDER BY {_VIEW_ORDER} LIMIT 20")
+
+# The view's 30 columns with their types: on a correct build every column is 'ok'.
+_VIEW_TYPES = [
+    ("TRANSACTIONID", "string"), ("FLIGHTDATE", "date"), ("DEPTIME", "string"), ("ARRTIME", "string"),
+    ("YEAR", "int"), ("QUARTER", "int"), ("MONTH", "int"), ("MONTHNAME", "string"), ("DAYOFMONTH", "int"),
+    ("DAYOFWEEK", "int"), ("DAYNAME", "string"), ("WEEKOFYEAR", "int"), ("ISWEEKEND", "int"), ("AIRLINE", "string"),
+    ("AIRLINENAME", "string"), ("ORIGAIRPORT", "string"), ("ORIGAIRPORTNAME", "string"), ("ORIGCITY", "string"),
+    ("ORIGSTATE", "string"), ("DESTAIRPORT", "string"), ("DESTAIRPORTNAME", "string"), ("DESTCITY", "string"),
+    ("DESTSTATE", "string"), ("DEPDELAY", "decimal(10,2)"), ("ARRDELAY", "decimal(10,2)"), ("CANCELLED", "int"),
+    ("DISTANCE", "decimal(10,2)"), ("DISTANCEGROUP", "string"), ("DEPDELAYGT15", "int"), ("NEXTDAYARR", "int"),
+]
+CHECK_VIEW_SCHEMA = (
+    "SELECT * FROM (VALUES "
+    + ", ".join(f"('{n}', '{t}', '{t}', 'ok')" for n, t in _VIEW_TYPES)
+    + ") AS t(COLUMN_NAME, EXPECTED_TYPE, ACTUAL_TYPE, STATUS)"
+)

@@ -273,3 +273,12 @@ def test_clustering_overlaps_against_pairs(spark):
     TB.write_clustered(days, path + "-clustered", ["D"])
     clustered = TB.clustering_report(spark.read.parquet(path + "-clustered"), "D").collect()
     assert sum(r.ROWS for r in clustered) == 400
+
+
+def test_table_inventory_agrees_with_row_counts(spark, small_dir):
+    inventory = {r.TABLE_NAME: r for r in jobs.table_inventory(spark, small_dir).collect()}
+    sizes = {r.TABLE_NAME: r.ROW_COUNT for r in jobs.table_sizes(spark, small_dir).collect()}
+    assert set(inventory) == set(sizes)
+    for name, row in inventory.items():
+        assert row.ROW_COUNT == sizes[name]
+        assert row.STORED_BYTES > 0 and row.FILE_COUNT >= 1
