@@ -231,12 +231,15 @@ AIRLINE_DISTANCE_MIX = over_star(
     "FROM (SELECT AIRLINENAME, DISTANCEGROUP, count(*) AS flights FROM v GROUP BY AIRLINENAME, DISTANCEGROUP)"
 )
 AIRLINE_VS_INDUSTRY = over_star(
-    "SELECT a.AIRLINENAME, a.flights, a.pct_delayed, i.pct_delayed AS industry_pct_delayed, a.pct_delayed - i.pct_delayed AS pct_delayed_diff, "
-    "a.pct_cancelled, i.pct_cancelled AS industry_pct_cancelled, a.pct_cancelled - i.pct_cancelled AS pct_cancelled_diff, "
-    "a.avg_dep_delay, i.avg_dep_delay AS industry_avg_dep_delay, a.avg_dep_delay - i.avg_dep_delay AS avg_dep_delay_diff FROM "
-    f"(SELECT AIRLINENAME, count(*) AS flights, {_pct('DEPDELAYGT15')} AS pct_delayed, {_pct('CANCELLED')} AS pct_cancelled, "
-    f"{_mean('DEPDELAY')} AS avg_dep_delay FROM v GROUP BY AIRLINENAME) a, "
-    f"(SELECT {_pct('DEPDELAYGT15')} AS pct_delayed, {_pct('CANCELLED')} AS pct_cancelled, {_mean('DEPDELAY')} AS avg_dep_delay FROM v) i"
+    "SELECT AIRLINENAME, flights, pct_delayed, ind_delayed AS industry_pct_delayed, pct_delayed - ind_delayed AS pct_delayed_diff, "
+    "pct_cancelled, ind_cancelled AS industry_pct_cancelled, pct_cancelled - ind_cancelled AS pct_cancelled_diff, "
+    "avg_dep_delay, ind_delay AS industry_avg_dep_delay, avg_dep_delay - ind_delay AS avg_dep_delay_diff FROM ("
+    "SELECT *, sum(delayed) OVER () * 100.0 / sum(flights) OVER () AS ind_delayed, "
+    "sum(cancelled) OVER () * 100.0 / sum(flights) OVER () AS ind_cancelled, "
+    "sum(delay_sum) OVER () / sum(delay_n) OVER () AS ind_delay FROM ("
+    f"SELECT AIRLINENAME, count(*) AS flights, {_pct('DEPDELAYGT15')} AS pct_delayed, {_pct('CANCELLED')} AS pct_cancelled, "
+    f"{_mean('DEPDELAY')} AS avg_dep_delay, sum(DEPDELAYGT15) AS delayed, sum(CANCELLED) AS cancelled, "
+    "sum(CAST(DEPDELAY AS DOUBLE)) AS delay_sum, count(DEPDELAY) AS delay_n FROM v GROUP BY AIRLINENAME))"
 )
 HUB_VS_SPOKE = over_star(
     "SELECT CLASS, count(DISTINCT ORIGAIRPORT) AS airports, count(*) AS flights, "
