@@ -135,7 +135,7 @@ def flight_duration(fact: DataFrame) -> DataFrame:
     )
 
 
-def add_utc_times(fact: DataFrame, airport_zones: DataFrame, search_days: int = 3) -> DataFrame:
+def add_utc_times(fact: DataFrame, airport_zones: DataFrame) -> DataFrame:
     """UTC departure and arrival instants from a caller-supplied zone table.
 
     ``DEP_UTC`` is ``FLIGHTDATE`` at ``DEPTIME`` in the origin's zone.
@@ -144,6 +144,12 @@ def add_utc_times(fact: DataFrame, airport_zones: DataFrame, search_days: int =
     day (the next-day flag is ignored).  Skipped local times move forward by
     the gap and repeated ones take the earlier instant.  Any missing input
     gives NULL.  The zone table holds one row per airport and is broadcast.
+
+    Only two arrival candidates are needed.  Let d be the destination's local
+    date at the departure instant, but not before ``FLIGHTDATE``.  Arrivals on
+    earlier local dates are before the departure.  The arrival on the day after
+    d is always after it.  So the answer is the arrival on d when that is not
+    before the departure, else the one on the next day.
     """
     zones = airport_zones.select("AIRPORT", "TIMEZONE").where(F.col("AIRPORT").isNotNull())
     zones = sized_broadcast(zones)
@@ -151,27 +157,27 @@ def add_utc_times(fact: DataFrame, airport_zones: DataFrame, search_days: int =
     d = zones.select(F.col("AIRPORT").alias("DESTAIRPORT"), F.col("TIMEZONE").alias("_dtz"))
     f = fact.join(o, "ORIGAIRPORT", "left").join(d, "DESTAIRPORT", "left")
 
+    def clock_parts(clock):
+        return F.substring(clock, 1, 2).cast("int"), F.substring(clock, 4, 2).cast("int")
+
     def local_instant(day, clock, tz):
-        return F.try_make_timestamp(
-            F.year(day),
-            F.month(day),
-            F.dayofmonth(day),
-            F.substring(clock, 1, 2).cast("int"),
-            F.substring(clock, 4, 2).cast("int"),
-            F.lit(0).cast("decimal(16,6)"),
-            tz,
-        )
-
-    dep = local_instant(F.col("FLIGHTDATE"), F.col("DEPTIME"), F.col("_otz"))
-    f = f.withColumn("DEP_UTC", dep)
-    arrival = None
-    for k in range(search_days, -1, -1):
-        candidate = local_instant(F.date_add(F.col("FLIGHTDATE"), k), F.col("ARRTIME"), F.col("_dtz"))
-        arrival = candidate if arrival is None else F.when(candidate >= F.col("DEP_UTC"), candidate).otherwise(arrival)
-    # The loop above built the choice from the last day back to the first, so the
-    # earliest candidate not before the departure wins.
-    arr = F.when(F.col("DEP_UTC").isNotNull(), arrival)
-    f = f.withColumn("ARR_UTC", arr)
+        hour, minute = clock_parts(clock)
+        zero = F.lit(0).cast("decimal(16,6)")
+        return F.try_make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), hour, minute, zero, tz)
+
+    dep_hour, dep_minute = clock_parts(F.col("DEPTIME"))
+    dep_wall = F.make_timestamp_ntz(
+        F.year("FLIGHTDATE"), F.month("FLIGHTDATE"), F.dayofmonth("FLIGHTDATE"), dep_hour, dep_minute, F.lit(0).cast("decimal(16,6)")
+    )
+    f = f.withColumn("DEP_UTC", local_instant(F.col("FLIGHTDATE"), F.col("DEPTIME"), F.col("_otz")))
+    # Destination-local date at the departure instant, not before the flight date.
+    dest_day = F.greatest(F.col("FLIGHTDATE"), F.to_date(F.convert_timezone(F.col("_otz"), F.col("_dtz"), dep_wall)))
+    f = f.withColumn("_dest_day", F.when(F.col("DEP_UTC").isNotNull() & F.col("_dtz").isNotNull(), dest_day))
+    same_day = local_instant(F.col("_dest_day"), F.col("ARRTIME"), F.col("_dtz"))
+    next_day = local_instant(F.date_add(F.col("_dest_day"), 1), F.col("ARRTIME"), F.col("_dtz"))
+    f = f.withColumn("_same", same_day)
+    arr = F.when(F.col("_same") >= F.col("DEP_UTC"), F.col("_same")).otherwise(next_day)
+    f = f.withColumn("ARR_UTC", F.when(F.col("_same").isNotNull(), arr))
     elapsed = F.floor((F.unix_micros("ARR_UTC") - F.unix_micros("DEP_UTC")) / F.lit(60_000_000)).cast("bigint")
     return f.select(
         "TRANSACTIONID",
