@@ -133,6 +133,22 @@ def build_star(spark: SparkSession, staging: DataFrame, label: str, store_fact:
     return Star(store, staging, fact, airline, airport, calendar, bounds)
 
 
+def open_star(spark: SparkSession, root: str) -> Star:
+    """The stored star schema of a finished warehouse run (see :func:`run_warehouse`).
+
+    Reports over its view read the stored fact and dimensions only, so repeated
+    reporting scans the fact once per report and never rebuilds the
+    dimensions.  Dimension row counts come from Parquet footers.
+    """
+    store = TB.TableStore(spark, root)
+    airline = store.read(DIM_AIRLINE_TABLE)
+    airport = store.read(DIM_AIRPORT_TABLE)
+    calendar = store.read(DIM_DATE_TABLE)
+    fact = store.read(FACT_TABLE)
+    bounds = (airline.count(), airport.count(), calendar.count())
+    return Star(store, fact, fact, airline, airport, calendar, bounds)
+
+
 def staged(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "staged_flights")
 
@@ -246,9 +262,13 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @dataclass
 class WarehouseRun:
+    """Outcome of a full refresh: stage counts, whether the view was published,
+    the run's load store and the folder of its stored star schema."""
+
     counts: DataFrame
     published: bool
     store: TB.TableStore
+    star_root: str
 
 
 def run_warehouse(spark: SparkSession, lines: DataFrame, staging: DataFrame, label: str = "warehouse") -> WarehouseRun:
@@ -290,7 +310,7 @@ def run_warehouse(spark: SparkSession, lines: DataFrame, staging: DataFrame, lab
             ("view", wide),
         ]
     )
-    return WarehouseRun(counts, published, store)
+    return WarehouseRun(counts, published, store, built.store.root)
 
 
 # -- sinks and layouts -----------------------------------------------------------------

@@ -282,3 +282,12 @@ def test_table_inventory_agrees_with_row_counts(spark, small_dir):
     for name, row in inventory.items():
         assert row.ROW_COUNT == sizes[name]
         assert row.STORED_BYTES > 0 and row.FILE_COUNT >= 1
+
+
+def test_reports_over_a_stored_warehouse(spark, small_dir):
+    """Reports over the stored star of a full refresh match a rebuild from the same staging."""
+    run = jobs.run_warehouse(spark, jobs.landed(spark, small_dir), jobs.staged(spark, small_dir))
+    stored = jobs.open_star(spark, run.star_root)
+    combined = jobs.staged(spark, small_dir).unionByName(run.store.read_log("STG_FLIGHTS_RAW"))
+    rebuilt = jobs.build_star(spark, combined, "test-rebuilt")
+    assert bag(A.airline_summary(stored.view).collect()) == bag(A.airline_summary(rebuilt.view).collect())
