@@ -51,10 +51,19 @@ def is_real_yyyymmdd(c: Column | str) -> Column:
 
 
 def parse_yyyymmdd(c: Column | str) -> Column:
-    """Integer ``YYYYMMDD`` to a date; impossible days, other widths and NULL give NULL."""
+    """Integer ``YYYYMMDD`` to a date; impossible days, other widths and NULL give NULL.
+
+    Integer arithmetic instead of text parsing (which is far slower per row):
+    the day is counted on from the first of the month, and a day past the
+    month's end shows up as a change of month.
+    """
     c = _col(c)
-    eight_digits = (c >= 10000000) & (c <= 99999999)
-    return F.when(eight_digits, F.try_to_date(c.cast("string"), "yyyyMMdd"))
+    year = F.floor(c / 10000).cast("int")
+    month = (F.floor(c / 100) % 100).cast("int")
+    day = (c % 100).cast("int")
+    in_range = (c >= 10000000) & (c <= 99999999) & month.between(1, 12) & day.between(1, 31)
+    candidate = F.date_add(F.make_date(year, month, F.lit(1)), day - 1)
+    return F.when(in_range, F.when(F.month(candidate) == month, candidate))
 
 
 def is_valid_hhmm(c: Column | str) -> Column:
@@ -69,9 +78,9 @@ def parse_hhmm(c: Column | str) -> Column:
     ``830`` becomes ``08:30:00``; ``2400``, ``1260`` and negative values become NULL.
     """
     c = _col(c)
-    hours = F.floor(c / 100).cast("int")
-    minutes = (c % 100).cast("int")
-    return F.when(is_valid_hhmm(c), F.format_string("%02d:%02d:00", hours, minutes))
+    hours = F.lpad(F.floor(c / 100).cast("int").cast("string"), 2, "0")
+    minutes = F.lpad((c % 100).cast("int").cast("string"), 2, "0")
+    return F.when(is_valid_hhmm(c), F.concat(hours, F.lit(":"), minutes, F.lit(":00")))
 
 
 def clock_minutes(c: Column | str) -> Column:
@@ -113,7 +122,7 @@ def distance_group(c: Column | str, width: int = 100, cap: int = 3000) -> Column
     """
     n = distance_digits(c).try_cast("decimal(38,0)")
     upper = F.ceil(n / F.lit(width)).cast("bigint") * F.lit(width)
-    band = F.format_string("%d-%d miles", upper - F.lit(width - 1), upper)
+    band = F.concat((upper - F.lit(width - 1)).cast("string"), F.lit("-"), upper.cast("string"), F.lit(" miles"))
     return (
         F.when(n.isNull(), F.lit(None).cast("string"))
         .when(n <= width, F.lit(f"0-{width} miles"))

@@ -159,3 +159,16 @@ def test_calendar_attributes(spark, day, weekday, weekend, week, names):
 def test_labels_null_when_a_part_is_null(spark):
     rows = spark.createDataFrame([("A", "B"), ("A", None)], "a string, b string").select(C.join_label("a", "b", " → ")).collect()
     assert [r[0] for r in rows] == ["A → B", None]
+
+
+def test_parse_yyyymmdd_exhaustive(spark):
+    """Every month 0..13 and day 0..32 of leap, common and edge years against Python's calendar."""
+    values = [y * 10000 + m * 100 + d for y in (1000, 1900, 1918, 2000, 2019, 2020, 2081, 2100, 9999) for m in range(14) for d in range(33)]
+    got = dict(spark.createDataFrame([(v,) for v in values], "v int").select("v", C.parse_yyyymmdd("v")).collect())
+    for v in values:
+        y, m, d = v // 10000, v // 100 % 100, v % 100
+        try:
+            expected = dt.date(y, m, d)
+        except ValueError:
+            expected = None
+        assert got[v] == expected, v
