@@ -78,7 +78,8 @@ def boolean_value(value: Column) -> Column:
 
 def typed_fields(fields: Column) -> tuple[list[Column], Column]:
     """The 31 staging columns converted from a field array, and a flag that every
-    field converts.
+    field converts.  The converted values are meaningful only where the flag
+    holds.
 
     Integers must be whole numbers within the column's digit limit; booleans
     accept true/false, t/f, yes/no, on/off and 1/0 in any case; text is kept as
@@ -90,7 +91,9 @@ def typed_fields(fields: Column) -> tuple[list[Column], Column]:
         raw = field(fields, position)
         if kind in ("bigint", "int"):
             ok = raw.isNull() | is_whole_number(raw, digits)
-            value = F.when(ok, raw.cast(kind))
+            # Only lines whose every field is valid are kept, and for those the
+            # plain conversion is exact; the check is not repeated per value.
+            value = raw.try_cast(kind)
         elif kind == "boolean":
             ok = raw.isNull() | is_boolean_word(raw)
             value = boolean_value(raw)
