@@ -44,7 +44,7 @@ def unquote(field: Column) -> Column:
     """Remove enclosing quotes and make doubled quotes single; other text is kept."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = field.substr(F.lit(2), F.length(field) - F.lit(2))
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def split_fields(line: Column) -> Column:
@@ -58,10 +58,22 @@ def split_fields(line: Column) -> Column:
 
 
 def field(fields: Column, position: int) -> Column:
-    """Field at a 1-based position, NULL when the line is shorter."""
+    """Field at a 1-based position of a :func:`split_fields` array, NULL when the line is shorter."""
     return F.get(fields, position - 1)
 
 
+def raw_field(tokens: Column, position: int) -> Column:
+    """Unquoted value at a 1-based position of a :func:`raw_fields` array.
+
+    An empty field is NULL, as is a position past the end of the line.  Unlike
+    :func:`split_fields`, which unquotes every field through a lambda, this
+    uses plain string functions only, so it compiles into the generated code of
+    the stage; the hot paths read fields this way.
+    """
+    value = unquote(F.get(tokens, position - 1))
+    return F.when(value != "", value)
+
+
 def is_whole_number(value: Column, digits: int | None = None) -> Column:
     quantifier = "+" if digits is None else "{1,%d}" % digits
     return value.rlike("^-?[0-9]%s$" % quantifier)
@@ -76,8 +88,8 @@ def boolean_value(value: Column) -> Column:
     return F.when(lowered.isin(TRUE_WORDS), F.lit(True)).when(lowered.isin(FALSE_WORDS), F.lit(False))
 
 
-def typed_fields(fields: Column) -> tuple[list[Column], Column]:
-    """The 31 staging columns converted from a field array, and a flag that every
+def typed_fields(tokens: Column) -> tuple[list[Column], Column]:
+    """The 31 staging columns converted from a :func:`raw_fields` array, and a flag that every
     field converts.  The converted values are meaningful only where the flag
     holds.
 
@@ -88,7 +100,7 @@ def typed_fields(fields: Column) -> tuple[list[Column], Column]:
     columns: list[Column] = []
     valid: Column | None = None
     for position, (name, kind, digits) in enumerate(STAGING_COLUMNS, start=1):
-        raw = field(fields, position)
+        raw = raw_field(tokens, position)
         if kind in ("bigint", "int"):
             ok = raw.isNull() | is_whole_number(raw, digits)
             # Only lines whose every field is valid are kept, and for those the
@@ -145,11 +157,11 @@ def preview_file(lines: DataFrame, n: int = 11, width: int = 31) -> DataFrame:
     """
     chosen = F.broadcast(earliest_file(lines))
     rows = lines.join(chosen, "FILE_NAME").where(F.col("LINE_NO").between(2, n + 1))
-    fields = split_fields(strip_carriage_return(F.col("LINE")))
+    rows = rows.withColumn("_tokens", raw_fields(strip_carriage_return(F.col("LINE"))))
     return rows.select(
         "FILE_NAME",
         "LINE_NO",
-        *[field(fields, i).alias(f"C{i}") for i in range(1, width + 1)],
+        *[raw_field(F.col("_tokens"), i).alias(f"C{i}") for i in range(1, width + 1)],
     )
 
 
@@ -167,12 +179,12 @@ def infer_schema(lines: DataFrame, width: int = 31) -> DataFrame:
     text = strip_carriage_return(F.col("LINE"))
     parsed = lines.select(
         (F.col("LINE_NO") == 1).alias("_header"),
-        split_fields(text).alias("_fields"),
+        raw_fields(text).alias("_fields"),
     )
     records = (~F.col("_header")) & (F.size("_fields") == width)
     aggs: list[Column] = []
     for i in range(1, width + 1):
-        value = F.when(records, field(F.col("_fields"), i))
+        value = F.when(records, raw_field(F.col("_fields"), i))
         present = value.isNotNull()
         aggs += [
             F.count(value).alias(f"n{i}"),
@@ -180,7 +192,7 @@ def infer_schema(lines: DataFrame, width: int = 31) -> DataFrame:
             F.count(F.when(present & ~is_boolean_word(value), F.lit(1))).alias(f"nonbool{i}"),
             F.max(F.length(F.regexp_replace(value, "^-", ""))).alias(f"digits{i}"),
             F.max(F.length(value)).alias(f"len{i}"),
-            F.min(F.when(F.col("_header"), F.upper(field(F.col("_fields"), i)))).alias(f"name{i}"),
+            F.min(F.when(F.col("_header"), F.upper(raw_field(F.col("_fields"), i)))).alias(f"name{i}"),
         ]
     stats = parsed.agg(*aggs)
     per_position = F.array(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.schemas import STAGING_NAMES, STAGING_TABLE
-from contrail.sources.landed import split_fields, strip_carriage_return, typed_fields
+from contrail.sources.landed import raw_fields, strip_carriage_return, typed_fields
 
 FIELD_COUNT = len(STAGING_NAMES)
 
@@ -53,7 +53,7 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
         "LINE",
         strip_carriage_return(F.col("LINE")).alias("_text"),
     )
-    data = data.withColumn("_fields", split_fields(F.col("_text")))
+    data = data.withColumn("_fields", raw_fields(F.col("_text")))
     columns, valid = typed_fields(F.col("_fields"))
     reason = (
         F.when(F.col("_text") == "", F.lit(REJECT_BLANK))
