@@ -79,19 +79,33 @@ class Profile:
         return Rolling(lower.hashes()).slices(self.line_first, self.line_last)
 
 
-def _profiles(host: str):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            texts = batch.column("text")
-            p = Profile(texts)
-            short = p.line_last - p.line_first <= BOILERPLATE_WORDS
-            lines, owner, size = p.normal_lines(texts)[short].view(np.int64), p.line_owner[short], (p.line_last - p.line_first)[short]
-            offsets = pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32))
-            arrays = [batch.column("id"), batch.column("host"), *(pa.array(p.counts[c].astype(np.int64)) for c in COUNTS)]
-            arrays += [pa.ListArray.from_arrays(offsets, pa.array(lines)), pa.ListArray.from_arrays(offsets, pa.array(size.astype(np.int64)))]
-            yield pa.RecordBatch.from_arrays(arrays, ["id", "host", *COUNTS, "lines", "line_words"])
-
-    return run
+def _profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches):
+        texts = batch.column("text")
+        p = Profile(texts)
+        short = p.line_last - p.line_first <= BOILERPLATE_WORDS
+        lines, owner, size = p.normal_lines(texts)[short].view(np.int64), p.line_owner[short], (p.line_last - p.line_first)[short]
+        offsets = pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32))
+        arrays = [*(batch.column(c) for c in ("id", "host", "version")), *(pa.array(p.counts[c].astype(np.int64)) for c in COUNTS)]
+        arrays += [pa.ListArray.from_arrays(offsets, pa.array(lines)), pa.ListArray.from_arrays(offsets, pa.array(size.astype(np.int64)))]
+        yield pa.RecordBatch.from_arrays(arrays, ["id", "host", "version", *COUNTS, "lines", "line_words"])
+
+
+def _judged(docs: DataFrame, key: str, text: str, host: str, most_documents: int) -> DataFrame:
+    """Each row's counts and verdicts, the hash of its host and text, and the hashes of its lines to remove."""
+    rows = docs.select(F.col(key).alias("id"), F.col(host).alias("host"), F.col(text).alias("text"))
+    kinds = f"id {rows.schema['id'].dataType.simpleString()}, host {rows.schema['host'].dataType.simpleString()}"
+    schema = f"{kinds}, version long, {', '.join(f'{c} long' for c in COUNTS)}, lines array<long>, line_words array<long>"
+    rows = rows.withColumn("version", F.xxhash64("host", "text"))
+    profiles = stored(rows.mapInArrow(_profiles, schema).withColumn("row", F.monotonically_increasing_id()), "text-profiles")
+    lines = profiles.select("row", F.xxhash64("host").alias("site"), F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
+    lines = lines.groupBy("site", F.col("l.lines").alias("line"), "row").agg(F.sum("l.line_words").alias("words"))
+    common = lines.groupBy("site", "line").count().where(F.col("count") > most_documents)
+    removed = lines.join(common, ["site", "line"]).groupBy("row").agg(F.sum("words").alias("n_line_words"), F.collect_list("line").alias("removed"))
+    found = profiles.drop("lines", "line_words", "host").join(removed, "row", "left").na.fill(0, ["n_line_words"])
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    depleted = 100 * (F.col("n_words") - F.col("n_line_words")) < LEAST_LEFT_PERCENT * F.col("n_words")
+    return found.withColumns({"base_failed": failed, "kept": ~failed & ~depleted})
 
 
 def quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", most_documents: int = MOST_DOCUMENTS) -> DataFrame:
@@ -109,15 +123,37 @@ def quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", host
     ``base_failed`` and ``kept``. A NULL text has no words and fails; a NULL host counts as a host of
     its own; an empty table gives no rows; other columns are not read.
     """
-    rows = docs.selectExpr(f"`{key}` as id", f"`{host}` as host", f"`{text}` as text")
-    kinds = f"id {rows.schema['id'].dataType.simpleString()}, host {rows.schema['host'].dataType.simpleString()}"
-    schema = f"{kinds}, {', '.join(f'{c} long' for c in COUNTS)}, lines array<long>, line_words array<long>"
-    profiles = stored(rows.mapInArrow(_profiles(host), schema).withColumn("row", F.monotonically_increasing_id()), "text-profiles")
-    lines = profiles.select("row", F.xxhash64("host").alias("site"), F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
-    lines = lines.groupBy("site", F.col("l.lines").alias("line"), "row").agg(F.sum("l.line_words").alias("words"))
-    common = lines.groupBy("site", "line").count().where(F.col("count") > most_documents)
-    removed = lines.join(common, ["site", "line"]).groupBy("row").agg(F.sum("words").alias("n_line_words"))
-    found = profiles.drop("lines", "line_words", "host").join(removed, "row", "left").na.fill(0, ["n_line_words"])
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    depleted = 100 * (F.col("n_words") - F.col("n_line_words")) < LEAST_LEFT_PERCENT * F.col("n_words")
-    return found.select(F.col("id").alias(key), *COUNTS, "n_line_words", failed.alias("base_failed"), (~failed & ~depleted).alias("kept"))
+    return _judged(docs, key, text, host, most_documents).select(F.col("id").alias(key), *COUNTS, "n_line_words", "base_failed", "kept")
+
+
+def _without_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches):
+        texts = batch.column("text")
+        p = Profile(texts)
+        lines, out = p.normal_lines(texts).view(np.int64), texts.to_pylist()
+        short = p.line_last - p.line_first <= BOILERPLATE_WORDS
+        edges = np.searchsorted(p.line_owner, np.arange(len(texts) + 1))
+        for i, removed in enumerate(batch.column("removed").to_pylist()):
+            if removed:
+                own = np.arange(edges[i], edges[i + 1])
+                gone = own[short[own] & np.isin(lines[own], removed)]
+                raw, at, parts = p.words.data, p.words.offsets[i], []
+                for a, b in zip(p.line_starts[gone], p.line_ends[gone]):
+                    parts.append(raw[at:a])
+                    at = b
+                out[i] = b"".join(part.tobytes() for part in [*parts, raw[at : p.words.offsets[i + 1]]]).decode()
+        yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(out, pa.string())], ["document", "text"])
+
+
+def kept_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", most_documents: int = MOST_DOCUMENTS) -> DataFrame:
+    """The documents that ``quality_rules`` keeps, with all their columns and without boilerplate lines.
+
+    Repeated rows are judged alike and all stay or go. A NULL text goes, having no words.
+    """
+    verdicts = _judged(docs, key, text, host, most_documents).where("kept").select("id", "version", "removed").dropDuplicates(["id", "version"])
+    rest = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != text)).alias("document")
+    rows = docs.select(rest, F.col(text).alias("text"), F.xxhash64(host, text).alias("version"), F.col(key).alias("id"))
+    same = F.col("d.id").eqNullSafe(F.col("v.id")) & (F.col("d.version") == F.col("v.version"))
+    rows = rows.alias("d").join(verdicts.alias("v"), same).select("document", "text", "removed")
+    left = rows.mapInArrow(_without_lines, f"document {rows.schema['document'].dataType.simpleString()}, text string")
+    return left.select(*(F.col("text").alias(text) if name == text else F.col(f"document.`{name}`") for name in docs.columns))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import archives, licenses, packing, quality, shards, token_counts, token_files
+from contrail.llm import archives, decontamination, licenses, packing, quality, repeats, shards, similar, token_counts, token_files
 from contrail.llm.common import documents
 from contrail.plans.jobs import workspace
 
@@ -55,3 +55,19 @@ def stored_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     path = workspace(spark, "token-files")
     token_files.write_token_files(documents(spark, source_dir), path, vocabulary("byte_bpe_50k.json"))
     return token_files.read_token_files(spark, path)
+
+
+def substring_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that occur earlier."""
+    docs = documents(spark, source_dir).select("doc_id", "text")
+    return repeats.remove_repeats(docs, joined=True).select("document.doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return similar.link_similar(documents(spark, source_dir))
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and how much of it they hold."""
+    return decontamination.contaminated(documents(spark, source_dir), documents(spark, source_dir, "benchmark"))
