@@ -56,7 +56,7 @@ def _least(n, percent: int):
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches):
         grams, starts = shingles(batch.column("text"))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(starts)), pa.array(_names(grams, starts))], ["id", "n", "node"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("version"), pa.array(np.diff(starts)), pa.array(_names(grams, starts))], ["id", "version", "n", "node"])
 
 
 def _sample(percent: int):
@@ -101,8 +101,8 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches):
         grams, starts = shingles(batch.column("text"))
         lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(grams))
-        rows = pa.RecordBatch.from_arrays([pa.array(_names(grams, starts)), pa.array(np.diff(starts)), lists], ["node", "n", "grams"])
-        yield rows.filter(pa.compute.equal(rows.column("node"), batch.column("wanted")))
+        rows = pa.RecordBatch.from_arrays([pa.array(_names(grams, starts)), pa.array(np.diff(starts)), lists], ["name", "n", "grams"])
+        yield rows.filter(pa.compute.equal(rows.column("name"), batch.column("wanted")))
 
 
 class Walk:
@@ -198,22 +198,25 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", perce
     A NULL text, like one without words, links with nothing. Repeated rows link with each other.
     NULL keys are never the smallest. An empty table gives no rows; other columns are not read.
     """
-    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("version"))
     kind = rows.schema["id"].dataType.simpleString()
-    nodes = stored(rows.mapInArrow(_describe, f"id {kind}, n long, node long"), "shingle-sets")
+    nodes = stored(rows.mapInArrow(_describe, f"id {kind}, version long, n long, node long"), "shingle-sets")
 
     sample = rows.select("text").mapInArrow(_sample(percent), "gram long, node long")
     shared = sample.repartition("gram").sortWithinPartitions("gram", "node").mapInArrow(_shared, "node long, shared long")
     shared = shared.groupBy("node").agg(F.sum("shared").alias("shared"))
-    first = nodes.where("n > 0 and id is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"))
-    enough = F.greatest(F.expr(f"(n * {percent} + 99) div 100 div {SPARE}"), F.lit(1))
-    wanted = first.join(shared, "node").where(F.col("shared") >= enough).select("id", F.col("node").alias("wanted"))
-    sets = stored(rows.join(wanted, "id").mapInArrow(_sets, "node long, n long, grams array<long>").dropDuplicates(["node"]), "candidate-sets")
-
-    grams = sets.select("node", "n", F.explode("grams").alias("gram"))
-    often = grams.groupBy("gram").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "version", "n")).alias("first")
+    enough = F.greatest(F.expr(f"(first.n * {percent} + 99) div 100 div {SPARE}"), F.lit(1))
+    wanted = nodes.where("n > 0").groupBy("node").agg(first).join(shared, "node").where(F.col("shared") >= enough)
+    wanted = wanted.select(F.col("first.id").alias("id"), F.col("first.version").alias("version"), F.col("node").alias("wanted"))
+    same = F.col("d.id").eqNullSafe(F.col("w.id")) & (F.col("d.version") == F.col("w.version"))
+    texts = rows.alias("d").join(wanted.alias("w"), same).select("d.id", "d.version", "text", "wanted").dropDuplicates(["id", "version"])
+    numbered = texts.mapInArrow(_sets, "name long, n long, grams array<long>").withColumn("node", F.monotonically_increasing_id())
+    sets = stored(numbered, "candidate-sets")
+
+    grams = sets.select("node", "n", F.explode("grams").alias("gram")).withColumn("nodes", F.count("*").over(Window.partitionBy("gram")))
     own = Window.partitionBy("node")
-    rare = grams.join(often, "gram").withColumns({"common": F.count("*").over(own), "nth": F.row_number().over(own.orderBy("nodes", "gram"))})
+    rare = grams.where("nodes > 1").withColumns({"common": F.count("*").over(own), "nth": F.row_number().over(own.orderBy("nodes", "gram"))})
     rare = stored(rare.where(F.expr(f"nth <= common - (n * {percent} + 99) div 100 + 1")).select("gram", "node", "n", (F.col("n") - F.col("common")).alias("alone")), "rare-shingles")
 
     hub = rare.groupBy("gram").agg(F.min(F.struct("alone", "node", "n")).alias("hub"))
@@ -233,7 +236,9 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", perce
     if not more.isEmpty():
         labels = groups(links.union(more))
 
-    found = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    smallest = found.where("n > 0").groupBy("label").agg(F.min("id").alias("smallest"))
-    found = found.join(smallest, "label", "left")
-    return found.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("id")).alias("component_id"))
+    smallest = nodes.where("n > 0").groupBy("node").agg(F.min("id").alias("own"))
+    linked = sets.select("node", "name").join(labels, "node").select(F.col("name").alias("node"), "label").join(smallest, "node")
+    joint = linked.groupBy("label").agg(F.min("own").alias("joint"))
+    least = smallest.join(linked.select("node", "label").join(joint, "label"), "node", "left").select("node", F.coalesce("joint", "own").alias("least"))
+    found = nodes.join(least, "node", "left")
+    return found.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id"))
