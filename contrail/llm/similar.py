@@ -182,8 +182,9 @@ def groups(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _fits(a: Column, b: Column, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _reach(a: str, b: str, percent: int) -> Column:
+    """Whether two nodes can be similar if this is their first common n-gram: ``left`` counts those from here on."""
+    return (100 + percent) * F.least(f"{a}.left", f"{b}.left") >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
 def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -217,10 +218,10 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", perce
     grams = sets.select("node", "n", F.explode("grams").alias("gram")).withColumn("nodes", F.count("*").over(Window.partitionBy("gram")))
     own = Window.partitionBy("node")
     rare = grams.where("nodes > 1").withColumns({"common": F.count("*").over(own), "nth": F.row_number().over(own.orderBy("nodes", "gram"))})
-    rare = stored(rare.where(F.expr(f"nth <= common - (n * {percent} + 99) div 100 + 1")).select("gram", "node", "n", (F.col("n") - F.col("common")).alias("alone")), "rare-shingles")
+    rare = stored(rare.where(F.expr(f"nth <= common - (n * {percent} + 99) div 100 + 1")).select("gram", "node", "n", (F.col("n") - F.col("common")).alias("alone"), (F.col("common") - F.col("nth") + 1).alias("left")), "rare-shingles")
 
-    hub = rare.groupBy("gram").agg(F.min(F.struct("alone", "node", "n")).alias("hub"))
-    pairs = rare.join(hub, "gram").where((F.col("node") != F.col("hub.node")) & _fits(F.col("n"), F.col("hub.n"), percent))
+    hub = rare.groupBy("gram").agg(F.min(F.struct("alone", "node", "n", "left")).alias("hub"))
+    pairs = rare.alias("a").join(hub, "gram").where((F.col("node") != F.col("hub.node")) & _reach("a", "hub", percent))
     pairs = stored(pairs.select(F.col("hub.node").alias("left"), F.col("node").alias("right")).distinct(), "hub-pairs")
     links = stored(similar_pairs(pairs, sets, percent), "hub-links")
     labels = groups(links)
@@ -229,7 +230,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", perce
     split = named.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("gram")
     named = stored(named.join(split, "gram"), "split-shingles")
     a, b = named.alias("a"), named.alias("b")
-    cross = (F.col("a.gram") == F.col("b.gram")) & (F.col("a.label") < F.col("b.label")) & _fits(F.col("a.n"), F.col("b.n"), percent)
+    cross = (F.col("a.gram") == F.col("b.gram")) & (F.col("a.label") < F.col("b.label")) & _reach("a", "b", percent)
     rest = a.join(b, cross).select(F.col("a.node").alias("left"), F.col("b.node").alias("right")).distinct()
     tested = pairs.union(pairs.select("right", "left"))
     more = stored(similar_pairs(stored(rest.join(tested, ["left", "right"], "left_anti"), "cross-pairs"), sets, percent), "cross-links")
