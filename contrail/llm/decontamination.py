@@ -35,7 +35,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
 
     Returns one row per document and item: ``key``, ``text_hash`` (``xxhash64`` of the text, to tell rows with
     equal keys apart), ``item`` and ``containment``. Repeated rows give one result. Items and texts of fewer than five
-    words, NULL included, match nothing, nor does an empty table. Other columns are not read.
+    words, NULL included, match nothing, nor does an empty table; an item without an id is ignored. Other columns are not read.
     """
     items = benchmark.select(F.col(item).alias("item"), _words(F.col(text)).alias("words"))
     items = items.select("item", F.array_distinct(_shingles("words", lambda five: F.array_join(five, " "))).alias("shingles")).where(F.size("shingles") > 0)
