@@ -29,7 +29,7 @@ class PieceTransducer:
     A character outside the vocabulary counts one token for each of its UTF-8 bytes.
     """
 
-    def __init__(self, scores: dict[str, float], most_states: int = 100_000):
+    def __init__(self, scores: dict[str, float], most_states: int = 50_000):
         if bad := [p for p in scores if GAP in p.lstrip(GAP)]:
             raise ValueError(f"pieces that reach over the start of a word are not supported: {bad[:3]}")
         self.scores, self.most_states = scores, most_states
@@ -64,7 +64,7 @@ class PieceTransducer:
                 if score == -np.inf:
                     break
                 parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
-            if len(self.apart) > 1_000_000:
+            if len(self.apart) > 300_000:
                 self.apart.clear()
             known = self.apart[left, right] = parts == [left, right]
         return known
@@ -115,7 +115,7 @@ class TokenCounter:
     count at every word start. Each different word passes the transducer once.
     """
 
-    def __init__(self, model: bytes, most_words: int = 500_000):
+    def __init__(self, model: bytes, most_words: int = 300_000):
         self.transducer, self.known, self.most_words = PieceTransducer.from_model(model), {}, most_words
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
