@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Airline names look like ``Name: CODE``, ``Name: CODE (note)`` or ``Name (note): CODE``.
-AIRLINE_CODE_SUFFIX = r":\s*[A-Z0-9]+.*$"
+AIRLINE_CODE_SUFFIX = r"(?s):\s*[A-Z0-9]+.*$"
 PARENTHESISED_GROUP = r"\s*\([^)]*\)\s*"
 FIRST_PARENTHESISED = r"\(([^)]*)\)"
 # Airport names carry a ``CityST: `` prefix.
@@ -120,11 +120,12 @@ def distance_group(c: Column | str, width: int = 100, cap: int = 3000) -> Column
     inclusive: ``0-100 miles``, ``101-200 miles`` ... ``2901-3000 miles`` and
     ``3000+ miles`` above the cap.  Text that is not a number gives NULL.
     """
-    n = distance_digits(c).try_cast("decimal(38,0)")
+    digits = distance_digits(c)
+    n = digits.try_cast("decimal(38,0)")
     upper = F.ceil(n / F.lit(width)).cast("bigint") * F.lit(width)
     band = F.concat((upper - F.lit(width - 1)).cast("string"), F.lit("-"), upper.cast("string"), F.lit(" miles"))
     return (
-        F.when(n.isNull(), F.lit(None).cast("string"))
+        F.when(n.isNull(), F.when(digits.try_cast("double") > cap, F.lit(f"{cap}+ miles")))
         .when(n <= width, F.lit(f"0-{width} miles"))
         .when(n > cap, F.lit(f"{cap}+ miles"))
         .otherwise(band)

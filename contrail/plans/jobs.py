@@ -68,18 +68,19 @@ def workspace(spark: SparkSession, label: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A raw table, spread over the cluster when its files give too few input splits.
+    """A raw table, read as it is stored."""
+    return spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
 
-    A large table arrives in many splits and is read as is.  A table stored in
-    few row groups would be parsed by a handful of tasks, so it is spread
-    round-robin over the session's default parallelism first; column pruning
-    and filters still reach the scan below the exchange.
+
+def read_flights(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A table of flights, spread over ``contrail.input.partitions`` tasks if the session sets that.
+
+    The setting is for tables stored in very few row groups, which only as many
+    tasks could parse; column pruning and filters still reach the scan.
     """
-    df = spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
-    return df
+    df = read_table(spark, source_dir, name)
+    partitions = spark.conf.get("contrail.input.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 @dataclass
@@ -150,7 +151,7 @@ def open_star(spark: SparkSession, root: str) -> Star:
 
 
 def staged(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "staged_flights")
+    return read_flights(spark, source_dir, "staged_flights")
 
 
 def star(spark: SparkSession, source_dir: str, label: str = "star", store_dims: bool = False) -> Star:
@@ -190,7 +191,7 @@ def flights_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- loading -------------------------------------------------------------------------
 def landed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "landed_lines")
+    return read_flights(spark, source_dir, "landed_lines")
 
 
 def load_flight_files(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from contrail.schemas import STAGING_COLUMNS
 
-# One field: a quoted run (inner quotes doubled) or anything up to the next '|'.
+# One field: a quoted run (inner quotes doubled) that ends the field, or anything up to
+# the next '|'. Nothing is tried twice, so long fields need no stack.
 # Every field is matched together with the '|' before it, so a '|' is put in
 # front of the line first; that keeps an empty first field from being skipped.
-FIELD_PATTERN = r'\|("(?:[^"]|"")*"|[^|]*)'
+FIELD_PATTERN = r'\|("[^"]*+(?:""[^"]*+)*+"(?=\||\z)|[^|]*+)'
 
 # Spellings accepted as booleans, compared case-insensitively.
 TRUE_WORDS = ["true", "t", "yes", "on", "1"]
@@ -32,7 +33,7 @@ LINES_COLUMNS = ["FILE_NAME", "LINE_NO", "LANDED_AT", "LINE"]
 
 def strip_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def raw_fields(line: Column) -> Column:
@@ -76,7 +77,7 @@ def raw_field(tokens: Column, position: int) -> Column:
 
 def is_whole_number(value: Column, digits: int | None = None) -> Column:
     quantifier = "+" if digits is None else "{1,%d}" % digits
-    return value.rlike("^-?[0-9]%s$" % quantifier)
+    return value.rlike(r"^-?[0-9]%s\z" % quantifier)
 
 
 def is_boolean_word(value: Column) -> Column:

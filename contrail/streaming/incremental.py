@@ -56,8 +56,8 @@ class IncrementalLoader:
     """Loads newly landed files into staging as they arrive.
 
     Outputs under ``root``: ``staging`` (accepted rows), ``quarantine``
-    (rejected lines with reasons), ``load_history`` (per-file counts) and
-    ``ledger`` (loaded file names), each partitioned by batch id.
+    (rejected lines with reasons), ``load_history`` (per-file counts of each
+    batch) and ``parsed`` (every line taken in), each partitioned by batch id.
     """
 
     def __init__(self, spark: SparkSession, root: str, table_name: str = STAGING_TABLE):
@@ -70,15 +70,21 @@ class IncrementalLoader:
         return base if batch_id is None else f"{base}/batch_id={batch_id}"
 
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
-        ledger = _read_batches(self.spark, self._path("ledger"), before=batch_id)
-        fresh = lines if ledger is None else lines.join(ledger.select("FILE_NAME").distinct(), "FILE_NAME", "left_anti")
+        """Load the batch's lines that no earlier batch has loaded; each line of a file counts once.
+
+        A file may arrive in parts, within a batch or over several.
+        """
+        line = ["FILE_NAME", "LINE_NO"]
+        fresh = lines.dropDuplicates(line)
+        loaded = _read_batches(self.spark, self._path("parsed"), before=batch_id)
+        if loaded is not None:
+            fresh = fresh.join(loaded.select(*line), line, "left_anti")
         parsed_path = self._path("parsed", batch_id)
         parse_landed_lines(fresh).write.mode("overwrite").parquet(parsed_path)
         parsed = self.spark.read.parquet(parsed_path)
         accepted_records(parsed).write.mode("overwrite").parquet(self._path("staging", batch_id))
         rejected_records(parsed).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
         load_counts(parsed, self.table_name).write.mode("overwrite").parquet(self._path("load_history", batch_id))
-        fresh.select("FILE_NAME").distinct().write.mode("overwrite").parquet(self._path("ledger", batch_id))
 
     def run(self, landing_dir: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
         """Start the stream; with ``available_now`` it stops once every landed file is loaded."""
