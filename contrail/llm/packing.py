@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.common import bounded, gapless_rank, stored, unit
-from contrail.llm.token_ids import TokenIds
+from contrail.llm.token_ids import token_ids
 
 PLACEMENT = "length int, from_rank long, to_rank long, first_sequence long, per_sequence int, first_offset int"
 
@@ -83,7 +83,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     model = Path(tokenizer_path).read_bytes()
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TokenIds(model)
+        encode = token_ids(model)
         for batch in bounded(batches):
             ids, starts = encode(batch.column("text"))
             rows: list[tuple[int, int, int, int, int]] = []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -150,6 +151,12 @@ class TokenCounter:
         return sizes, np.where(sizes > 0, np.diff(scan[edges]), 0)
 
 
+@lru_cache(maxsize=1)
+def token_counter(model: bytes) -> TokenCounter:
+    """The counter of this Python process; later tasks use the words and states that earlier ones met."""
+    return TokenCounter(model)
+
+
 def count_tokens(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text", limit: int = 4096) -> DataFrame:
     """Tokens of every whole text, as the sentencepiece model at ``model_path`` splits it.
 
@@ -160,7 +167,7 @@ def count_tokens(docs: DataFrame, model_path: str, key: str = "doc_id", text: st
     model = Path(model_path).read_bytes()
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(model)
+        counter = token_counter(model)
         for batch in bounded(batches):
             sizes, tokens = counter(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes), pa.array(tokens), pa.array(tokens > limit)], [key, "n_bytes", "n_tokens", "over_limit"])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.common import bounded
-from contrail.llm.token_ids import TokenIds
+from contrail.llm.token_ids import TokenIds, token_ids
 
 LONGEST_CODE = 18
 """Bits of the longest code. The decoding table has 2**18 entries, room for vocabularies up to that size."""
@@ -117,7 +117,7 @@ def id_counts(docs: DataFrame, tokenizer: bytes, end_id: int, text: str = "text"
     """How often each id occurs in all texts, end ids included."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TokenIds(tokenizer)
+        encode = token_ids(tokenizer)
         total = np.zeros(encode.library.get_vocab_size(), np.int64)
         for batch in bounded(batches):
             total += np.bincount(_with_end(encode, batch.column("text"), end_id)[0], minlength=len(total))
@@ -145,7 +145,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     spark.createDataFrame([(int(i), int(lengths[i])) for i in used], "id int, bits int").coalesce(1).write.parquet(f"{path}/lengths")
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, codes, part = TokenIds(tokenizer), Codes(lengths), TaskContext.get().partitionId()
+        encode, codes, part = token_ids(tokenizer), Codes(lengths), TaskContext.get().partitionId()
         number = start = 0
         waiting: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 
@@ -22,7 +24,7 @@ class TokenIds:
     encoded once by the library. Texts that hold a special token's string go to the library whole.
     """
 
-    def __init__(self, tokenizer: bytes, most_words: int = 400_000):
+    def __init__(self, tokenizer: bytes, most_words: int = 700_000):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(tokenizer.decode())
@@ -129,3 +131,9 @@ class TokenIds:
             ids.append(own)
             starts.append(starts[-1] + len(own))
         return np.concatenate(ids), np.array(starts)
+
+
+@lru_cache(maxsize=1)
+def token_ids(tokenizer: bytes) -> TokenIds:
+    """The encoder of this Python process; later tasks use what earlier ones have encoded."""
+    return TokenIds(tokenizer)
