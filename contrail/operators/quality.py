@@ -142,10 +142,17 @@ def check_schema(spark: SparkSession, df: DataFrame, expected: Sequence[tuple[st
     )
 
 
-def orphan_count(fact: DataFrame, dim: DataFrame, fk: str, pk: str) -> DataFrame:
-    """Fact rows whose ``fk`` is NULL or matches no ``pk``: one row with ``ORPHANS``."""
-    keys = dim.select(F.col(pk).alias(fk)).distinct()
-    return fact.select(fk).join(keys, fk, "left_anti").agg(F.count(F.lit(1)).cast("bigint").alias("ORPHANS"))
+def orphan_counts(fact: DataFrame, references: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """``KEY_NAME`` and ``ORPHANS`` for each (foreign key, dimension, its key), from one scan of the fact.
+
+    An orphan is a fact row whose key is NULL or missing from the dimension.
+    """
+    marked = fact.select(*[fk for fk, _, _ in references])
+    for fk, dim, pk in references:
+        keys = dim.select(F.col(pk).alias(fk)).distinct().withColumn(f"_known_{fk}", F.lit(True))
+        marked = marked.join(keys, fk, "left")
+    summary = marked.agg(*[F.count(F.when(F.col(f"_known_{fk}").isNull(), F.lit(1))).alias(fk) for fk, _, _ in references])
+    return _unpivot(summary, [(fk, [F.col(fk)]) for fk, _, _ in references], ["KEY_NAME", "ORPHANS"])
 
 
 def table_sizes(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:

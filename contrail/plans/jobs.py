@@ -67,9 +67,24 @@ def workspace(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/contrail/{label}-{uuid.uuid4().hex}"
 
 
+def warehouse(spark: SparkSession, label: str) -> TB.TableStore:
+    """The store whose tables and snapshots a job replaces.
+
+    With ``contrail.warehouse.dir`` set in the session, tables last between runs:
+    each run adds a version that readers then see, and logs keep every run.
+    Without it each run has a store of its own.
+    """
+    root = spark.conf.get("contrail.warehouse.dir", None)
+    return TB.TableStore(spark, root or workspace(spark, label))
+
+
+def table_path(source_dir: str, name: str) -> str:
+    return os.path.join(source_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A raw table, read as it is stored."""
-    return spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
+    return spark.read.parquet(table_path(source_dir, name))
 
 
 def read_flights(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -154,6 +169,10 @@ def staged(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_flights(spark, source_dir, "staged_flights")
 
 
+def staged_bytes(spark: SparkSession, source_dir: str) -> int:
+    return TB.table_storage(spark, table_path(source_dir, "staged_flights"))[0]
+
+
 def star(spark: SparkSession, source_dir: str, label: str = "star", store_dims: bool = False) -> Star:
     return build_star(spark, staged(spark, source_dir), label, store_dims=store_dims)
 
@@ -165,22 +184,22 @@ def view(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- star schema builds ------------------------------------------------------------
 def build_fact_flights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the typed fact table and return it."""
-    store = TB.TableStore(spark, workspace(spark, "fact"))
+    store = warehouse(spark, "fact")
     return store.replace(FACT_TABLE, W.build_fact_flights(staged(spark, source_dir)))
 
 
 def build_dim_airline(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = TB.TableStore(spark, workspace(spark, "dim-airline"))
+    store = warehouse(spark, "dim-airline")
     return store.replace(DIM_AIRLINE_TABLE, D.build_dim_airline(staged(spark, source_dir)))
 
 
 def build_dim_airport(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = TB.TableStore(spark, workspace(spark, "dim-airport"))
+    store = warehouse(spark, "dim-airport")
     return store.replace(DIM_AIRPORT_TABLE, D.build_dim_airport(staged(spark, source_dir)))
 
 
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = TB.TableStore(spark, workspace(spark, "dim-date"))
+    store = warehouse(spark, "dim-date")
     return store.replace(DIM_DATE_TABLE, D.build_dim_date(staged(spark, source_dir)))
 
 
@@ -218,7 +237,7 @@ def load_landed(spark: SparkSession, lines: DataFrame, store: TB.TableStore, loa
     accepted = LD.accepted_records(parsed)
     rejected = LD.rejected_records(parsed)
     store.append("QUARANTINE", rejected)
-    history = LD.load_counts(parsed, STAGING_TABLE, when)
+    history = LD.load_counts(parsed, STAGING_TABLE, when, lines)
     store.append("LOAD_HISTORY", history)
     store.append(STAGING_TABLE, accepted)
     return LoadResult(parsed, accepted, rejected, store.read_log("LOAD_HISTORY"))
@@ -251,7 +270,8 @@ def load_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def merge_new_flights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Insert-only merge of newly loaded records into staging, written as the new staging."""
     store = TB.TableStore(spark, workspace(spark, "merge"))
-    source = LD.accepted_records(LD.parse_landed_lines(landed(spark, source_dir)))
+    # The merge reads its source more than once, so the parsed lines are stored first.
+    source = LD.accepted_records(store.replace("LANDED_PARSED", LD.parse_landed_lines(landed(spark, source_dir))))
     merged = TB.merge_insert_missing(staged(spark, source_dir).select(*STAGING_NAMES), source, ["TRANSACTIONID"])
     return store.replace(STAGING_TABLE, merged)
 
@@ -316,23 +336,28 @@ def run_warehouse(spark: SparkSession, lines: DataFrame, staging: DataFrame, lab
 
 # -- sinks and layouts -----------------------------------------------------------------
 def daily_summary_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = TB.TableStore(spark, workspace(spark, "snapshots"))
+    store = warehouse(spark, "snapshots")
     return TB.materialize(store, "daily_summary", A.snapshot_daily_summary(W.build_fact_flights(staged(spark, source_dir))))
 
 
 def airline_daily_stats_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = TB.TableStore(spark, workspace(spark, "snapshots"))
+    store = warehouse(spark, "snapshots")
     return TB.materialize(store, "airline_daily_stats", A.snapshot_airline_daily_stats(W.build_fact_flights(staged(spark, source_dir))))
 
 
 def materialize_flights_view(spark: SparkSession, source_dir: str) -> DataFrame:
     built = star(spark, source_dir, "flights-wide", store_dims=True)
-    return TB.materialize(built.store, "flights_wide", built.view)
+    return TB.materialize(warehouse(spark, "snapshots"), "flights_wide", built.view)
+
+
+def write_fact_by_date(spark: SparkSession, source_dir: str, path: str) -> None:
+    fact = W.build_fact_flights(staged(spark, source_dir))
+    TB.write_clustered(fact, path, ["FLIGHTDATE"], spread=["TRANSACTIONID"], input_bytes=staged_bytes(spark, source_dir))
 
 
 def write_clustered_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     path = workspace(spark, "fact-clustered")
-    TB.write_clustered(W.build_fact_flights(staged(spark, source_dir)), path, ["FLIGHTDATE"], spread=["TRANSACTIONID"])
+    write_fact_by_date(spark, source_dir, path)
     return spark.read.parquet(path)
 
 
@@ -358,7 +383,14 @@ def lookup_flights_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows for every id that repeats in staging, from a layout written for lookups."""
     stg = staged(spark, source_dir)
     path = workspace(spark, "fact-lookup")
-    TB.write_for_lookup(W.build_fact_flights(stg), path, "TRANSACTIONID", ["TRANSACTIONID", "AIRLINE"])
+    TB.write_for_lookup(
+        W.build_fact_flights(stg),
+        path,
+        "TRANSACTIONID",
+        ["TRANSACTIONID", "AIRLINE"],
+        spread=["FLIGHTDATE", "DEPTIME"],
+        input_bytes=staged_bytes(spark, source_dir),
+    )
     repeated = Q.duplicate_keys(stg.where(F.col("TRANSACTIONID").isNotNull()), ["TRANSACTIONID"])
     ids = repeated.select(F.col("TRANSACTIONID").cast("string").alias("TRANSACTIONID"))
     return TB.lookup(spark.read.parquet(path), "TRANSACTIONID", ids)
@@ -437,22 +469,26 @@ def sample_redeye_flights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_view_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.check_schema(spark, view(spark, source_dir), VIEW_COLUMNS)
+    stg = staged(spark, source_dir)
+    dims = D.build_dim_airline(stg), D.build_dim_airport(stg), D.build_dim_date(stg)
+    # Only the schema is read, so nothing runs and no dimension needs counting.
+    wide = W.flights_view(W.build_fact_flights(stg), *dims, dimension_rows=(0, 0, 0))
+    return Q.check_schema(spark, wide, VIEW_COLUMNS)
 
 
 def orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star(spark, source_dir)
-    checks = [
-        ("AIRLINE", s.dim_airline, "AIRLINE"),
-        ("ORIGAIRPORT", s.dim_airport, "AIRPORT"),
-        ("DESTAIRPORT", s.dim_airport, "AIRPORT"),
-        ("FLIGHTDATE", s.dim_date, "DATE"),
-    ]
-    out = None
-    for key, dim, pk in checks:
-        row = Q.orphan_count(s.fact, dim, key, pk).select(F.lit(key).alias("KEY_NAME"), "ORPHANS")
-        out = row if out is None else out.unionByName(row)
-    return out
+    dims = (s.dim_airline, s.dim_airport, s.dim_date)
+    airline, airport, calendar = (W.sized_broadcast(d, rows=n) for d, n in zip(dims, s.dimension_rows))
+    return Q.orphan_counts(
+        s.fact,
+        [
+            ("AIRLINE", airline, "AIRLINE"),
+            ("ORIGAIRPORT", airport, "AIRPORT"),
+            ("DESTAIRPORT", airport, "AIRPORT"),
+            ("FLIGHTDATE", calendar, "DATE"),
+        ],
+    )
 
 
 def inspect_dimension_names(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -524,20 +560,19 @@ def table_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
 def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """The warehouse tables with row counts, stored bytes and file counts."""
     s = build_star(spark, staged(spark, source_dir), "inventory", store_fact=True)
-    staging = s.store.replace(STAGING_TABLE, s.staging)
-    names = [STAGING_TABLE, FACT_TABLE, DIM_AIRLINE_TABLE, DIM_AIRPORT_TABLE, DIM_DATE_TABLE]
-    frames = {STAGING_TABLE: staging, FACT_TABLE: s.fact, DIM_AIRLINE_TABLE: s.dim_airline, DIM_AIRPORT_TABLE: s.dim_airport, DIM_DATE_TABLE: s.dim_date}
+    built = {FACT_TABLE: s.fact, DIM_AIRLINE_TABLE: s.dim_airline, DIM_AIRPORT_TABLE: s.dim_airport, DIM_DATE_TABLE: s.dim_date}
+    paths = {STAGING_TABLE: table_path(source_dir, "staged_flights")} | {name: s.store.path(name) for name in built}
     storage = spark.createDataFrame(
-        [(n, TB.table_bytes(spark, s.store.path(n)), len(frames[n].inputFiles())) for n in names],
+        [(name, *TB.table_storage(spark, path)) for name, path in paths.items()],
         "TABLE_NAME string, STORED_BYTES bigint, FILE_COUNT bigint",
     )
-    return Q.table_sizes([(n, frames[n]) for n in names]).join(storage, "TABLE_NAME")
+    return Q.table_sizes([(STAGING_TABLE, s.staging), *built.items()]).join(storage, "TABLE_NAME")
 
 
 def clustering_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per stored fact file: its date range, rows and how many other files' ranges overlap it."""
     path = workspace(spark, "fact-clustered")
-    TB.write_clustered(W.build_fact_flights(staged(spark, source_dir)), path, ["FLIGHTDATE"], spread=["TRANSACTIONID"])
+    write_fact_by_date(spark, source_dir, path)
     return TB.clustering_report(spark.read.parquet(path), "FLIGHTDATE")
 
 

@@ -77,11 +77,13 @@ def load_counts(
     parsed: DataFrame,
     table_name: str = STAGING_TABLE,
     load_time: _dt.datetime | Column | None = None,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Per-file load history rows: parsed, loaded and error counts, first error and status.
 
     ``STATUS`` is ``LOADED`` when every data line loaded, ``LOAD_FAILED`` when
-    none did (and there were some), else ``PARTIALLY_LOADED``.
+    none did (and there were some), else ``PARTIALLY_LOADED``.  With the landed
+    ``lines``, files that hold only a header get an entry too.
     """
     when = F.current_timestamp() if load_time is None else (load_time if isinstance(load_time, Column) else F.lit(load_time))
     rejected = F.col("REASON").isNotNull()
@@ -89,9 +91,15 @@ def load_counts(
         F.when(rejected, F.format_string("%s at line %d", F.col("REASON"), F.col("LINE_NO"))),
         F.when(rejected, F.col("LINE_NO")),
     )
-    counts = parsed.groupBy("FILE_NAME").agg(
-        F.count(F.lit(1)).alias("ROW_PARSED"),
-        F.count(F.when(~rejected, F.lit(1))).alias("ROW_COUNT"),
+    rows = parsed.select("FILE_NAME", "LINE_NO", "REASON", F.lit(True).alias("_record"))
+    if lines is not None:
+        headers = lines.where(F.col("LINE_NO") == 1)
+        rows = rows.unionByName(
+            headers.select("FILE_NAME", "LINE_NO", F.lit(None).cast("string").alias("REASON"), F.lit(False).alias("_record"))
+        )
+    counts = rows.groupBy("FILE_NAME").agg(
+        F.count(F.when(F.col("_record"), F.lit(1))).alias("ROW_PARSED"),
+        F.count(F.when(F.col("_record") & ~rejected, F.lit(1))).alias("ROW_COUNT"),
         F.count(F.when(rejected, F.lit(1))).alias("ERROR_COUNT"),
         first_error.alias("FIRST_ERROR"),
     )

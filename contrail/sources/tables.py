@@ -14,6 +14,7 @@ cluster's checkpoint folder (see :func:`contrail.plans.jobs.workspace`).
 from __future__ import annotations
 
 import datetime as _dt
+import math
 import re
 import time
 from collections.abc import Iterable
@@ -157,12 +158,17 @@ def merge_insert_missing(
     return target.unionByName(fresh.select(*target.columns))
 
 
+# Input bytes that one task of a clustered write sorts and stores.
+CLUSTERED_TASK_BYTES = 512 * 1024**2
+
+
 def write_clustered(
     df: DataFrame,
     path: str,
     cols: list[str],
     options: dict[str, str] | None = None,
     spread: list[str] | None = None,
+    input_bytes: int = 0,
 ) -> None:
     """Lay rows out by ``cols`` for range scans: range-partitioned, sorted within files.
 
@@ -171,20 +177,34 @@ def write_clustered(
     columns extend the range key so that one hot value of ``cols`` (a day
     holding a large share of all rows) is split over several files instead of
     landing in one task; files stay ordered by ``cols``.
+
+    Adaptive execution merges small ranges but never splits large ones, so
+    inputs whose ``input_bytes`` would overfill the session's shuffle partitions
+    get as many ranges as they need.
     """
     keys = list(cols) + list(spread or [])
-    writer = df.repartitionByRange(*[F.col(c).asc_nulls_last() for c in keys]).sortWithinPartitions(*keys).write
+    ranges = [F.col(c).asc_nulls_last() for c in keys]
+    needed = math.ceil(input_bytes / CLUSTERED_TASK_BYTES)
+    if needed > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        laid_out = df.repartitionByRange(needed, *ranges)
+    else:
+        laid_out = df.repartitionByRange(*ranges)
+    writer = laid_out.sortWithinPartitions(*keys).write
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     # A new table: an existing path is refused rather than replaced.
     writer.mode("errorifexists").parquet(path)
 
 
-def write_for_lookup(df: DataFrame, path: str, key: str, bloom_cols: list[str]) -> None:
+def write_for_lookup(
+    df: DataFrame, path: str, key: str, bloom_cols: list[str], spread: list[str] | None = None, input_bytes: int = 0
+) -> None:
     """Write a layout for equality lookups: clustered by ``key`` and with Parquet
-    bloom filters on ``bloom_cols``, so point filters skip files and row groups."""
+    bloom filters on ``bloom_cols``, so point filters skip files and row groups.
+
+    ``spread`` and ``input_bytes`` are those of :func:`write_clustered`."""
     options = {f"parquet.bloom.filter.enabled#{c}": "true" for c in bloom_cols}
-    write_clustered(df, path, [key], options)
+    write_clustered(df, path, [key], options, spread, input_bytes)
 
 
 def lookup(table: DataFrame, key: str, ids: list[str] | DataFrame) -> DataFrame:
@@ -204,10 +224,11 @@ def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
 
     Replacing those partitions is the purpose of the operation; partitions the
     input does not hold are left untouched.  NULL partition values are stored
-    in a partition of their own.
+    in a partition of their own.  Rows are gathered by partition first, and large
+    partitions split again, so each holds few files.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .parquet(path)
@@ -277,12 +298,14 @@ def refresh_history(log: DataFrame, name: str | None = None) -> DataFrame:
     )
 
 
-def table_bytes(spark: SparkSession, path: str) -> int:
-    """Stored bytes under a folder (metadata call on the file system)."""
+def table_storage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Stored bytes and number of data files of a table (metadata calls on the file system)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
+    summary = fs.getContentSummary(p)
+    marker = fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+    return int(summary.getLength()), int(summary.getFileCount()) - int(marker)
 
 
 def clustering_report(stored: DataFrame, col: str) -> DataFrame:
