@@ -8,12 +8,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.common import bounded
-from contrail.llm.token_ids import TokenIds, token_ids
+from contrail.llm.common import bounded, stored
+from contrail.llm.token_ids import token_ids
 
 LONGEST_CODE = 18
 """Bits of the longest code. The decoding table has 2**18 entries, room for vocabularies up to that size."""
@@ -108,23 +109,45 @@ class Decoder:
         return out.reshape(-1)[:n]
 
 
-def _with_end(encode: TokenIds, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    ids, starts = encode(texts)
-    return np.insert(ids, starts[1:], np.uint32(end_id)), starts + np.arange(len(starts))
+def encoded(docs: DataFrame, tokenizer: bytes, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Encode every text once: ``id``, ``tie`` (a hash of the text) and ``ids``, little-endian numbers with ``end_id`` last."""
+    rows = docs.selectExpr(f"`{key}` as id", f"xxhash64(`{text}`) as tie", f"`{text}` as text")
+
+    def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = token_ids(tokenizer)
+        width = id_type(encode.library.get_vocab_size())
+        for batch in bounded(batches):
+            ids, starts = encode(batch.column("text"))
+            ids = np.insert(ids.astype(width), starts[1:], width.type(end_id))
+            ends = (starts + np.arange(len(starts))) * width.itemsize
+            column = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("tie"), column], ["id", "tie", "ids"])
+
+    return rows.mapInArrow(encode_batches, f"id {rows.schema['id'].dataType.simpleString()}, tie long, ids binary")
+
+
+def id_type(vocabulary_size: int) -> np.dtype:
+    """The smallest number type that holds all ids of a vocabulary."""
+    return np.dtype("<u2" if vocabulary_size <= 1 << 16 else "<u4")
 
 
-def id_counts(docs: DataFrame, tokenizer: bytes, end_id: int, text: str = "text") -> DataFrame:
-    """How often each id occurs in all texts, end ids included."""
+def _flat(column: pa.Array, width: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all rows in one array, and how many each row has."""
+    sizes = pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64) // width.itemsize
+    return np.frombuffer(b"".join(column.to_pylist()), width), sizes
+
+
+def id_counts(ids: DataFrame, width: np.dtype) -> DataFrame:
+    """How often each id occurs in all rows of :func:`encoded`, end ids included."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = token_ids(tokenizer)
-        total = np.zeros(encode.library.get_vocab_size(), np.int64)
-        for batch in bounded(batches):
-            total += np.bincount(_with_end(encode, batch.column("text"), end_id)[0], minlength=len(total))
+        total = np.zeros(1 << LONGEST_CODE, np.int64)
+        for batch in bounded(batches, "ids"):
+            total += np.bincount(_flat(batch.column("ids"), width)[0], minlength=len(total))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["id", "n"])
 
-    return docs.selectExpr(f"`{text}` as text").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return ids.select("ids").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, key: str = "doc_id", text: str = "text") -> None:
@@ -134,18 +157,23 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     together at least ``BLOCK_IDS`` ids, with the bit offset of every 64th id. Codes follow from the ids'
     counts over all documents; at most one number per id of the vocabulary reaches the driver.
     A NULL or empty text is just the end id; rows with equal keys follow one another.
+
+    Texts are encoded once. Their stored ids are counted, then put in order and written in codes, so
+    the shuffle moves ids, which are smaller than the texts.
     """
     spark = docs.sparkSession
     tokenizer = Path(tokenizer_path).read_bytes()
+    width = id_type(token_ids(tokenizer).library.get_vocab_size())
+    rows = stored(encoded(docs, tokenizer, end_id, key, text), "token-ids")
     counts = np.zeros(1 << LONGEST_CODE, np.int64)
-    for row in id_counts(docs, tokenizer, end_id, text).collect():
+    for row in id_counts(rows, width).collect():
         counts[row["id"]] = row["n"]
     lengths = code_lengths(counts)
     used = np.flatnonzero(lengths)
     spark.createDataFrame([(int(i), int(lengths[i])) for i in used], "id int, bits int").coalesce(1).write.parquet(f"{path}/lengths")
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, codes, part = token_ids(tokenizer), Codes(lengths), TaskContext.get().partitionId()
+        codes, part = Codes(lengths), TaskContext.get().partitionId()
         number = start = 0
         waiting: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 
@@ -159,9 +187,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             columns += [pa.array([checkpoints.astype("<u8").tobytes()]), pa.array([words.astype(">u8").tobytes()])]
             return pa.RecordBatch.from_arrays(columns, ["part", "block", "start", "n_ids", "doc_ids", "sizes", "checkpoints", "codes"])
 
-        for batch in bounded(batches, limit=1 << 20):
-            ids, starts = _with_end(encode, batch.column("text"), end_id)
-            waiting.append((batch.column("id"), ids, np.diff(starts)))
+        for batch in bounded(batches, "ids", limit=1 << 19):
+            waiting.append((batch.column("id"), *_flat(batch.column("ids"), width)))
             if sum(len(w[1]) for w in waiting) >= BLOCK_IDS:
                 yield block()
                 start += sum(len(w[1]) for w in waiting)
@@ -169,9 +196,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         if waiting:
             yield block()
 
-    rows = docs.selectExpr(f"`{key}` as id", f"`{text}` as text")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.withColumn("tie", F.xxhash64("text")).repartitionByRange(parts, "id", "tie").sortWithinPartitions("id", "tie").drop("tie")
+    ordered = rows.repartitionByRange(parts, "id", "tie").sortWithinPartitions("id", "tie").drop("tie")
     schema = BLOCK_SCHEMA.format(key=rows.schema["id"].dataType.simpleString())
     ordered.mapInArrow(blocks, schema).write.option("compression", "uncompressed").parquet(f"{path}/blocks")
 
