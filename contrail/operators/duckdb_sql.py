@@ -6,7 +6,7 @@ The tests run each constant beside its job and compare the rows.
 
 from __future__ import annotations
 
-from contrail.plans.duckdb_sql import AIRLINE_NAME_SQL, AIRLINE_NOTES_SQL, AIRPORT_NAME_SQL, DIM_AIRLINE, DIM_AIRPORT, over_star
+from contrail.plans.duckdb_sql import AIRLINE_NAME_SQL, AIRLINE_NOTES_SQL, AIRPORT_NAME_SQL, DIM_AIRLINE, DIM_AIRPORT, DIM_DATE, FACT_FLIGHTS, FLIGHTS_VIEW, over_star
 
 _VALID_DAY = "(FLIGHTDATE BETWEEN 10000000 AND 99999999 AND try_strptime(CAST(FLIGHTDATE AS VARCHAR), '%Y%m%d') IS NOT NULL)"
 _DAY = "CAST(try_strptime(CAST(FLIGHTDATE AS VARCHAR), '%Y%m%d') AS DATE)"
@@ -196,3 +196,25 @@ WITH rows_ AS (SELECT 'airline' AS DIMENSION, AIRLINE AS CODE, AIRLINENAME AS NA
      c AS (SELECT DIMENSION, CODE, count(*) AS ROWS_FOR_CODE FROM rows_ GROUP BY DIMENSION, CODE HAVING count(*) > 1)
 SELECT r.DIMENSION, r.CODE, r.NAME, r.CITY, r.STATE, c.ROWS_FOR_CODE FROM rows_ r JOIN c USING (DIMENSION, CODE)
 """
+
+WEEKLY_DIMENSION_REFRESH = (
+    f"WITH fact AS ({FACT_FLIGHTS}), dim_airline AS ({UPSERT_AIRLINE_DIM}), dim_airport AS ({UPSERT_AIRPORT_DIM}), dim_date AS ({DIM_DATE}) {FLIGHTS_VIEW}"
+)
+
+ENFORCE_FLIGHT_KEY = """
+SELECT *, CASE WHEN TRANSACTIONID IS NULL THEN 'missing' WHEN count(*) OVER (PARTITION BY TRANSACTIONID) > 1 THEN 'shared' ELSE 'unique' END AS KEY_STATUS
+FROM (SELECT DISTINCT * FROM staged_flights)
+"""
+
+
+def _gated(load: str) -> str:
+    rows = over_star(f"""
+    , gate AS ({QUALITY_GATE}),
+    repeated AS (SELECT AIRLINE FROM dim_airline GROUP BY 1 HAVING count(*) > 1 UNION ALL SELECT AIRPORT FROM dim_airport GROUP BY 1 HAVING count(*) > 1),
+    verdict AS (SELECT (SELECT bool_and(PASSED) FROM gate) AND NOT EXISTS (FROM repeated) AS published)
+    SELECT 'this load' AS LOAD, gate.*, published AS PUBLISHED, CASE WHEN published THEN (SELECT count(*) FROM v) END AS VIEW_ROWS FROM gate, verdict
+    """)
+    return f"SELECT * FROM ({rows.replace('staged_flights', load).replace('this load', load)})"
+
+
+GATED_PUBLISH = f"{_gated('staged_flights')} UNION ALL {_gated('restated_flights')}"

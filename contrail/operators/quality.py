@@ -36,6 +36,13 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt")).where(F.col("cnt") > 1)
 
 
+def key_status(records: DataFrame, shared: DataFrame, key: str) -> DataFrame:
+    """Distinct records with ``KEY_STATUS``: ``missing`` without a key, ``shared`` when ``shared`` lists it, else ``unique``."""
+    listed = shared.select(key, F.lit(True).alias("_shared"))
+    status = F.when(F.col(key).isNull(), "missing").when(F.col("_shared"), "shared").otherwise("unique")
+    return records.join(listed, key, "left").select(*records.columns, status.alias("KEY_STATUS"))
+
+
 def null_profile(df: DataFrame, cols: Sequence[str], text_cols: Sequence[str] = ()) -> DataFrame:
     """One row: ``total_rows`` and ``missing_<col>`` per column; for text columns
     the empty string counts as missing too."""

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.cleanse import LABEL_ARROW, join_label, operated_flights
+from contrail.functions.cleanse import LABEL_ARROW, distance_group, join_label, operated_flights
 from contrail.functions.metrics import (
     flights,
     headline_metrics,
@@ -237,6 +237,60 @@ def route_reliability(vw: DataFrame, min_flights: int = 100) -> DataFrame:
     return per_route.withColumn("rank", F.rank().over(order).cast("int"))
 
 
+def airport_hourly_movements(fact: DataFrame) -> DataFrame:
+    """Departures and arrivals of flights not cancelled, per airport and local hour, with the busiest day
+    of that hour (the earliest on ties). A movement without an airport, date or time is left out."""
+
+    def movement(airport: str, day: Column, clock: str, arrives: bool) -> Column:
+        hour = F.substring(clock, 1, 2).cast("int")
+        return F.struct(F.col(airport).alias("AIRPORT"), day.alias("_day"), hour.alias("HOUR"), F.lit(int(arrives)).alias("_arrives"))
+
+    departure = movement("ORIGAIRPORT", F.col("FLIGHTDATE"), "DEPTIME", False)
+    arrival = movement("DESTAIRPORT", F.date_add("FLIGHTDATE", F.col("NEXTDAYARR")), "ARRTIME", True)
+    moves = fact.where("CANCELLED = 0").select(F.inline(F.array(departure, arrival))).dropna()
+    daily = moves.groupBy("AIRPORT", "HOUR", "_day").agg(flights().alias("_all"), F.sum("_arrives").alias("_arrivals"))
+    peak = F.max(F.struct("_all", (-F.unix_date("_day")).alias("_before")))
+    return (
+        daily.groupBy("AIRPORT", "HOUR")
+        .agg(F.sum(F.col("_all") - F.col("_arrivals")).alias("departures"), F.sum("_arrivals").alias("arrivals"), peak.alias("_peak"))
+        .select(
+            "AIRPORT", "HOUR", "departures", "arrivals",
+            F.col("_peak._all").alias("peak_movements"), F.date_from_unix_date(-F.col("_peak._before")).alias("peak_date"),
+        )
+    )
+
+
+def route_distance_mix(vw: DataFrame) -> DataFrame:
+    """Flights per route and distance band beside the band of the route's most frequent distance (the
+    smallest on ties), to find routes with inconsistent distances."""
+    route = ["ORIGAIRPORT", "DESTAIRPORT"]
+    # Windows see one row per route, band and distance, never flights.
+    counts = vw.groupBy(*route, "DISTANCEGROUP", "DISTANCE").agg(flights().alias("_n"))
+    same = F.sum("_n").over(Window.partitionBy(*route, "DISTANCE"))
+    choice = F.when(F.col("DISTANCE").isNotNull(), F.struct(F.col("_same"), (-F.col("DISTANCE")).alias("_less")))
+    usual = (-F.max(choice).over(Window.partitionBy(*route))["_less"]).cast("decimal(10,2)")
+    mix = counts.withColumn("_same", same).withColumn("route_distance", usual)
+    expected = distance_group(F.col("route_distance").cast("string"))
+    return (
+        mix.groupBy(*route, "DISTANCEGROUP", "route_distance")
+        .agg(F.sum("_n").alias("flights"))
+        .withColumn("expected_group", expected)
+        .select(*route, "DISTANCEGROUP", "flights", "route_distance", "expected_group", F.col("DISTANCEGROUP").eqNullSafe(F.col("expected_group")).alias("as_expected"))
+    )
+
+
+def schedule_block_times(stg: DataFrame) -> DataFrame:
+    """Scheduled against actual elapsed minutes of each airline's routes, over operated flights with a known time."""
+    flown = stg.where(F.col("ACTUALELAPSEDTIME").isNotNull() & ~F.coalesce("CANCELLED", F.lit(False)))
+    over = F.when(F.col("ACTUALELAPSEDTIME") > F.col("CRSELAPSEDTIME"), 100.0).otherwise(0.0)
+    return flown.groupBy("AIRLINECODE", "ORIGINAIRPORTCODE", "DESTAIRPORTCODE").agg(
+        flights().alias("flights"),
+        mean("CRSELAPSEDTIME").alias("scheduled_minutes"),
+        mean("ACTUALELAPSEDTIME").alias("actual_minutes"),
+        F.avg(over).alias("pct_over_schedule"),
+    )
+
+
 def airport_delay_rates(vw: DataFrame) -> DataFrame:
     """Origin airports by departure volume and delayed share."""
     return (

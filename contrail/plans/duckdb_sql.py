@@ -342,3 +342,40 @@ CHECK_VIEW_SCHEMA = (
     + ", ".join(f"('{n}', '{t}', '{t}', 'ok')" for n, t in _VIEW_TYPES)
     + ") AS t(COLUMN_NAME, EXPECTED_TYPE, ACTUAL_TYPE, STATUS)"
 )
+
+AIRPORT_HOURLY_MOVEMENTS = over_star("""
+, moves AS (
+    SELECT ORIGAIRPORT AS AIRPORT, FLIGHTDATE AS day, CAST(substr(DEPTIME, 1, 2) AS INTEGER) AS HOUR, 0 AS arrives FROM fact WHERE CANCELLED = 0
+    UNION ALL
+    SELECT DESTAIRPORT, CAST(FLIGHTDATE + NEXTDAYARR AS DATE), CAST(substr(ARRTIME, 1, 2) AS INTEGER), 1 FROM fact WHERE CANCELLED = 0),
+daily AS (
+    SELECT AIRPORT, HOUR, day, count(*) AS n, sum(arrives) AS a FROM moves
+    WHERE AIRPORT IS NOT NULL AND HOUR IS NOT NULL AND day IS NOT NULL GROUP BY ALL)
+SELECT AIRPORT, HOUR, sum(n - a) AS departures, sum(a) AS arrivals, max(n) AS peak_movements, first(day ORDER BY n DESC, day) AS peak_date
+FROM daily GROUP BY AIRPORT, HOUR
+""")
+
+_USUAL_BAND = _band_ladder("CAST(r.miles AS DECIMAL(38,0))")
+ROUTE_DISTANCE_MIX = over_star(f"""
+, n AS (SELECT ORIGAIRPORT, DESTAIRPORT, DISTANCE, count(*) AS n FROM v WHERE DISTANCE IS NOT NULL GROUP BY ALL),
+r AS (SELECT ORIGAIRPORT, DESTAIRPORT, first(DISTANCE ORDER BY n DESC, DISTANCE) AS miles FROM n GROUP BY ALL),
+g AS (SELECT ORIGAIRPORT, DESTAIRPORT, DISTANCEGROUP, count(*) AS flights FROM v GROUP BY ALL)
+SELECT g.*, r.miles AS route_distance, {_USUAL_BAND} AS expected_group, DISTANCEGROUP IS NOT DISTINCT FROM {_USUAL_BAND} AS as_expected
+FROM g LEFT JOIN r ON g.ORIGAIRPORT = r.ORIGAIRPORT AND g.DESTAIRPORT = r.DESTAIRPORT
+""")
+
+SCHEDULE_BLOCK_TIMES = """
+SELECT AIRLINECODE, ORIGINAIRPORTCODE, DESTAIRPORTCODE, count(*) AS flights, avg(CRSELAPSEDTIME) AS scheduled_minutes,
+       avg(ACTUALELAPSEDTIME) AS actual_minutes,
+       100.0 * count(*) FILTER (WHERE ACTUALELAPSEDTIME > CRSELAPSEDTIME) / count(*) AS pct_over_schedule
+FROM staged_flights WHERE ACTUALELAPSEDTIME IS NOT NULL AND CANCELLED IS NOT TRUE GROUP BY ALL
+"""
+
+_MONTH = f"date_trunc('month', {_date('FLIGHTDATE')})"
+MONTHLY_CORRECTION_REFRESH = f"""
+WITH restated AS (SELECT * FROM restated_flights WHERE {_MONTH} IS NOT NULL),
+     corrected AS (
+        SELECT * FROM staged_flights WHERE {_MONTH} IS NULL OR {_MONTH} NOT IN (SELECT {_MONTH} FROM restated)
+        UNION ALL BY NAME SELECT * FROM restated)
+{FACT_FLIGHTS.replace("staged_flights", "corrected")}
+"""

@@ -119,8 +119,8 @@ class Star:
         return W.flights_view(self.fact, self.dim_airline, self.dim_airport, self.dim_date, dimension_rows=self.dimension_rows)
 
 
-def build_star(spark: SparkSession, staging: DataFrame, label: str, store_fact: bool = False, store_dims: bool = True) -> Star:
-    """Build the star schema in a new workspace.
+def build_star(spark: SparkSession, staging: DataFrame, label: str, store_fact: bool = False, store_dims: bool = True, store: TB.TableStore | None = None) -> Star:
+    """Build the star schema in a new workspace, or in ``store`` in place of the tables there.
 
     Staging is scanned once for all three dimensions: the distinct raw tuples
     are stored first, and the dimensions are built from that small table.  With
@@ -129,7 +129,7 @@ def build_star(spark: SparkSession, staging: DataFrame, label: str, store_fact:
     whose row count bounds the airline and airport dimensions, while the date
     range observed while the tuples were written bounds the calendar.
     """
-    store = TB.TableStore(spark, workspace(spark, label))
+    store = store or TB.TableStore(spark, workspace(spark, label))
     day = F.when(F.col("KIND") == D.DATE_SOURCE, parse_yyyymmdd("DAY"))
     span = {"first_day": F.min(day), "last_day": F.max(day)}
     sources = store.replace("DIM_SOURCES", D.dimension_sources(staging), metrics=span)
@@ -181,6 +181,18 @@ def view(spark: SparkSession, source_dir: str) -> DataFrame:
     return star(spark, source_dir).view
 
 
+def keys_are_unique(dim_airline: DataFrame, dim_airport: DataFrame) -> bool:
+    """Whether no airline or airport code has more than one dimension row, as publishing requires."""
+    return Q.duplicate_keys(dim_airline, ["AIRLINE"]).isEmpty() and Q.duplicate_keys(dim_airport, ["AIRPORT"]).isEmpty()
+
+
+def publish(store: TB.TableStore, wide: DataFrame) -> DataFrame:
+    """Store the wide view and publish it to all sessions that share the catalog; returns the stored rows."""
+    stored = store.replace(VIEW_NAME, wide)
+    W.publish_stored(store.spark, store.path(VIEW_NAME), VIEW_NAME)
+    return stored
+
+
 # -- star schema builds ------------------------------------------------------------
 def build_fact_flights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the typed fact table and return it."""
@@ -313,7 +325,7 @@ def run_warehouse(spark: SparkSession, lines: DataFrame, staging: DataFrame, lab
     published = dup_airline == 0 and dup_airport == 0
     wide = built.view
     if published:
-        W.publish_view(wide, VIEW_NAME)
+        wide = publish(built.store, wide)
     status = "SUCCEEDED" if published else "FAILED"
     store.append(
         "RUN_LOG",
@@ -515,11 +527,11 @@ def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gate verdicts per column; the view is published only when every column passes."""
-    verdicts, _ = gated_publish(spark, source_dir)
+    verdicts, _ = publish_if_sound(spark, source_dir)
     return verdicts
 
 
-def gated_publish(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame | None]:
+def publish_if_sound(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame | None]:
     """Run the gate and publish the view only when every column passes.
 
     The verdicts are stored first, so the decision and the returned rows come
@@ -678,6 +690,18 @@ def flight_duration(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.flight_duration(W.build_fact_flights(staged(spark, source_dir)))
 
 
+def airport_hourly_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.airport_hourly_movements(W.build_fact_flights(staged(spark, source_dir)))
+
+
+def route_distance_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.route_distance_mix(view(spark, source_dir))
+
+
+def schedule_block_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.schedule_block_times(staged(spark, source_dir))
+
+
 def utc_flight_times(spark: SparkSession, source_dir: str) -> DataFrame:
     fact = W.build_fact_flights(staged(spark, source_dir))
     return W.add_utc_times(fact, read_table(spark, source_dir, "airport_zones"))
@@ -704,40 +728,40 @@ AIRLINE_ATTRS = ["AIRLINENAME", "NOTES"]
 AIRPORT_ATTRS = ["AIRPORTNAME", "CITY", "STATE"]
 
 
-def _airline_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def airline_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.airline_change_attributes(read_table(spark, source_dir, "airline_changes"))
 
 
-def _airport_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def airport_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.airport_change_attributes(read_table(spark, source_dir, "airport_changes"))
 
 
 def upsert_airline_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TB.TableStore(spark, workspace(spark, "scd1-airline"))
     target = store.replace(DIM_AIRLINE_TABLE, D.build_dim_airline(staged(spark, source_dir)))
-    updated = S.scd1_upsert(target, _airline_changes(spark, source_dir), "AIRLINE", AIRLINE_ATTRS)
+    updated = S.scd1_upsert(target, airline_changes(spark, source_dir), "AIRLINE", AIRLINE_ATTRS)
     return store.replace(DIM_AIRLINE_TABLE, updated)
 
 
 def upsert_airport_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TB.TableStore(spark, workspace(spark, "scd1-airport"))
     target = store.replace(DIM_AIRPORT_TABLE, D.build_dim_airport(staged(spark, source_dir)))
-    updated = S.scd1_upsert(target, _airport_changes(spark, source_dir), "AIRPORT", AIRPORT_ATTRS)
+    updated = S.scd1_upsert(target, airport_changes(spark, source_dir), "AIRPORT", AIRPORT_ATTRS)
     return store.replace(DIM_AIRPORT_TABLE, updated)
 
 
 def airline_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.scd2_history(_airline_changes(spark, source_dir), "AIRLINE", AIRLINE_ATTRS)
+    return S.scd2_history(airline_changes(spark, source_dir), "AIRLINE", AIRLINE_ATTRS)
 
 
 def airport_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.scd2_history(_airport_changes(spark, source_dir), "AIRPORT", AIRPORT_ATTRS)
+    return S.scd2_history(airport_changes(spark, source_dir), "AIRPORT", AIRPORT_ATTRS)
 
 
 def dimension_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TB.TableStore(spark, workspace(spark, "dim-changes"))
     old = store.replace(DIM_AIRLINE_TABLE, D.build_dim_airline(staged(spark, source_dir)))
-    new = store.replace(DIM_AIRLINE_TABLE, S.scd1_upsert(old, _airline_changes(spark, source_dir), "AIRLINE", AIRLINE_ATTRS))
+    new = store.replace(DIM_AIRLINE_TABLE, S.scd1_upsert(old, airline_changes(spark, source_dir), "AIRLINE", AIRLINE_ATTRS))
     return S.dimension_changes(old, new, "AIRLINE")
 
 

@@ -8,7 +8,7 @@ where adaptive execution splits skewed keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.cleanse import (
@@ -120,6 +120,16 @@ def publish_view(df: DataFrame, name: str = "VW_FLIGHTS") -> DataFrame:
     return df
 
 
+def publish_stored(spark: SparkSession, path: str, name: str = "VW_FLIGHTS") -> None:
+    """Publish a stored table as the catalog's view ``name``, which other sessions can query.
+
+    One catalog change replaces the earlier view, so readers see its rows or the new ones. A temporary view of
+    this session under the same name would hide it and is dropped.
+    """
+    spark.catalog.dropTempView(name)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+
+
 def flight_duration(fact: DataFrame) -> DataFrame:
     """Clock duration in minutes: arrival minute minus departure minute plus 1440
     times ``NEXTDAYARR``; NULL when either time is.  Local clocks are compared

@@ -124,7 +124,7 @@ def list_files(spark: SparkSession, path: str, pattern: str | None = None) -> Da
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    return reader.load(path).select("path", "length", "modificationTime")
+    return reader.load(path).select(F.col("_metadata.file_path").alias("path"), "length", "modificationTime")
 
 
 def list_landed_files(lines: DataFrame) -> DataFrame:

@@ -255,7 +255,7 @@ def test_worst_airlines_threshold(spark, n):
 
 
 def test_gate_holds_publishing_when_a_column_fails(spark, small_dir):
-    verdicts, published = jobs.gated_publish(spark, small_dir)
+    verdicts, published = jobs.publish_if_sound(spark, small_dir)
     failed = verdicts.where(~F.col("PASSED")).count() > 0
     assert (published is None) == failed
 
