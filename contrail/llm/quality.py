@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.common import Rolling, Words, bounded, mixed, stored
@@ -91,6 +91,29 @@ def _profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(arrays, ["id", "host", "version", *COUNTS, "lines", "line_words"])
 
 
+def _depleted(words: Column) -> Column:
+    """Whether less than half of a document is left without so many of its words."""
+    return 100 * (F.col("n_words") - words) < LEAST_LEFT_PERCENT * F.col("n_words")
+
+
+def _settled(held: DataFrame) -> DataFrame:
+    """Decide which documents stay if each common line is left only in the first document that stays and holds it.
+
+    ``held`` has a row for each common line of a document; ``stays`` is NULL where it is to be decided.
+    A document stays if it would even lose all lines that earlier, undecided documents may keep, and goes
+    if those that earlier documents surely keep are too many. The first undecided document is always
+    settled, and the copies of a text are settled together, so a few rounds do.
+    """
+    held = stored(held, "common-lines")
+    while not held.where("stays is null").isEmpty():
+        first = held.where("stays is null or stays").groupBy("site", "line").agg(F.min("place").alias("maybe"), F.min(F.when(F.col("stays"), F.col("place"))).alias("surely"))
+        lost = lambda name: F.sum(F.when(F.col(name) < F.col("place"), F.col("words")).otherwise(0)).alias(name)
+        sums = held.where("stays is null").join(first, ["site", "line"]).groupBy("row").agg(lost("maybe"), lost("surely"))
+        decided = F.when(~_depleted(F.col("maybe")), True).when(_depleted(F.col("surely")), False)
+        held = stored(held.join(sums, "row", "left").withColumn("stays", F.coalesce("stays", decided)).drop("maybe", "surely"), "common-lines")
+    return held
+
+
 def _judged(docs: DataFrame, key: str, text: str, host: str, most_documents: int) -> DataFrame:
     """Each row's counts and verdicts, the hash of its host and text, and the hashes of its lines to remove."""
     rows = docs.select(F.col(key).alias("id"), F.col(host).alias("host"), F.col(text).alias("text"))
@@ -98,14 +121,19 @@ def _judged(docs: DataFrame, key: str, text: str, host: str, most_documents: int
     schema = f"{kinds}, version long, {', '.join(f'{c} long' for c in COUNTS)}, lines array<long>, line_words array<long>"
     rows = rows.withColumn("version", F.xxhash64("host", "text"))
     profiles = stored(rows.mapInArrow(_profiles, schema).withColumn("row", F.monotonically_increasing_id()), "text-profiles")
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    profiles = profiles.withColumn("base_failed", failed)
     lines = profiles.select("row", F.xxhash64("host").alias("site"), F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
     lines = lines.groupBy("site", F.col("l.lines").alias("line"), "row").agg(F.sum("l.line_words").alias("words"))
     common = lines.groupBy("site", "line").count().where(F.col("count") > most_documents)
-    removed = lines.join(common, ["site", "line"]).groupBy("row").agg(F.sum("words").alias("n_line_words"), F.collect_list("line").alias("removed"))
-    found = profiles.drop("lines", "line_words", "host").join(removed, "row", "left").na.fill(0, ["n_line_words"])
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    depleted = 100 * (F.col("n_words") - F.col("n_line_words")) < LEAST_LEFT_PERCENT * F.col("n_words")
-    return found.withColumns({"base_failed": failed, "kept": ~failed & ~depleted})
+    place = F.struct(F.col("id").isNull().alias("last"), "id", "version").alias("place")
+    held = lines.join(common.drop("count"), ["site", "line"]).join(profiles.select("row", place, "n_words", "base_failed"), "row")
+    held = _settled(held.withColumn("stays", F.when(F.col("base_failed"), False)).drop("base_failed"))
+    first = held.where("stays").groupBy("site", "line").agg(F.min("place").alias("first"))
+    removed = held.join(first, ["site", "line"]).where("first < place").groupBy("row").agg(F.sum("words").alias("n_line_words"), F.collect_list("line").alias("removed"))
+    verdicts = held.groupBy("row").agg(F.first("stays").alias("stays")).join(removed, "row", "left")
+    found = profiles.drop("lines", "line_words", "host").join(verdicts, "row", "left").na.fill(0, ["n_line_words"])
+    return found.withColumn("kept", F.coalesce("stays", ~F.col("base_failed"))).drop("stays")
 
 
 def quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", most_documents: int = MOST_DOCUMENTS) -> DataFrame:
@@ -115,8 +143,9 @@ def quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", host
     of its words lie in three-word windows that occur twice or more in it. Of the others, those
     are rejected that consist mostly of boilerplate: lines of at most 15 words that more than
     ``most_documents`` documents of the same host hold (letter case, digits and white space aside)
-    are taken out, and less than half of the words is left. Longer repeated lines are copied
-    passages; they are left to deduplication, so that one copy stays.
+    are taken out, and less than half of the words is left. Each such line stays in the kept document
+    with the smallest ``key`` that holds it, so of a text with many copies one stays whole.
+    Longer repeated lines are copied passages; they are left to deduplication.
 
     Line frequencies are counted over all documents, once for each document. One row comes
     back for each row of ``docs``: ``key``, the counts, ``n_line_words`` (words in removed lines),

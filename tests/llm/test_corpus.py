@@ -88,6 +88,15 @@ def test_quality_counts_and_boilerplate(spark, docs):
     assert set(kept) == {0, 1, 2, 3} and kept[2]["text"] == own(2, 60) and kept[2]["kept"] == ""
 
 
+def test_one_copy_of_a_common_text_stays_whole(spark):
+    lines = lambda name, n: "\n".join(f"{name} {'x' * j} line" for j in range(1, n + 1))
+    menu, poem, twice = lines("menu", 40), lines("poem", 30), "\n".join([lines("poem", 30)] * 2)
+    texts = [twice, menu, *[f"{menu}\n{poem}"] * 5, *[poem] * 5, *[menu] * 5]
+    table = spark.createDataFrame([(i, t, "a", "", 0) for i, t in enumerate(texts)], SCHEMA)
+    kept = {r["doc_id"]: r["text"] for r in quality.kept_documents(table, most_documents=3).collect()}
+    assert kept == {1: menu, 7: poem}
+
+
 def test_packing_places_every_piece_once(docs):
     from tokenizers import Tokenizer
 
