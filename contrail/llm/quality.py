@@ -15,7 +15,8 @@ SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-MOST_DOCUMENTS = 50
+MOST_DOCUMENTS = 3
+MOST_DOCUMENTS_PERCENT = 5
 BOILERPLATE_WORDS = 15
 LEAST_LEFT_PERCENT = 50
 
@@ -125,9 +126,10 @@ def _judged(docs: DataFrame, key: str, text: str, host: str, most_documents: int
     profiles = profiles.withColumn("base_failed", failed)
     lines = profiles.select("row", F.xxhash64("host").alias("site"), F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
     lines = lines.groupBy("site", F.col("l.lines").alias("line"), "row").agg(F.sum("l.line_words").alias("words"))
-    common = lines.groupBy("site", "line").count().where(F.col("count") > most_documents)
+    sizes = profiles.groupBy(F.xxhash64("host").alias("site")).agg(F.greatest(F.count("*") * MOST_DOCUMENTS_PERCENT / 100, F.lit(most_documents)).alias("most"))
+    common = lines.groupBy("site", "line").count().where(F.col("count") > most_documents).join(sizes, "site").where("count > most")
     place = F.struct(F.col("id").isNull().alias("last"), "id", "version").alias("place")
-    held = lines.join(common.drop("count"), ["site", "line"]).join(profiles.select("row", place, "n_words", "base_failed"), "row")
+    held = lines.join(common.select("site", "line"), ["site", "line"]).join(profiles.select("row", place, "n_words", "base_failed"), "row")
     held = _settled(held.withColumn("stays", F.when(F.col("base_failed"), False)).drop("base_failed"))
     first = held.where("stays").groupBy("site", "line").agg(F.min("place").alias("first"))
     removed = held.join(first, ["site", "line"]).where("first < place").groupBy("row").agg(F.sum("words").alias("n_line_words"), F.collect_list("line").alias("removed"))
@@ -141,9 +143,9 @@ def quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", host
 
     A document fails the base rules (``base_failed``) with fewer than 50 words, or when over half
     of its words lie in three-word windows that occur twice or more in it. Of the others, those
-    are rejected that consist mostly of boilerplate: lines of at most 15 words that more than
-    ``most_documents`` documents of the same host hold (letter case, digits and white space aside)
-    are taken out, and less than half of the words is left. Each such line stays in the kept document
+    are rejected that consist mostly of boilerplate: lines of at most 15 words that more than 5 % of
+    the host's documents hold, and more than ``most_documents`` (letter case, digits and white space
+    aside), are taken out, and less than half of the words is left. Each such line stays in the kept document
     with the smallest ``key`` that holds it, so of a text with many copies one stays whole.
     Longer repeated lines are copied passages; they are left to deduplication.
 

@@ -97,6 +97,14 @@ def test_one_copy_of_a_common_text_stays_whole(spark):
     assert kept == {1: menu, 7: poem}
 
 
+@pytest.mark.parametrize("size", [50, 1000])
+def test_common_lines_are_a_share_of_the_host(spark, size):
+    own = lambda i: " ".join(f"word{i}x{j}" for j in range(60))
+    texts = [f"{'home and contact' if i % 10 == 0 else 'thank you' if i % 50 < 2 else 'x' * i}\n{own(i)}" for i in range(size)]
+    found = quality.quality_rules(spark.createDataFrame([(i, t, "a", "", 0) for i, t in enumerate(texts)], SCHEMA))
+    assert {r["doc_id"] for r in found.where("n_line_words > 0").collect()} == set(range(10, size, 10))
+
+
 def test_packing_places_every_piece_once(docs):
     from tokenizers import Tokenizer
 
