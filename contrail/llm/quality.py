@@ -17,7 +17,8 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 MOST_DOCUMENTS = 3
 MOST_DOCUMENTS_PERCENT = 5
-BOILERPLATE_WORDS = 15
+FIGURES_WORDS = 15
+"""In a longer line, digits count if most of its words hold some: rows of figures are not alike."""
 LEAST_LEFT_PERCENT = 50
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -74,18 +75,24 @@ class Profile:
         self.counts["n_repeat_words"] = _sums(covered, w.first)
 
     def normal_lines(self, texts: pa.Array) -> np.ndarray:
-        """A hash of each line with a word: letters A to Z lower-cased, white space and digits ignored."""
+        """A hash of each line with a word: letters A to Z lower-cased, white space and digits ignored, but not the digits of long rows of figures."""
         lower = Words(texts, lower=True)
-        lower.data = np.where((lower.data >= 48) & (lower.data <= 57), 48, lower.data).astype(np.uint8)
-        return Rolling(lower.hashes()).slices(self.line_first, self.line_last)
+        digits = (lower.data >= 48) & (lower.data <= 57)
+        numbers = _sums(_sums(digits, np.stack([lower.starts, lower.ends], 1).reshape(-1))[::2] > 0, np.append(self.line_first, self.line_last[-1:]))
+        size = self.line_last - self.line_first
+        figures = (size > FIGURES_WORDS) & (2 * numbers > size)
+        exact = Rolling(lower.hashes()).slices(self.line_first[figures], self.line_last[figures]) if figures.any() else 0
+        lower.data = np.where(digits, 48, lower.data).astype(np.uint8)
+        lines = Rolling(lower.hashes()).slices(self.line_first, self.line_last)
+        lines[figures] = exact
+        return lines
 
 
 def _profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches):
         texts = batch.column("text")
         p = Profile(texts)
-        short = p.line_last - p.line_first <= BOILERPLATE_WORDS
-        lines, owner, size = p.normal_lines(texts)[short].view(np.int64), p.line_owner[short], (p.line_last - p.line_first)[short]
+        lines, owner, size = p.normal_lines(texts).view(np.int64), p.line_owner, p.line_last - p.line_first
         offsets = pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32))
         arrays = [*(batch.column(c) for c in ("id", "host", "version")), *(pa.array(p.counts[c].astype(np.int64)) for c in COUNTS)]
         arrays += [pa.ListArray.from_arrays(offsets, pa.array(lines)), pa.ListArray.from_arrays(offsets, pa.array(size.astype(np.int64)))]
@@ -143,11 +150,10 @@ def quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", host
 
     A document fails the base rules (``base_failed``) with fewer than 50 words, or when over half
     of its words lie in three-word windows that occur twice or more in it. Of the others, those
-    are rejected that consist mostly of boilerplate: lines of at most 15 words that more than 5 % of
-    the host's documents hold, and more than ``most_documents`` (letter case, digits and white space
-    aside), are taken out, and less than half of the words is left. Each such line stays in the kept document
-    with the smallest ``key`` that holds it, so of a text with many copies one stays whole.
-    Longer repeated lines are copied passages; they are left to deduplication.
+    are rejected that consist mostly of boilerplate: lines that more than 5 % of the host's documents
+    hold, and more than ``most_documents`` (letter case, white space and, but for long rows of figures,
+    digits aside), are taken out, and less than half of the words is left. Each such line stays in the kept document with the
+    smallest ``key`` that holds it, so of a text with many copies one stays whole.
 
     Line frequencies are counted over all documents, once for each document. One row comes
     back for each row of ``docs``: ``key``, the counts, ``n_line_words`` (words in removed lines),
@@ -162,12 +168,11 @@ def _without_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         texts = batch.column("text")
         p = Profile(texts)
         lines, out = p.normal_lines(texts).view(np.int64), texts.to_pylist()
-        short = p.line_last - p.line_first <= BOILERPLATE_WORDS
         edges = np.searchsorted(p.line_owner, np.arange(len(texts) + 1))
         for i, removed in enumerate(batch.column("removed").to_pylist()):
             if removed:
                 own = np.arange(edges[i], edges[i + 1])
-                gone = own[short[own] & np.isin(lines[own], removed)]
+                gone = own[np.isin(lines[own], removed)]
                 raw, at, parts = p.words.data, p.words.offsets[i], []
                 for a, b in zip(p.line_starts[gone], p.line_ends[gone]):
                     parts.append(raw[at:a])

@@ -105,6 +105,14 @@ def test_common_lines_are_a_share_of_the_host(spark, size):
     assert {r["doc_id"] for r in found.where("n_line_words > 0").collect()} == set(range(10, size, 10))
 
 
+def test_long_common_lines_are_removed(spark):
+    own = lambda i, n: " ".join(f"word{i}x{j}" for j in range(n))
+    notice = " ".join("x" * j for j in range(1, 46))
+    texts = [(i, f"{notice} {i}\n{own(i, 60 if i < 5 else 10)}", "a", "", 0) for i in range(8)]
+    kept = {r["doc_id"]: r["text"] for r in quality.kept_documents(spark.createDataFrame(texts, SCHEMA)).collect()}
+    assert kept == {0: texts[0][1], **{i: own(i, 60) for i in range(1, 5)}}
+
+
 def test_packing_places_every_piece_once(docs):
     from tokenizers import Tokenizer
 
