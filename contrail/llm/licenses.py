@@ -13,12 +13,15 @@ from contrail.llm.common import bounded
 BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 """Phrases whose places are counted, with their labels."""
 
+PUBLISHED = "as published by the free software foundation"
 NOTICES = {
-    "gnu general public license version 2": "gpl-2.0",
-    "gnu general public license version 3": "gpl-3.0",
+    **{f"gnu general public license {words}version {n}": f"gpl-{n}.0" for words in ("", f"{PUBLISHED} ", f"{PUBLISHED} either ") for n in (1, 2, 3)},
+    **{f"version {n} of the gnu general public license": f"gpl-{n}.0" for n in (1, 2, 3)},
     "gnu lesser general public license": "lgpl",
+    "gnu library general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "mozilla public license": "mpl-2.0",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms": "bsd",
     "creative commons attribution": "cc-by",
     "cc by sa": "cc-by-sa",

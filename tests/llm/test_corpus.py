@@ -146,6 +146,15 @@ def test_license_expressions():
     assert licenses.evaluate("(MIT OR") is None and licenses.evaluate("") is None
 
 
+def test_license_headers(spark):
+    # Headers of made-up files.
+    gnu = "/* under the terms of the GNU {} Public License as published\n * by the Free Software Foundation; {} of the License, or\n * (at your option) any later version. */"
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files"
+    texts = [gnu.format("General", "either version 2"), gnu.format("General", "version 3"), gnu.format("Lesser General", "either version 3"), gnu.format("Affero General", "either version 3"), mit]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: (r["labels"], r["score"], r["n_base"]) for r in found.collect()} == {0: ("gpl-2.0", 0, 0), 1: ("gpl-3.0", 0, 0), 2: ("lgpl", 0, 0), 3: ("agpl", 0, 0), 4: ("mit", 1, 0)}
+
+
 def test_license_places(docs):
     found = {r["doc_id"]: r for r in licenses.scan_licenses(docs).collect()}
     assert (found[11]["n_base"], found[11]["first_word"], found[11]["base_labels"], found[11]["score"]) == (1, 0, "mit", 1.0)
