@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VERSION = "WARC/1.1\r\n"
-"""Every record starts with this line; segments are cut so that no payload holds it."""
+MARK = "WARC/1.1"
+VERSION = MARK + "\r\n"
+"""Every record starts with this line. No segment or URL holds its mark, which a following line break would complete."""
 END = "\r\n\r\n"
 SEGMENT_CHARS = 1 << 16
 
@@ -32,8 +33,8 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def _segments(payload: Column, chars: int) -> Column:
-    """The payload in parts of at most ``chars`` characters, none of which holds the version line."""
-    parts = F.when(F.contains(payload, F.lit(VERSION)), F.split(payload, r"(?<=WARC/)(?=1\.1\r\n)")).otherwise(F.array(payload))
+    """The payload in parts of at most ``chars`` characters, none of which holds the version mark."""
+    parts = F.when(F.contains(payload, F.lit(MARK)), F.split(payload, r"(?<=WARC/)(?=1\.1)")).otherwise(F.array(payload))
     last = lambda part: F.greatest(F.ceil(F.length(part) / chars) - 1, F.lit(0)).cast("int")
     cut = lambda part: F.transform(F.sequence(F.lit(0), last(part)), lambda i: F.substring(part, i * chars + 1, F.lit(chars)))
     return F.when(F.length(payload) <= F.lit(chars), parts).otherwise(F.flatten(F.transform(parts, cut)))
@@ -51,10 +52,10 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, segment_ch
     smallest ``page_id`` is stored as ``response``; the others become ``revisit`` records that
     refer to it. Rows that share this smallest id are all stored. A NULL payload counts as
     empty; a NULL ``page_id`` comes after all others. Control characters in a URL are
-    percent-encoded as spaces. Columns other than ``page_id``, ``url`` and ``html`` are ignored.
+    percent-encoded as spaces, and so is the dot of a version mark. Columns other than ``page_id``, ``url`` and ``html`` are ignored.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
-    rows = pages.select("page_id", F.regexp_replace("url", r"[\x00-\x20]", "%20").alias("url"), payload.alias("payload"))
+    rows = pages.select("page_id", F.replace(F.regexp_replace("url", r"[\x00-\x20]", "%20"), F.lit(MARK), F.lit("WARC/1%2E1")).alias("url"), payload.alias("payload"))
     rows = rows.withColumns({"digest": base32_sha1(F.col("payload")), "size": F.octet_length("payload").cast("long")})
     first = rows.where(F.col("size") >= least_bytes).groupBy("digest", "size").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     rows = rows.join(first.drop("n"), ["digest", "size"], "left")

@@ -199,6 +199,14 @@ def test_archives_round_trip(spark, tmp_path):
     assert rows(archives.read_pages(spark, str(tmp_path / "a")), "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact") == expected
 
 
+def test_archived_pages_may_end_like_a_record_starts(spark, tmp_path):
+    html = ["see WARC/1.1", "x" * 42 + "WARC/1.1" + "y" * 60, "<a>"]
+    pages = spark.createDataFrame([(i, "http://x/WARC/1.1", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    archives.write_archives(pages, str(tmp_path / "a"), segment_chars=50)
+    found = rows(archives.read_pages(spark, str(tmp_path / "a")), "page_id", "payload_bytes", "intact")
+    assert found == {(i, len(h), True): 1 for i, h in enumerate(html)}
+
+
 def test_shards_are_equal_and_mixed(spark):
     table = spark.range(1000).selectExpr("id as doc_id", "'t' as text", "if(id % 4 = 0, null, 'big') as source", "id as shard")
     placed = shards.interleaved_shards(table, 7).collect()
