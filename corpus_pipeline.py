@@ -30,12 +30,13 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Of rows with the same id and text one stays. Rows without an id stay unless they resemble one with an id.
+    Of rows with the same id and text one stays. Rows without an id come after all others, in the order
+    of their texts' hashes, so a group without any id keeps one row too.
     """
-    first = similar.link_similar(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id"))
-    left = docs.withColumn("_version", F.xxhash64("text")).alias("d").join(first.alias("k"), same, "left_semi")
-    return left.dropDuplicates(["doc_id", "_version"]).select(*docs.columns)
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.xxhash64("text").alias("version"))
+    placed = docs.withColumn("_place", place)
+    first = similar.link_similar(placed, key="_place").where("_place = component_id").select("_place").distinct()
+    return placed.join(first, "_place", "left_semi").dropDuplicates(["_place"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

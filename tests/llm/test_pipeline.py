@@ -7,6 +7,13 @@ import random
 import corpus_pipeline
 
 
+def test_near_copies_without_ids(spark):
+    say = lambda name: " ".join(f"{name}{i}" for i in range(100))
+    rows = [(None, say("a")), (None, say("a") + " more"), (None, say("b")), (None, say("c")), (3, say("c") + " more"), (4, say("d")), (4, say("c"))]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"][0]) for r in kept) == [(0, "a"), (0, "b"), (3, "c"), (4, "d")]
+
+
 def test_stages_take_effect_in_turn(spark, tmp_path):
     rng = random.Random(5)
     say = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
