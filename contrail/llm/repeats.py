@@ -21,7 +21,7 @@ from contrail.llm.common import Rolling, Words, bounded
 
 WINDOW = 20
 ANCHOR = 5
-PRINT_BYTES = 5
+PRINT_BYTES = 6
 """Bytes kept of each window's hash. Windows are compared only where their anchors, 64-bit hashes, agree."""
 
 STRETCH = "anchor long, id long, version int, start int, lead int, n int, prints binary"

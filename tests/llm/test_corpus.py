@@ -181,6 +181,13 @@ def test_repeated_passages(docs, batch_bytes, monkeypatch):
     assert rows(found, "doc_id", "n_words", "n_removed", "text") == _without_repeats(TEXTS)
 
 
+def test_windows_with_nearly_equal_hashes_differ(spark):
+    """The last words were searched for: the first 40 bits of both windows' hashes are equal."""
+    line = " ".join(f"same{i}" for i in range(19))
+    found = repeats.remove_repeats(spark.createDataFrame([(1, f"{line} n3978"), (2, f"{line} n1912854")], "doc_id long, text string").repartition(2, "doc_id"))
+    assert {r["n_removed"] for r in found.collect()} == {0}
+
+
 def test_repeated_rows_do_not_remove_each_other(odd):
     found = repeats.remove_repeats(odd).select("document.doc_id", "n_removed")
     assert rows(found, "doc_id", "n_removed") == {(None, 40): 1, (None, 0): 1, (5, 0): 3}
