@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import archives, decontamination, licenses, packing, quality, repeats, shards, similar, token_counts, token_files
-from contrail.llm.common import documents
+from contrail.llm import archives, decontamination, fill_in_middle, licenses, packing, quality, repeats, shards, similar, token_counts, token_files, toxicity, vector_codes
+from contrail.llm.common import documents, stored
 from contrail.plans.jobs import workspace
 
 
@@ -71,3 +71,29 @@ def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and how much of it they hold."""
     return decontamination.contaminated(documents(spark, source_dir), documents(spark, source_dir, "benchmark"))
+
+
+def vector_code_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every usable embedding as eight codebook entries, with its error and that of all vectors of its label."""
+    coded, books = vector_codes.encode_vectors(documents(spark, source_dir, "embeddings"))
+    code = F.concat_ws("", F.transform("codes", lambda x: F.lower(F.lpad(F.hex(x), 2, "0"))))
+    coded = stored(coded.select("vec_id", "label", code.alias("code"), "error"), "vector-codes")
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256")
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", "code", "error", "label_error", digest)
+
+
+def middle_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document rearranged for fill-in-the-middle training, and of the text rebuilt from it."""
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    moved = fill_in_middle.fill_in_middle(documents(spark, source_dir))
+    again = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"), digest(again).alias("restored_sha256"))
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of the ids never trains the model."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    labels = documents(spark, source_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(documents(spark, source_dir), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
