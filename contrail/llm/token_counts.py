@@ -30,7 +30,7 @@ class PieceTransducer:
     A character outside the vocabulary counts one token for each of its UTF-8 bytes.
     """
 
-    def __init__(self, scores: dict[str, float], most_states: int = 50_000):
+    def __init__(self, scores: dict[str, float], most_states: int = 300_000):
         if bad := [p for p in scores if GAP in p.lstrip(GAP)]:
             raise ValueError(f"pieces that reach over the start of a word are not supported: {bad[:3]}")
         self.scores, self.most_states = scores, most_states
