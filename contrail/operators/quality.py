@@ -73,20 +73,17 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
 
 
 def reconcile_counts(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Row count per stage and its difference from the stage before (NULL for the first)."""
+    """Row count per stage and its difference from the stage before (NULL for the first).
+
+    Each stage comes with a frame of one value, its count.
+    """
     counted = None
-    for order, (name, df) in enumerate(stages):
-        row = df.agg(F.count(F.lit(1)).alias("ROW_COUNT")).select(
-            F.lit(order).alias("_order"), F.lit(name).alias("STAGE"), "ROW_COUNT"
-        )
+    for order, (name, count) in enumerate(stages):
+        row = count.toDF("ROW_COUNT").select(F.lit(order).alias("_order"), F.lit(name).alias("STAGE"), F.col("ROW_COUNT").cast("bigint"))
         counted = row if counted is None else counted.unionByName(row)
     # At most a handful of rows: the global ordering window is cheap.
     prev = F.lag("ROW_COUNT").over(Window.orderBy("_order"))
-    return counted.select(
-        "STAGE",
-        F.col("ROW_COUNT").cast("bigint"),
-        (F.col("ROW_COUNT") - prev).cast("bigint").alias("DIFF_FROM_PREVIOUS"),
-    )
+    return counted.select("STAGE", "ROW_COUNT", (F.col("ROW_COUNT") - prev).alias("DIFF_FROM_PREVIOUS"))
 
 
 def first_rows(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:

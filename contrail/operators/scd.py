@@ -140,17 +140,18 @@ def as_of_join(
     ``VALID_FROM <= at < VALID_TO`` (open-ended when ``VALID_TO`` is NULL).
     Facts without a match keep NULL attributes; every fact row is kept once,
     since a key's versions never overlap.  The history is broadcast when its
-    row count is within ``broadcast_rows``; otherwise the join shuffles on the
-    key and adaptive execution splits skewed fact partitions.
+    row count is within ``broadcast_rows``; otherwise facts and versions are
+    merged in the order of time (see :func:`_merged_by_time`).
     """
+    if history.count() > broadcast_rows:
+        return _merged_by_time(facts, history, key, at, attrs)
     h = history.select(
         F.col(key).alias("_h_key"),
         F.col("VALID_FROM").alias("_h_from"),
         F.col("VALID_TO").alias("_h_to"),
         *[F.col(a).alias(f"_h_{a}") for a in attrs],
     )
-    if h.count() <= broadcast_rows:
-        h = F.broadcast(h)
+    h = F.broadcast(h)
     f = facts.withColumn("_at", at)
     cond = (
         (f[key] == h["_h_key"])
@@ -159,3 +160,35 @@ def as_of_join(
     )
     joined = f.join(h, cond, "left")
     return joined.select(*facts.columns, *[F.col(f"_h_{a}").alias(a) for a in attrs])
+
+
+MERGE_SPAN_SECONDS = 86_400
+
+
+def _merged_by_time(facts: DataFrame, history: DataFrame, key: str, at: Column, attrs: list[str]) -> DataFrame:
+    """As-of join by one sorted merge: each fact takes the last version that started before it.
+
+    Facts and versions of a key are sorted together by time, so no fact is compared with all versions.  Each day of
+    a key is a group of its own, so a key with a large share of the facts is spread over many tasks; the version
+    valid when a day begins is carried in from the days before.
+    """
+    day = F.floor(F.unix_timestamp("_at") / MERGE_SPAN_SECONDS).alias("_day")
+    version = F.struct("VALID_FROM", "VALID_TO", *attrs).alias("_version")
+    placed = facts.select(F.struct(*facts.columns).alias("_fact"), F.col(key).alias("_key"), at.alias("_at"))
+    timed = placed.where("_key IS NOT NULL AND _at IS NOT NULL").select("_key", day, "_at", "_fact")
+    versions = history.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col("VALID_FROM").alias("_at"), version).select("_key", day, "_at", "_version")
+
+    # One row per key and day with facts or versions: small next to the facts.
+    days = timed.select("_key", "_day").distinct().unionByName(versions, allowMissingColumns=True)
+    days = days.groupBy("_key", "_day").agg(F.max_by("_version", "_at").alias("_version"))
+    before = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("_key", "_day", F.last("_version", ignorenulls=True).over(before).alias("_version")).where("_version IS NOT NULL")
+    versions = versions.unionByName(carried.withColumn("_at", F.col("_version.VALID_FROM")))
+
+    so_far = Window.partitionBy("_key", "_day").orderBy("_at", F.col("_fact").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    merged = timed.unionByName(versions, allowMissingColumns=True)
+    merged = merged.withColumn("_version", F.last("_version", ignorenulls=True).over(so_far)).where("_fact IS NOT NULL")
+    rest = placed.where("_key IS NULL OR _at IS NULL").select("_at", "_fact")
+    merged = merged.select("_at", "_fact", "_version").unionByName(rest, allowMissingColumns=True)
+    valid = F.col("_version.VALID_TO").isNull() | (F.col("_at") < F.col("_version.VALID_TO"))
+    return merged.select("_fact.*", *[F.when(valid, F.col(f"_version.{a}")).alias(a) for a in attrs])

@@ -74,8 +74,18 @@ def warehouse(spark: SparkSession, label: str) -> TB.TableStore:
     each run adds a version that readers then see, and logs keep every run.
     Without it each run has a store of its own.
     """
-    root = spark.conf.get("contrail.warehouse.dir", None)
-    return TB.TableStore(spark, root or workspace(spark, label))
+    return TB.TableStore(spark, lasting_root(spark) or workspace(spark, label))
+
+
+def lasting_root(spark: SparkSession) -> str | None:
+    return spark.conf.get("contrail.warehouse.dir", None)
+
+
+def staging_table(store: TB.TableStore, flights: DataFrame) -> DataFrame:
+    """The warehouse's staging table; that of a new warehouse starts from the given flights."""
+    if not store.exists(STAGING_TABLE):
+        return store.replace(STAGING_TABLE, flights.select(*STAGING_NAMES))
+    return store.read(STAGING_TABLE)
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -150,7 +160,7 @@ def build_star(spark: SparkSession, staging: DataFrame, label: str, store_fact:
 
 
 def open_star(spark: SparkSession, root: str) -> Star:
-    """The stored star schema of a finished warehouse run (see :func:`run_warehouse`).
+    """The star schema stored in a warehouse (see :func:`run_warehouse`).
 
     Reports over its view read the stored fact and dimensions only, so repeated
     reporting scans the fact once per report and never rebuilds the
@@ -166,6 +176,10 @@ def open_star(spark: SparkSession, root: str) -> Star:
 
 
 def staged(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staging table: that of the lasting warehouse where there is one, else the raw table."""
+    root = lasting_root(spark)
+    if root and (store := TB.TableStore(spark, root)).exists(STAGING_TABLE):
+        return store.read(STAGING_TABLE)
     return read_flights(spark, source_dir, "staged_flights")
 
 
@@ -173,7 +187,17 @@ def staged_bytes(spark: SparkSession, source_dir: str) -> int:
     return TB.table_storage(spark, table_path(source_dir, "staged_flights"))[0]
 
 
+STAR_TABLES = (FACT_TABLE, DIM_AIRLINE_TABLE, DIM_AIRPORT_TABLE, DIM_DATE_TABLE)
+
+
 def star(spark: SparkSession, source_dir: str, label: str = "star", store_dims: bool = False) -> Star:
+    """The star schema of the lasting warehouse where a rebuild has stored one, else one built from staging.
+
+    Reports over a stored star scan the fact alone.
+    """
+    root = lasting_root(spark)
+    if root and all(TB.TableStore(spark, root).exists(name) for name in STAR_TABLES):
+        return open_star(spark, root)
     return build_star(spark, staged(spark, source_dir), label, store_dims=store_dims)
 
 
@@ -186,6 +210,11 @@ def keys_are_unique(dim_airline: DataFrame, dim_airport: DataFrame) -> bool:
     return Q.duplicate_keys(dim_airline, ["AIRLINE"]).isEmpty() and Q.duplicate_keys(dim_airport, ["AIRPORT"]).isEmpty()
 
 
+def published(spark: SparkSession) -> bool:
+    """Whether the catalog holds a published view that a temporary one would hide."""
+    return any(t.name.upper() == VIEW_NAME and not t.isTemporary for t in spark.catalog.listTables())
+
+
 def publish(store: TB.TableStore, wide: DataFrame) -> DataFrame:
     """Store the wide view and publish it to all sessions that share the catalog; returns the stored rows."""
     stored = store.replace(VIEW_NAME, wide)
@@ -216,8 +245,12 @@ def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flights_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The wide view, published to SQL users as ``VW_FLIGHTS``."""
-    return W.publish_view(view(spark, source_dir), VIEW_NAME)
+    """The wide view, which SQL users query as ``VW_FLIGHTS``.
+
+    A view that a rebuild has published stays what they see; otherwise the session gets one of its own.
+    """
+    wide = view(spark, source_dir)
+    return wide if published(spark) else W.publish_view(wide, VIEW_NAME)
 
 
 # -- loading -------------------------------------------------------------------------
@@ -227,13 +260,17 @@ def landed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_flight_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the landed files: quarantine rejected lines, log per-file counts,
-    append accepted rows to staging; return the accepted rows."""
-    result = load_landed(spark, landed(spark, source_dir), TB.TableStore(spark, workspace(spark, "load")))
-    return result.accepted
+    append accepted rows to staging; return the rows that this run added."""
+    store = warehouse(spark, "load")
+    if lasting_root(spark):
+        staging_table(store, staged(spark, source_dir))
+    return load_landed(spark, landed(spark, source_dir), store).accepted
 
 
 @dataclass
 class LoadResult:
+    """What one load took in, and the load history of all loads."""
+
     parsed: DataFrame
     accepted: DataFrame
     rejected: DataFrame
@@ -243,16 +280,23 @@ class LoadResult:
 def load_landed(spark: SparkSession, lines: DataFrame, store: TB.TableStore, load_time: _dt.datetime | None = None) -> LoadResult:
     """Parse the lines once into a stored table, then split it: accepted rows are
     appended to the staging table, rejected lines to the quarantine and per-file
-    counts to the load history."""
+    counts to the load history.
+
+    The history is also the register of loaded files: a file that has an entry is
+    not loaded again, so a load can be repeated.
+    """
     when = load_time or _dt.datetime.now(_dt.timezone.utc)
+    if store.exists("LOAD_HISTORY"):
+        known = store.read("LOAD_HISTORY").where(F.col("TABLE_NAME") == STAGING_TABLE).select("FILE_NAME").distinct()
+        lines = lines.join(known, "FILE_NAME", "left_anti")
     parsed = store.replace("LANDED_PARSED", LD.parse_landed_lines(lines))
-    accepted = LD.accepted_records(parsed)
-    rejected = LD.rejected_records(parsed)
-    store.append("QUARANTINE", rejected)
-    history = LD.load_counts(parsed, STAGING_TABLE, when, lines)
-    store.append("LOAD_HISTORY", history)
-    store.append(STAGING_TABLE, accepted)
-    return LoadResult(parsed, accepted, rejected, store.read_log("LOAD_HISTORY"))
+    history = store.replace("LOAD_COUNTS", LD.load_counts(parsed, STAGING_TABLE, when, lines))
+    if store.rows["LOAD_COUNTS"]:
+        store.append("QUARANTINE", LD.rejected_records(parsed))
+        store.append(STAGING_TABLE, LD.accepted_records(parsed))
+        store.append("LOAD_HISTORY", history)
+    history = store.read("LOAD_HISTORY") if store.exists("LOAD_HISTORY") else history
+    return LoadResult(parsed, LD.accepted_records(parsed), LD.rejected_records(parsed), history)
 
 
 def rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -280,12 +324,12 @@ def load_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_new_flights(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Insert-only merge of newly loaded records into staging, written as the new staging."""
-    store = TB.TableStore(spark, workspace(spark, "merge"))
+    """Insert-only merge of newly loaded records into the staging table; returns the merged table."""
+    store = warehouse(spark, "merge")
+    staging_table(store, staged(spark, source_dir))
     # The merge reads its source more than once, so the parsed lines are stored first.
     source = LD.accepted_records(store.replace("LANDED_PARSED", LD.parse_landed_lines(landed(spark, source_dir))))
-    merged = TB.merge_insert_missing(staged(spark, source_dir).select(*STAGING_NAMES), source, ["TRANSACTIONID"])
-    return store.replace(STAGING_TABLE, merged)
+    return TB.merge_insert_missing(store, STAGING_TABLE, source, ["TRANSACTIONID"])
 
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -295,55 +339,50 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @dataclass
 class WarehouseRun:
-    """Outcome of a full refresh: stage counts, whether the view was published,
-    the run's load store and the folder of its stored star schema."""
+    """Outcome of a full refresh: stage counts, whether the view was published and the warehouse."""
 
     counts: DataFrame
     published: bool
     store: TB.TableStore
-    star_root: str
 
 
-def run_warehouse(spark: SparkSession, lines: DataFrame, staging: DataFrame, label: str = "warehouse") -> WarehouseRun:
+def _table_versions(store: TB.TableStore) -> str:
+    return ",".join(f"{name}:{store.version(name)}" for name in (STAGING_TABLE, *STAR_TABLES))
+
+
+def run_warehouse(spark: SparkSession, lines: DataFrame, staging: DataFrame, store: TB.TableStore | None = None) -> WarehouseRun:
     """Load, build, check and publish.
 
-    The landed lines are parsed once and stored; accepted rows are appended to
-    the staging increment, which joins the staging table; dimensions and fact
-    are stored; publishing the view is refused when
-    an airline or airport code has more than one dimension row.  Every step
-    writes new table versions, so rerunning on the same input gives the same
-    tables.
+    Landed files that the warehouse doesn't hold yet are appended to its staging table (a new warehouse starts
+    from ``staging``), and dimensions and fact are built from that. Publishing the view is refused when an airline
+    or airport code has more than one dimension row. Every run adds an entry to the run log. A run that finds
+    nothing new and the tables as the run before left them changes no table.
     """
-    store = TB.TableStore(spark, workspace(spark, label))
+    store = store or warehouse(spark, "warehouse")
+    staging_table(store, staging)
     loaded = load_landed(spark, lines, store)
-    # The accepted rows were appended to this run's staging increment; the
-    # combined staging is the existing table plus that increment, not a copy.
-    full_staging = staging.select(*STAGING_NAMES).unionByName(store.read_log(STAGING_TABLE).select(*STAGING_NAMES))
-    built = build_star(spark, full_staging, label + "-star", store_fact=True)
-    dup_airline = Q.duplicate_keys(built.dim_airline, ["AIRLINE"]).limit(1).count()
-    dup_airport = Q.duplicate_keys(built.dim_airport, ["AIRPORT"]).limit(1).count()
-    published = dup_airline == 0 and dup_airport == 0
-    wide = built.view
-    if published:
-        wide = publish(built.store, wide)
-    status = "SUCCEEDED" if published else "FAILED"
-    store.append(
-        "RUN_LOG",
-        spark.createDataFrame(
-            [(_dt.datetime.now(_dt.timezone.utc), status, dup_airline, dup_airport)],
-            "FINISHED_AT timestamp, STATUS string, DUPLICATE_AIRLINE_KEYS bigint, DUPLICATE_AIRPORT_KEYS bigint",
-        ),
-    )
-    counts = Q.reconcile_counts(
-        [
-            ("file", lines.where(F.col("LINE_NO") > 1)),
-            ("loaded", loaded.accepted),
-            ("staging", full_staging),
-            ("fact", built.fact),
-            ("view", wide),
-        ]
-    )
-    return WarehouseRun(counts, published, store, built.store.root)
+    last = store.read("RUN_LOG").orderBy(F.desc("FINISHED_AT")).first() if store.exists("RUN_LOG") else None
+    if last and last["TABLES"] == _table_versions(store):
+        built, published = open_star(spark, store.root), last["STATUS"] == "SUCCEEDED"
+        repeated = [last["DUPLICATE_AIRLINE_KEYS"], last["DUPLICATE_AIRPORT_KEYS"]]
+    else:
+        built = build_star(spark, store.read(STAGING_TABLE), "star", store_fact=True, store=store)
+        repeated = [Q.duplicate_keys(built.dim_airline, ["AIRLINE"]).count(), Q.duplicate_keys(built.dim_airport, ["AIRPORT"]).count()]
+        published = not any(repeated)
+        if published:
+            publish(store, built.view)
+    now = _dt.datetime.now(_dt.timezone.utc)
+    entry = (now, "SUCCEEDED" if published else "FAILED", *repeated, _table_versions(store))
+    schema = "FINISHED_AT timestamp, STATUS string, DUPLICATE_AIRLINE_KEYS bigint, DUPLICATE_AIRPORT_KEYS bigint, TABLES string"
+    store.append("RUN_LOG", spark.createDataFrame([entry], schema))
+    files = loaded.history.join(lines.select("FILE_NAME").distinct(), "FILE_NAME", "left_semi")
+    stages = [
+        ("file", files.agg(F.coalesce(F.sum("ROW_PARSED"), F.lit(0)))),
+        ("loaded", files.agg(F.coalesce(F.sum("ROW_COUNT"), F.lit(0)))),
+        # Counts of stored tables come from their footers; only a view held back is joined to be counted.
+        *[(name, rows.agg(F.count(F.lit(1)))) for name, rows in (("staging", store.read(STAGING_TABLE)), ("fact", built.fact), ("view", store.read(VIEW_NAME) if published else built.view))],
+    ]
+    return WarehouseRun(Q.reconcile_counts(stages), published, store)
 
 
 # -- sinks and layouts -----------------------------------------------------------------
@@ -383,12 +422,9 @@ def write_partitioned_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def archive_split(spark: SparkSession, source_dir: str, as_of: str = "2023-06-30", years: int = 5) -> DataFrame:
-    """Write archive and current fact rows to separate tables; return both, tagged."""
-    store = TB.TableStore(spark, workspace(spark, "archive"))
+    """Write archive and current fact rows in one pass to a folder for each tier; return both, tagged."""
     tagged = TB.archive_split(W.build_fact_flights(staged(spark, source_dir)), as_of, years)
-    archive = store.replace("FACT_FLIGHTS_ARCHIVE", tagged.where(F.col("TIER") == "archive"))
-    current = store.replace("FACT_FLIGHTS_CURRENT", tagged.where(F.col("TIER") == "current"))
-    return archive.unionByName(current)
+    return warehouse(spark, "archive").replace("FACT_FLIGHTS_TIERS", tagged, partition_by=["TIER"])
 
 
 def lookup_flights_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -527,21 +563,23 @@ def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gate verdicts per column; the view is published only when every column passes."""
-    verdicts, _ = publish_if_sound(spark, source_dir)
-    return verdicts
+    return publish_if_sound(warehouse(spark, "gate"), staged(spark, source_dir))[0]
 
 
-def publish_if_sound(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame | None]:
-    """Run the gate and publish the view only when every column passes.
+def publish_if_sound(store: TB.TableStore, flights: DataFrame) -> tuple[DataFrame, int | None]:
+    """Run the gate over one load and publish its view only if every column passes and no dimension key repeats.
 
-    The verdicts are stored first, so the decision and the returned rows come
-    from one evaluation of the gate.
+    Returns the stored verdicts and the rows of the published view. A load that is held leaves the published view as
+    it was.
     """
-    store = TB.TableStore(spark, workspace(spark, "gate"))
-    verdicts = store.replace("QUALITY_GATE", Q.quality_gate(staged(spark, source_dir)))
-    if verdicts.where(~F.col("PASSED")).limit(1).count() > 0:
+    verdicts = store.replace("QUALITY_GATE", Q.quality_gate(flights))
+    if not verdicts.where(~F.col("PASSED")).isEmpty():
+        return verdicts, None
+    built = build_star(store.spark, flights, "gated-star", store_fact=True)
+    if not keys_are_unique(built.dim_airline, built.dim_airport):
         return verdicts, None
-    return verdicts, flights_view(spark, source_dir)
+    publish(store, built.view)
+    return verdicts, store.rows[VIEW_NAME]
 
 
 def cleansing_impact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -570,15 +608,13 @@ def table_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The warehouse tables with row counts, stored bytes and file counts."""
-    s = build_star(spark, staged(spark, source_dir), "inventory", store_fact=True)
-    built = {FACT_TABLE: s.fact, DIM_AIRLINE_TABLE: s.dim_airline, DIM_AIRPORT_TABLE: s.dim_airport, DIM_DATE_TABLE: s.dim_date}
-    paths = {STAGING_TABLE: table_path(source_dir, "staged_flights")} | {name: s.store.path(name) for name in built}
-    storage = spark.createDataFrame(
-        [(name, *TB.table_storage(spark, path)) for name, path in paths.items()],
-        "TABLE_NAME string, STORED_BYTES bigint, FILE_COUNT bigint",
-    )
-    return Q.table_sizes([(STAGING_TABLE, s.staging), *built.items()]).join(storage, "TABLE_NAME")
+    """Rows, bytes and files of every stored table: those of the lasting warehouse, each version by itself,
+    where there is one, else the raw tables. Nothing is built."""
+    root = lasting_root(spark)
+    if root and (names := TB.TableStore(spark, root).names()):
+        store = TB.TableStore(spark, root)
+        return TB.table_inventory(spark, [f"{root}/{name}/{change}" for name in names for change in store.changes(name)])
+    return TB.table_inventory(spark, [f"{source_dir.rstrip('/')}/*.parquet"])
 
 
 def clustering_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -736,16 +772,21 @@ def airport_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.airport_change_attributes(read_table(spark, source_dir, "airport_changes"))
 
 
+def stored_dimension(store: TB.TableStore, name: str, built: DataFrame) -> DataFrame:
+    """The warehouse's dimension; that of a new warehouse is built from staging."""
+    return store.read(name) if store.exists(name) else store.replace(name, built)
+
+
 def upsert_airline_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = TB.TableStore(spark, workspace(spark, "scd1-airline"))
-    target = store.replace(DIM_AIRLINE_TABLE, D.build_dim_airline(staged(spark, source_dir)))
+    store = warehouse(spark, "scd1-airline")
+    target = stored_dimension(store, DIM_AIRLINE_TABLE, D.build_dim_airline(staged(spark, source_dir)))
     updated = S.scd1_upsert(target, airline_changes(spark, source_dir), "AIRLINE", AIRLINE_ATTRS)
     return store.replace(DIM_AIRLINE_TABLE, updated)
 
 
 def upsert_airport_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = TB.TableStore(spark, workspace(spark, "scd1-airport"))
-    target = store.replace(DIM_AIRPORT_TABLE, D.build_dim_airport(staged(spark, source_dir)))
+    store = warehouse(spark, "scd1-airport")
+    target = stored_dimension(store, DIM_AIRPORT_TABLE, D.build_dim_airport(staged(spark, source_dir)))
     updated = S.scd1_upsert(target, airport_changes(spark, source_dir), "AIRPORT", AIRPORT_ATTRS)
     return store.replace(DIM_AIRPORT_TABLE, updated)
 

@@ -15,33 +15,24 @@ from pyspark.sql import functions as F
 from contrail.functions.cleanse import parse_yyyymmdd
 from contrail.operators import quality as Q
 from contrail.operators import scd as S
+from contrail.plans import analytics as A
 from contrail.plans import jobs as J
 from contrail.plans import warehouse as W
-from contrail.schemas import DIM_AIRLINE_TABLE, DIM_AIRPORT_TABLE, STAGING_NAMES, STAGING_TABLE, VIEW_NAME
+from contrail.schemas import DIM_AIRLINE_TABLE, DIM_AIRPORT_TABLE, STAGING_NAMES, STAGING_TABLE
 from contrail.sources import landed as L
-from contrail.sources import loader as LD
 from contrail.sources import tables as TB
 
 LOADS = ("staged_flights", "restated_flights")
 
 
 def publish_load(spark: SparkSession, flights: DataFrame, name: str) -> DataFrame:
-    """Judge one load and publish its view only if every column passes and no dimension key repeats.
+    """Judge one load and publish its view if it is sound (see :func:`contrail.plans.jobs.publish_if_sound`).
 
-    Returns the gate's verdicts with ``LOAD``, ``PUBLISHED`` and ``VIEW_ROWS``. A load that is held leaves the
-    published view as it was.
+    Returns the gate's verdicts with ``LOAD``, ``PUBLISHED`` and ``VIEW_ROWS``.
     """
-    store = J.warehouse(spark, "gate")
-    verdicts = store.replace("QUALITY_GATE", Q.quality_gate(flights))
-    published, rows = verdicts.where(~F.col("PASSED")).isEmpty(), None
-    if published:
-        built = J.build_star(spark, flights, "gated-star", store_fact=True)
-        published = J.keys_are_unique(built.dim_airline, built.dim_airport)
-        if published:
-            J.publish(store, built.view)
-            rows = store.rows[VIEW_NAME]
+    verdicts, rows = J.publish_if_sound(J.warehouse(spark, "gate"), flights)
     return verdicts.select(
-        F.lit(name).alias("LOAD"), "*", F.lit(published).alias("PUBLISHED"), F.lit(rows).cast("bigint").alias("VIEW_ROWS")
+        F.lit(name).alias("LOAD"), "*", F.lit(rows is not None).alias("PUBLISHED"), F.lit(rows).cast("bigint").alias("VIEW_ROWS")
     )
 
 
@@ -59,7 +50,7 @@ def enforce_flight_key(spark: SparkSession, source_dir: str) -> DataFrame:
     shared = store.replace("SHARED_KEYS", Q.duplicate_keys(records.where("TRANSACTIONID IS NOT NULL"), ["TRANSACTIONID"]))
     shared = W.sized_broadcast(shared.select("TRANSACTIONID"), rows=store.rows["SHARED_KEYS"])
     tagged = Q.key_status(records, shared, "TRANSACTIONID")
-    keyed = store.replace(STAGING_TABLE, tagged.where("KEY_STATUS = 'unique'"))
+    keyed = store.replace("KEYED_FLIGHTS", tagged.where("KEY_STATUS = 'unique'"))
     return keyed.unionByName(store.replace("KEY_QUARANTINE", tagged.where("KEY_STATUS <> 'unique'")))
 
 
@@ -75,6 +66,16 @@ def corrected_staging(staging: DataFrame, restated: DataFrame) -> DataFrame:
     return kept.unionByName(restated).select(*STAGING_NAMES)
 
 
+SNAPSHOTS = {"daily_summary": A.snapshot_daily_summary, "airline_daily_stats": A.snapshot_airline_daily_stats}
+
+
+def refresh_snapshots(store: TB.TableStore, fact: DataFrame, months: list[_dt.date]) -> None:
+    """Bring the stored daily snapshots up to date after the facts of some months have changed."""
+    for name, summarise in SNAPSHOTS.items():
+        if store.exists(name):
+            TB.refresh_months(store, name, fact, summarise, months)
+
+
 def monthly_correction_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the re-issued months in staging and rebuild dimensions, fact and view; returns the new fact.
 
@@ -85,9 +86,10 @@ def monthly_correction_refresh(spark: SparkSession, source_dir: str) -> DataFram
     restated = J.read_flights(spark, source_dir, "restated_flights").select(*STAGING_NAMES)
     undated = parse_yyyymmdd("FLIGHTDATE").isNull()
     aside = store.replace("RESTATED_QUARANTINE", restated.where(undated))
-    base = store.read(STAGING_TABLE).select(*STAGING_NAMES) if store.exists(STAGING_TABLE) else J.staged(spark, source_dir)
-    staging = store.replace(STAGING_TABLE, corrected_staging(base, restated))
+    staging = store.replace(STAGING_TABLE, corrected_staging(J.staged(spark, source_dir), restated))
     built = J.build_star(spark, staging, "corrected-star", store_fact=True, store=store)
+    month = F.trunc(parse_yyyymmdd("FLIGHTDATE"), "month").alias("month")
+    refresh_snapshots(store, built.fact, [r["month"] for r in restated.select(month).distinct().dropna().collect()])
     if J.keys_are_unique(built.dim_airline, built.dim_airport):
         J.publish(store, built.view)
     read, errors = restated.count(), aside.count()
@@ -118,14 +120,19 @@ def load_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load every delimited file under ``folder`` (gzip or plain) and report each one.
 
     Accepted records are appended to staging, rejected lines to the quarantine and one entry per file to the
-    load history. Columns: ``FILE_NAME`` (the file's path), ``ROW_PARSED``, ``ROW_COUNT``, ``ERROR_COUNT``,
+    load history; a file that an earlier run has loaded is reported from there. Columns: ``FILE_NAME`` (the file's path), ``ROW_PARSED``, ``ROW_COUNT``, ``ERROR_COUNT``,
     ``FIRST_ERROR_LINE`` and ``STATUS``. Files without records are listed too.
     """
     files = L.list_files(spark, folder).select(F.col("path").alias("FILE_NAME"))
-    loaded = J.load_landed(spark, L.read_landed_files(spark, folder), J.warehouse(spark, "file-load"))
-    counts = LD.load_counts(loaded.parsed).select("FILE_NAME", "ROW_PARSED", "ROW_COUNT", "ERROR_COUNT", "STATUS")
-    errors = loaded.rejected.groupBy("FILE_NAME").agg(F.min("LINE_NO").cast("int").alias("FIRST_ERROR_LINE"))
-    report = files.join(counts, "FILE_NAME", "left").join(errors, "FILE_NAME", "left")
+    store = J.warehouse(spark, "file-load")
+    history = J.load_landed(spark, L.read_landed_files(spark, folder), store).history
+    counts = history.select("FILE_NAME", "ROW_PARSED", "ROW_COUNT", "ERROR_COUNT", "STATUS")
+    report = files.join(counts, "FILE_NAME", "left")
+    if store.exists("QUARANTINE"):
+        errors = store.read("QUARANTINE").groupBy("FILE_NAME").agg(F.min("LINE_NO").cast("int").alias("FIRST_ERROR_LINE"))
+        report = report.join(errors, "FILE_NAME", "left")
+    else:
+        report = report.withColumn("FIRST_ERROR_LINE", F.lit(None).cast("int"))
     return report.fillna(0, ["ROW_PARSED", "ROW_COUNT", "ERROR_COUNT"]).fillna("LOADED", ["STATUS"]).select(
         "FILE_NAME", "ROW_PARSED", "ROW_COUNT", "ERROR_COUNT", "FIRST_ERROR_LINE", "STATUS"
     )

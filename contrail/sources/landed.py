@@ -33,7 +33,7 @@ LINES_COLUMNS = ["FILE_NAME", "LINE_NO", "LANDED_AT", "LINE"]
 
 def strip_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def raw_fields(line: Column) -> Column:
@@ -75,6 +75,23 @@ def raw_field(tokens: Column, position: int) -> Column:
     return F.when(value != "", value)
 
 
+# Noncharacters, which no text file holds: they end a field and mark where a quoted run ended.
+FIELD_END, QUOTE_END = "\ufdd0", "\ufdd1"
+CAPTURED_FIELD = r'\|(?:"([^"]*+(?:""[^"]*+)*+)"(?=\||\z)|([^|]*+))'
+
+
+def plain_line(line: Column) -> Column:
+    """The line with its quotes undone and ``FIELD_END`` between its fields.
+
+    Only lines with a quote are matched field by field.
+    """
+    fields = F.regexp_replace(F.concat(F.lit("|"), line), F.lit(CAPTURED_FIELD), F.lit(f"{FIELD_END}$1{QUOTE_END}$2"))
+    # A field's text stands before the mark if it was quoted, else after it.
+    single = F.regexp_replace(fields, f'""(?=[^{FIELD_END}{QUOTE_END}]*+{QUOTE_END})', '"')
+    undone = F.translate(single, QUOTE_END, "").substr(F.lit(2), F.length(single))
+    return F.when(F.contains(line, F.lit('"')), undone).otherwise(F.replace(line, F.lit("|"), F.lit(FIELD_END)))
+
+
 def is_whole_number(value: Column, digits: int | None = None) -> Column:
     quantifier = "+" if digits is None else "{1,%d}" % digits
     return value.rlike(r"^-?[0-9]%s\z" % quantifier)
@@ -84,38 +101,36 @@ def is_boolean_word(value: Column) -> Column:
     return F.lower(value).isin(TRUE_WORDS + FALSE_WORDS)
 
 
-def boolean_value(value: Column) -> Column:
-    lowered = F.lower(value)
-    return F.when(lowered.isin(TRUE_WORDS), F.lit(True)).when(lowered.isin(FALSE_WORDS), F.lit(False))
+def _valid_text(kind: str, digits: int | None) -> str:
+    """A pattern of the texts that a staging column takes, the empty one included."""
+    if kind in ("bigint", "int"):
+        return "(?:-?[0-9]{1,%d})?" % digits
+    if kind == "boolean":
+        return f"(?i:{'|'.join(TRUE_WORDS + FALSE_WORDS)})?"
+    return f"[^{FIELD_END}]*+"
 
 
-def typed_fields(tokens: Column) -> tuple[list[Column], Column]:
-    """The 31 staging columns converted from a :func:`raw_fields` array, and a flag that every
-    field converts.  The converted values are meaningful only where the flag
-    holds.
+VALID_LINE = "^" + FIELD_END.join(_valid_text(kind, digits) for _, kind, digits in STAGING_COLUMNS) + r"\z"
+"""Matches a :func:`plain_line` of 31 fields that all convert.
 
-    Integers must be whole numbers within the column's digit limit; booleans
-    accept true/false, t/f, yes/no, on/off and 1/0 in any case; text is kept as
-    is, spaces included; NULL fields are always valid.
+Integers must be whole numbers within the column's digit limit; booleans accept true/false, t/f, yes/no, on/off and
+1/0 in any case; text is kept as is, spaces included; empty fields are always valid.
+"""
+
+
+def typed_fields(fields: Column) -> list[Column]:
+    """The 31 staging columns converted from the fields of a valid line; an empty field is NULL.
+
+    One pattern has checked the whole line before, so the conversions stay small enough to be compiled together.
     """
-    columns: list[Column] = []
-    valid: Column | None = None
-    for position, (name, kind, digits) in enumerate(STAGING_COLUMNS, start=1):
-        raw = raw_field(tokens, position)
+
+    def typed(value: Column, kind: str) -> Column:
         if kind in ("bigint", "int"):
-            ok = raw.isNull() | is_whole_number(raw, digits)
-            # Only lines whose every field is valid are kept, and for those the
-            # plain conversion is exact; the check is not repeated per value.
-            value = raw.try_cast(kind)
-        elif kind == "boolean":
-            ok = raw.isNull() | is_boolean_word(raw)
-            value = boolean_value(raw)
-        else:
-            ok = F.lit(True)
-            value = raw
-        columns.append(value.alias(name))
-        valid = ok if valid is None else (valid & ok)
-    return columns, valid
+            return value.try_cast(kind)
+        text = F.nullif(value, F.lit(""))
+        return text if kind == "string" else text.rlike(f"^(?i:{'|'.join(TRUE_WORDS)})\\z")
+
+    return [typed(F.get(fields, i), kind).alias(name) for i, (name, kind, _) in enumerate(STAGING_COLUMNS)]
 
 
 def list_files(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:

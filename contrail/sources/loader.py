@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.schemas import STAGING_NAMES, STAGING_TABLE
-from contrail.sources.landed import raw_fields, strip_carriage_return, typed_fields
+from contrail.sources.landed import FIELD_END, VALID_LINE, plain_line, strip_carriage_return, typed_fields
 
 FIELD_COUNT = len(STAGING_NAMES)
 
@@ -53,14 +53,14 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
         "LINE",
         strip_carriage_return(F.col("LINE")).alias("_text"),
     )
-    data = data.withColumn("_fields", raw_fields(F.col("_text")))
-    columns, valid = typed_fields(F.col("_fields"))
+    data = data.withColumn("_plain", plain_line(F.col("_text")))
+    data = data.withColumn("_fields", F.split("_plain", FIELD_END))
     reason = (
         F.when(F.col("_text") == "", F.lit(REJECT_BLANK))
         .when(F.size("_fields") != FIELD_COUNT, F.lit(REJECT_FIELD_COUNT))
-        .when(~valid, F.lit(REJECT_BAD_VALUE))
+        .when(~F.col("_plain").rlike(VALID_LINE), F.lit(REJECT_BAD_VALUE))
     )
-    return data.select("FILE_NAME", "LINE_NO", "LANDED_AT", "LINE", reason.alias("REASON"), *columns)
+    return data.select("FILE_NAME", "LINE_NO", "LANDED_AT", "LINE", reason.alias("REASON"), *typed_fields(F.col("_fields")))
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 Spark's Parquet tables take no ``MERGE``, constraints or in-place replacement of
 a table that is being read.  :class:`TableStore` therefore writes every
-replacement as a new version folder and commits it by Spark's ``_SUCCESS``
-marker; readers always take the newest committed version, so a failed or
-half-written replacement is never read and a read-modify-write never reads its
-own output.  Append-only logs (load and refresh history) are plain appends.
+replacement and every addition as a new numbered folder and commits it by
+Spark's ``_SUCCESS`` marker.  Readers take the newest committed replacement and
+the additions after it, so a failed or half-written change is never read and a
+read-modify-write never reads its own output.
 
 A store's root should be shared storage that every executor sees, such as the
 cluster's checkpoint folder (see :func:`contrail.plans.jobs.workspace`).
@@ -17,106 +17,96 @@ import datetime as _dt
 import math
 import re
 import time
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v(\d{8})$")
+_CHANGE = re.compile(r"^([va])(\d{8})$")
 
 
 class TableStore:
-    """Named tables under one root folder, each replaced by writing a new version."""
+    """Named tables under one root folder.
+
+    A table's changes are folders in one numbered order: ``v`` and a number holds the whole table, ``a`` and a
+    number rows added since.  One job at a time may change a table; of two that take the same number, the second
+    fails.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Row counts of the versions written through this store, observed during the write.
+        # Row counts of the last change written to each table through this store, observed during the write.
         self.rows: dict[str, int] = {}
         self.metrics: dict[str, dict] = {}
 
-    # -- file-system helpers -------------------------------------------------
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, p
-
-    def _committed_versions(self, name: str) -> list[int]:
-        fs, p = self._fs_path(f"{self.root}/{name}")
-        if not fs.exists(p):
-            return []
-        versions = []
-        for status in fs.listStatus(p):
-            m = _VERSION.match(status.getPath().getName())
-            if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                versions.append(int(m.group(1)))
-        return sorted(versions)
-
-    def _all_versions(self, name: str) -> list[int]:
-        fs, p = self._fs_path(f"{self.root}/{name}")
-        if not fs.exists(p):
-            return []
-        return sorted(
-            int(m.group(1))
-            for m in (_VERSION.match(s.getPath().getName()) for s in fs.listStatus(p))
-            if m
-        )
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _folders(self, path: str) -> list:
+        fs, p = self._fs_path(path)
+        return [status.getPath() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+    def changes(self, name: str, committed: bool = True) -> list[str]:
+        """The folders of a table's changes in their order."""
+        found = [p for p in self._folders(f"{self.root}/{name}") if _CHANGE.match(p.getName())]
+        if committed:
+            found = [p for p in found if self._fs_path(p.toString())[0].exists(p.suffix("/_SUCCESS"))]
+        return sorted((p.getName() for p in found), key=lambda change: change[1:])
+
+    def current(self, name: str) -> list[str]:
+        """The changes that make up the table as it stands: the newest whole version and what was added since."""
+        changes = self.changes(name)
+        whole = [i for i, change in enumerate(changes) if change.startswith("v")]
+        return changes[whole[-1] :] if whole else changes
+
+    def version(self, name: str) -> str | None:
+        """The table's newest change."""
+        return (self.changes(name) or [None])[-1]
+
+    def names(self) -> list[str]:
+        """The tables that have a committed change."""
+        return sorted(name for name in (p.getName() for p in self._folders(self.root)) if self.changes(name))
 
     def path(self, name: str) -> str:
-        """Folder of the newest committed version of ``name``."""
-        versions = self._committed_versions(name)
-        if not versions:
+        """Folder of the newest whole version of ``name``."""
+        current = self.current(name)
+        if not current or not current[0].startswith("v"):
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return f"{self.root}/{name}/v{versions[-1]:08d}"
+        return f"{self.root}/{name}/{current[0]}"
 
     def exists(self, name: str) -> bool:
-        return bool(self._committed_versions(name))
+        return bool(self.changes(name))
 
-    # -- reading and writing -------------------------------------------------
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-    def replace(
-        self,
-        name: str,
-        df: DataFrame,
-        partition_by: Iterable[str] = (),
-        options: dict[str, str] | None = None,
-        metrics: dict[str, Column] | None = None,
-    ) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return the stored rows.
-
-        The row count, and any extra aggregate ``metrics``, are observed while
-        the rows are written (no second scan) and kept in ``rows`` and
-        ``metrics``.
-        """
-        existing = self._all_versions(name)
-        version = (existing[-1] + 1) if existing else 1
-        target = f"{self.root}/{name}/v{version:08d}"
-        observation = Observation(f"rows_{name}_{version}_{int(time.time() * 1e6)}")
+        """The table as it stands."""
+        current = self.current(name)
+        if not current:
+            raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
+        return self.spark.read.parquet(*(f"{self.root}/{name}/{change}" for change in current))
+
+    def _write(self, kind: str, name: str, df: DataFrame, partition_by: Iterable[str], metrics: dict[str, Column] | None) -> DataFrame:
+        """Write the next change; the row count and ``metrics`` are observed meanwhile, without a second scan."""
+        number = int((self.changes(name, committed=False) or ["v0"])[-1][1:]) + 1
+        target = f"{self.root}/{name}/{kind}{number:08d}"
+        observation = Observation(f"rows_{name}_{number}_{int(time.time() * 1e6)}")
         observed = [F.count(F.lit(1)).alias("rows")] + [c.alias(k) for k, c in (metrics or {}).items()]
-        writer = df.observe(observation, *observed).write.mode("errorifexists")
-        for key, value in (options or {}).items():
-            writer = writer.option(key, value)
-        partition_by = list(partition_by)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
+        df.observe(observation, *observed).write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
         values = observation.get
         self.rows[name] = int(values["rows"])
         self.metrics[name] = {k: values[k] for k in (metrics or {})}
         return self.spark.read.parquet(target)
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to an append-only table (a log)."""
-        df.write.mode("append").parquet(f"{self.root}/{name}/log")
+    def replace(self, name: str, df: DataFrame, partition_by: Iterable[str] = (), metrics: dict[str, Column] | None = None) -> DataFrame:
+        """Write ``df`` as the whole table from now on and return the stored rows."""
+        return self._write("v", name, df, partition_by, metrics)
 
-    def read_log(self, name: str) -> DataFrame | None:
-        fs, p = self._fs_path(f"{self.root}/{name}/log")
-        if not fs.exists(p):
-            return None
-        return self.spark.read.parquet(f"{self.root}/{name}/log")
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add the rows of ``df`` to a table, which need not exist, and return them as stored."""
+        return self._write("a", name, df, (), None)
 
 
 def conform(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
@@ -124,19 +114,19 @@ def conform(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     return df.select(*[F.col(name).cast(kind).alias(name) for name, kind in columns])
 
 
-def append_table(df: DataFrame, target_columns: list[str]) -> DataFrame:
-    """``INSERT ... SELECT`` by column list: the rows in the target's column order."""
-    return df.select(*target_columns)
+def append_table(store: TableStore, name: str, df: DataFrame) -> DataFrame:
+    """``INSERT ... SELECT`` by column list: add the rows in the table's column order and types."""
+    return store.append(name, conform(df, store.read(name).dtypes))
 
 
 # Largest number of distinct new keys broadcast into the scan of the merge target.
 BROADCAST_MERGE_KEYS = 2_000_000
 
 
-def merge_insert_missing(
+def missing_rows(
     target: DataFrame, source: DataFrame, keys: list[str], broadcast_keys: int = BROADCAST_MERGE_KEYS
 ) -> DataFrame:
-    """Insert-only merge: every target row, plus source rows whose key is new.
+    """The source rows that an insert-only merge adds to the target: those whose key is new.
 
     Source rows with a NULL key part or a key already in the target are dropped
     (never an update); several source rows with one new key are all inserted.
@@ -154,8 +144,16 @@ def merge_insert_missing(
         known = target.select(*keys).join(F.broadcast(source_keys), keys, "left_semi").distinct()
     else:
         known = target.select(*keys).dropna(subset=keys).distinct()
-    fresh = candidates.join(known, keys, "left_anti")
-    return target.unionByName(fresh.select(*target.columns))
+    return candidates.join(known, keys, "left_anti").select(*target.columns)
+
+
+def merge_insert_missing(store: TableStore, name: str, source: DataFrame, keys: list[str]) -> DataFrame:
+    """Insert-only merge into a stored table (see :func:`missing_rows`); returns the whole table.
+
+    Only the new rows are written, as an addition; the files of the rows already there stay as they are.
+    """
+    target = store.read(name)
+    return target.unionByName(store.append(name, missing_rows(target, source, keys)))
 
 
 # Input bytes that one task of a clustered write sorts and stores.
@@ -169,6 +167,7 @@ def write_clustered(
     options: dict[str, str] | None = None,
     spread: list[str] | None = None,
     input_bytes: int = 0,
+    partition_by: Iterable[str] = (),
 ) -> None:
     """Lay rows out by ``cols`` for range scans: range-partitioned, sorted within files.
 
@@ -193,30 +192,46 @@ def write_clustered(
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     # A new table: an existing path is refused rather than replaced.
-    writer.mode("errorifexists").parquet(path)
+    writer.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+
+
+LOOKUP_BUCKETS = 64
+LOOKUP_BUCKET = "LOOKUP_BUCKET"
+
+
+def lookup_bucket(key: Column) -> Column:
+    """The partition of a lookup layout that holds a key."""
+    return F.pmod(F.xxhash64(key.cast("string")), F.lit(LOOKUP_BUCKETS)).cast("int")
 
 
 def write_for_lookup(
     df: DataFrame, path: str, key: str, bloom_cols: list[str], spread: list[str] | None = None, input_bytes: int = 0
 ) -> None:
-    """Write a layout for equality lookups: clustered by ``key`` and with Parquet
-    bloom filters on ``bloom_cols``, so point filters skip files and row groups.
+    """Write a layout for equality lookups: partitioned by a hash of ``key``, clustered by it within each
+    partition and with Parquet bloom filters on ``bloom_cols``.
 
-    ``spread`` and ``input_bytes`` are those of :func:`write_clustered`."""
+    A lookup lists only the partitions of its keys; within these, statistics and bloom filters skip files and row
+    groups.  ``spread`` and ``input_bytes`` are those of :func:`write_clustered`."""
     options = {f"parquet.bloom.filter.enabled#{c}": "true" for c in bloom_cols}
-    write_clustered(df, path, [key], options, spread, input_bytes)
+    bucketed = df.withColumn(LOOKUP_BUCKET, lookup_bucket(F.col(key)))
+    write_clustered(bucketed, path, [LOOKUP_BUCKET, key], options, spread, input_bytes, partition_by=[LOOKUP_BUCKET])
 
 
 def lookup(table: DataFrame, key: str, ids: list[str] | DataFrame) -> DataFrame:
-    """Rows whose ``key`` equals one of ``ids``, every repeat included.
+    """Rows of a lookup layout whose ``key`` equals one of ``ids``, every repeat included.
 
-    A Python list becomes an ``IN`` filter pushed to the Parquet scan (bloom
-    filters and statistics apply); a DataFrame of ids becomes a semi join, so a
-    long id list never passes through the Spark driver.
+    Only the partitions that can hold the ids are read: at most 64 partition numbers pass through the Spark driver.
+    The ids of a list become an ``IN`` filter that reaches the Parquet scan; those of a DataFrame a semi join, however
+    many they are.
     """
     if isinstance(ids, DataFrame):
-        return table.join(ids.select(F.col(ids.columns[0]).alias(key)).distinct(), key, "left_semi")
-    return table.where(F.col(key).isin(list(ids)))
+        wanted = ids.select(F.col(ids.columns[0]).alias(key)).distinct()
+        match = lambda rows: rows.join(wanted, key, "left_semi")
+    else:
+        wanted = table.sparkSession.createDataFrame([(i,) for i in ids], f"`{key}` {dict(table.dtypes)[key]}")
+        match = lambda rows: rows.where(F.col(key).isin(list(ids)))
+    buckets = [r[0] for r in wanted.select(lookup_bucket(F.col(key))).distinct().collect()]
+    return match(table.where(F.col(LOOKUP_BUCKET).isin(buckets))).select(*(c for c in table.columns if c != LOOKUP_BUCKET))
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
@@ -253,11 +268,10 @@ def materialize(store: TableStore, name: str, df: DataFrame, log_name: str = "re
     snapshot is not scanned again.  Running it again is the manual refresh.
     """
     started = _dt.datetime.now(_dt.timezone.utc)
-    observation = Observation(f"refresh_{name}_{int(time.time() * 1e6)}")
     status, rows = "SUCCEEDED", None
     try:
-        stored = store.replace(name, df.observe(observation, F.count(F.lit(1)).alias("rows")))
-        rows = int(observation.get["rows"])
+        stored = store.replace(name, df)
+        rows = store.rows[name]
     except Exception:
         status = "FAILED"
         raise
@@ -272,6 +286,18 @@ def materialize(store: TableStore, name: str, df: DataFrame, log_name: str = "re
     return stored
 
 
+def refresh_months(store: TableStore, name: str, fact: DataFrame, summarise: Callable[[DataFrame], DataFrame], months: list[_dt.date], day: str = "FLIGHTDATE") -> DataFrame:
+    """Refresh a daily snapshot after the facts of some months have changed.
+
+    ``summarise`` runs over the facts of these months only (``months`` holds their first days); the snapshot's rows of
+    all other days, and those without a date, are carried over.
+    """
+    changed = F.coalesce(F.trunc(day, "month").isin(months), F.lit(False))
+    spans = [(F.col(day) >= F.lit(m)) & (F.col(day) < F.add_months(F.lit(m), 1)) for m in months]
+    rows = fact.where(reduce(Column.__or__, spans, F.lit(False)))  # a plain range, so that it reaches the scan
+    return materialize(store, name, store.read(name).where(~changed).unionByName(summarise(rows)))
+
+
 def refresh_history(log: DataFrame, name: str | None = None) -> DataFrame:
     """Per snapshot: its latest run (largest ``STARTED_AT``, then ``REFRESH_ID``) with
     outcome and row count, the number of runs and failures, and the last success."""
@@ -308,6 +334,22 @@ def table_storage(spark: SparkSession, path: str) -> tuple[int, int]:
     return int(summary.getLength()), int(summary.getFileCount()) - int(marker)
 
 
+def table_inventory(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Rows, bytes and files of each stored table and version, with the version that readers see last.
+
+    ``folders`` are those of a :class:`TableStore`'s changes, or Parquet tables named ``<table>.parquet`` (no
+    ``VERSION``).  One scan over all files reads no column, so the row counts come from the Parquet footers.
+    """
+    scan = spark.read.schema("_none int").option("recursiveFileLookup", "true").parquet(*folders)
+    files = scan.groupBy(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_bytes")).count()
+    change = r"/([^/]+)/([va][0-9]{8})/[^/]*"
+    version = F.regexp_extract("_file", change, 2)
+    name = F.when(version != "", F.regexp_extract("_file", change, 1)).otherwise(F.regexp_extract("_file", r"/([^/]+)\.parquet(?:/|$)", 1))
+    return files.groupBy(name.alias("TABLE_NAME"), F.nullif(version, F.lit("")).alias("VERSION")).agg(
+        F.sum("count").alias("ROW_COUNT"), F.sum("_bytes").alias("STORED_BYTES"), F.count(F.lit(1)).alias("FILE_COUNT")
+    )
+
+
 def clustering_report(stored: DataFrame, col: str) -> DataFrame:
     """How well a stored table is clustered by ``col``: one row per data file.
 

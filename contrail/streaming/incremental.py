@@ -8,18 +8,18 @@ repeats files.
 
 Batch writes are idempotent by batch id: every output of batch *n* goes to its
 own ``batch_id=n`` folder, written in overwrite mode, so a replayed batch
-rewrites the same rows instead of adding them twice.  A ledger of loaded file
-names (read only from earlier batches) makes sure a file name is loaded once
-even if it lands again.
+rewrites the same rows instead of adding them twice.  A ledger of the line
+ranges loaded from each file makes sure a line is loaded once even if its file
+lands again or in parts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.plans.warehouse import build_fact_flights
-from contrail.schemas import STAGING_NAMES, STAGING_TABLE
+from contrail.schemas import STAGING_COLUMNS, STAGING_NAMES, STAGING_TABLE
 from contrail.sources.landed import number_lines, text_with_metadata
 from contrail.sources.loader import accepted_records, load_counts, parse_landed_lines, rejected_records
 
@@ -41,15 +41,30 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Rows of all ``batch_id=*`` folders under ``path`` (optionally only earlier batches)."""
+def _read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of all ``batch_id=*`` folders under ``path``."""
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    df = spark.read.option("basePath", path).parquet(path)
-    if before is not None:
-        df = df.where(F.col("batch_id") < before)
-    return df
+    return spark.read.option("basePath", path).parquet(path) if fs.exists(p) else None
+
+
+LEDGER_BUCKETS = 64
+RANGE_LINES = 100_000
+
+
+def file_bucket() -> Column:
+    return F.pmod(F.xxhash64("FILE_NAME"), F.lit(LEDGER_BUCKETS)).cast("int").alias("file_bucket")
+
+
+def line_ranges(lines: DataFrame) -> DataFrame:
+    """Runs of consecutive line numbers: ``FILE_NAME``, ``FIRST_LINE`` and ``LAST_LINE``.
+
+    A file's lines are numbered in stretches of 100,000, so a file of any length is spread over tasks.
+    """
+    stretch = F.floor(F.col("LINE_NO") / RANGE_LINES).alias("_stretch")
+    placed = lines.select("FILE_NAME", "LINE_NO", stretch)
+    place = F.row_number().over(Window.partitionBy("FILE_NAME", "_stretch").orderBy("LINE_NO"))
+    runs = placed.withColumn("_run", F.col("LINE_NO") - place).groupBy("FILE_NAME", "_stretch", "_run")
+    return runs.agg(F.min("LINE_NO").alias("FIRST_LINE"), F.max("LINE_NO").alias("LAST_LINE")).drop("_stretch", "_run")
 
 
 class IncrementalLoader:
@@ -57,7 +72,10 @@ class IncrementalLoader:
 
     Outputs under ``root``: ``staging`` (accepted rows), ``quarantine``
     (rejected lines with reasons), ``load_history`` (per-file counts of each
-    batch) and ``parsed`` (every line taken in), each partitioned by batch id.
+    batch, files with only a header included) and ``parsed`` (every line taken
+    in), each partitioned by batch id; and ``ledger``, the ranges of lines taken
+    in, partitioned by a hash of the file name so that a batch reads the entries
+    of its own files, however long the history is.
     """
 
     def __init__(self, spark: SparkSession, root: str, table_name: str = STAGING_TABLE):
@@ -74,17 +92,33 @@ class IncrementalLoader:
 
         A file may arrive in parts, within a batch or over several.
         """
-        line = ["FILE_NAME", "LINE_NO"]
-        fresh = lines.dropDuplicates(line)
-        loaded = _read_batches(self.spark, self._path("parsed"), before=batch_id)
-        if loaded is not None:
-            fresh = fresh.join(loaded.select(*line), line, "left_anti")
-        parsed_path = self._path("parsed", batch_id)
-        parse_landed_lines(fresh).write.mode("overwrite").parquet(parsed_path)
-        parsed = self.spark.read.parquet(parsed_path)
-        accepted_records(parsed).write.mode("overwrite").parquet(self._path("staging", batch_id))
-        rejected_records(parsed).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
-        load_counts(parsed, self.table_name).write.mode("overwrite").parquet(self._path("load_history", batch_id))
+        fresh = self._not_loaded(lines.dropDuplicates(["FILE_NAME", "LINE_NO"]), batch_id).persist()
+        try:
+            ranges = line_ranges(fresh).withColumns({"file_bucket": file_bucket(), "batch_id": F.lit(batch_id)})
+            (
+                ranges.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("file_bucket", "batch_id").parquet(self._path("ledger"))
+            )
+            parsed_path = self._path("parsed", batch_id)
+            parse_landed_lines(fresh).write.mode("overwrite").parquet(parsed_path)
+            parsed = self.spark.read.parquet(parsed_path)
+            accepted_records(parsed).write.mode("overwrite").parquet(self._path("staging", batch_id))
+            rejected_records(parsed).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
+            headers = fresh.where("LINE_NO = 1")
+            load_counts(parsed, self.table_name, lines=headers).write.mode("overwrite").parquet(self._path("load_history", batch_id))
+        finally:
+            fresh.unpersist()
+
+    def _not_loaded(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """The lines outside all ranges that earlier batches have taken in."""
+        fs, _ = _fs(self.spark, self.root)
+        buckets = [f"{self._path('ledger')}/file_bucket={r[0]}" for r in lines.select(file_bucket()).distinct().collect()]
+        known = [b for b in buckets if fs.exists(_fs(self.spark, b)[1])]
+        if not known:
+            return lines
+        ledger = self.spark.read.option("basePath", self._path("ledger")).parquet(*known).where(F.col("batch_id") < batch_id)
+        ledger = ledger.select(F.col("FILE_NAME").alias("_file"), "FIRST_LINE", "LAST_LINE")
+        return lines.join(ledger, (F.col("FILE_NAME") == F.col("_file")) & F.col("LINE_NO").between(F.col("FIRST_LINE"), F.col("LAST_LINE")), "left_anti")
 
     def run(self, landing_dir: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
         """Start the stream; with ``available_now`` it stops once every landed file is loaded."""
@@ -116,7 +150,7 @@ class IncrementalLoader:
     def staging(self) -> DataFrame:
         df = _read_batches(self.spark, self._path("staging"))
         if df is None:
-            return self.spark.createDataFrame([], ", ".join(f"{n} string" for n in STAGING_NAMES)).limit(0)
+            return self.spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind, _ in STAGING_COLUMNS))
         return df.select(*STAGING_NAMES)
 
     def quarantine(self) -> DataFrame | None:

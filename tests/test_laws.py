@@ -63,14 +63,16 @@ def test_calendar_empty_without_valid_dates(spark):
 def test_merge_twice_adds_nothing(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "TRANSACTIONID bigint, V string")
     source = spark.createDataFrame([(2, "changed"), (3, "c"), (3, "c2"), (None, "x")], "TRANSACTIONID bigint, V string")
-    once = TB.merge_insert_missing(target, source, ["TRANSACTIONID"])
-    twice = TB.merge_insert_missing(once, source, ["TRANSACTIONID"])
+    store = TB.TableStore(spark, jobs.workspace(spark, "test-merge"))
+    store.replace("T", target)
+    once = TB.merge_insert_missing(store, "T", source, ["TRANSACTIONID"])
+    twice = TB.merge_insert_missing(store, "T", source, ["TRANSACTIONID"])
     assert bag(once.collect()) == bag([(1, "a"), (2, "b"), (None, "n"), (3, "c"), (3, "c2")])
     assert bag(twice.collect()) == bag(once.collect())
 
 
 def test_scd1_twice_is_idempotent(spark, small_dir):
-    changes = jobs._airline_changes(spark, small_dir)
+    changes = jobs.airline_changes(spark, small_dir)
     once = S.scd1_upsert(jobs.D.build_dim_airline(jobs.staged(spark, small_dir)), changes, "AIRLINE", jobs.AIRLINE_ATTRS)
     twice = S.scd1_upsert(once, changes, "AIRLINE", jobs.AIRLINE_ATTRS)
     assert bag(once.collect()) == bag(twice.collect())
@@ -117,7 +119,7 @@ def test_reconcile_counts(spark, small_dir):
 def test_warehouse_refuses_duplicate_keys(spark, small_dir):
     """The sample has a carrier code under two spellings, so publishing is refused."""
     run = jobs.run_warehouse(spark, jobs.landed(spark, small_dir), jobs.staged(spark, small_dir))
-    log = run.store.read_log("RUN_LOG").first()
+    log = run.store.read("RUN_LOG").first()
     assert run.published is False
     assert log.STATUS == "FAILED" and log.DUPLICATE_AIRLINE_KEYS == 1
 
@@ -151,7 +153,7 @@ def test_materialize_logs_refresh(spark, small_dir):
     frame = spark.range(5)
     TB.materialize(store, "snap", frame)
     TB.materialize(store, "snap", frame)
-    log = store.read_log("refresh_log")
+    log = store.read("refresh_log")
     summary = TB.refresh_history(log).first()
     assert summary.RUNS == 2 and summary.ROW_COUNT == 5 and summary.STATUS == "SUCCEEDED"
 
@@ -254,10 +256,30 @@ def test_worst_airlines_threshold(spark, n):
     assert A.worst_airlines(vw).count() == (1 if n > 100 else 0)
 
 
-def test_gate_holds_publishing_when_a_column_fails(spark, small_dir):
-    verdicts, published = jobs.publish_if_sound(spark, small_dir)
-    failed = verdicts.where(~F.col("PASSED")).count() > 0
-    assert (published is None) == failed
+def test_gate_publishes_sound_loads_only(spark, small_dir):
+    """The re-issued flights pass; with every twentieth distance missing they don't."""
+    flights = jobs.read_table(spark, small_dir, "restated_flights")
+    store = TB.TableStore(spark, jobs.workspace(spark, "test-gate"))
+    assert jobs.publish_if_sound(store, flights)[1] == store.read("VW_FLIGHTS").count() > 0
+    holes = flights.withColumn("DISTANCE", F.when(F.col("TRANSACTIONID") % 10 > 0, F.col("DISTANCE")))
+    verdicts, rows = jobs.publish_if_sound(store, holes)
+    assert rows is None and "DISTANCE" in {r.COLUMN_NAME for r in verdicts.where("NOT PASSED").collect()}
+    assert len(store.changes("VW_FLIGHTS")) == 1
+
+
+def test_as_of_merge_equals_the_broadcast_join(spark):
+    """Keys with many versions, gaps in the history, facts at a version's first and last instant, and missing keys and times."""
+    at = lambda hours: dt.datetime(2020, 1, 1) + dt.timedelta(hours=hours)
+    versions = [(k, f"{k}{i}", at(7 * i), at(7 * i + (5 if i % 4 == 0 else 7)) if i < 40 else None) for k in "ab" for i in range(41)]
+    history = spark.createDataFrame([*versions, (None, "none", at(0), None)], "K string, NAME string, VALID_FROM timestamp, VALID_TO timestamp")
+    facts = [(i, k, at(i) if i % 31 else None) for i in range(-20, 400) for k in ("a", "b", "c", None)]
+    facts = spark.createDataFrame(facts, "ID int, K string, T timestamp")
+    small = S.as_of_join(facts, history, "K", F.col("T"), ["NAME"])
+    large = S.as_of_join(facts, history, "K", F.col("T"), ["NAME"], broadcast_rows=0)
+    assert small.columns == large.columns and bag(small.collect()) == bag(large.collect())
+    assert large.where("NAME IS NOT NULL").count() > 500
+    plan = large._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
 
 
 def test_clustering_overlaps_against_pairs(spark):
@@ -275,19 +297,18 @@ def test_clustering_overlaps_against_pairs(spark):
     assert sum(r.ROWS for r in clustered) == 400
 
 
-def test_table_inventory_agrees_with_row_counts(spark, small_dir):
+def test_table_inventory_of_raw_tables(spark, small_dir):
     inventory = {r.TABLE_NAME: r for r in jobs.table_inventory(spark, small_dir).collect()}
-    sizes = {r.TABLE_NAME: r.ROW_COUNT for r in jobs.table_sizes(spark, small_dir).collect()}
-    assert set(inventory) == set(sizes)
-    for name, row in inventory.items():
-        assert row.ROW_COUNT == sizes[name]
-        assert row.STORED_BYTES > 0 and row.FILE_COUNT >= 1
+    for name in ("staged_flights", "airline_changes"):
+        found = inventory[name]
+        assert found.ROW_COUNT == jobs.read_table(spark, small_dir, name).count()
+        assert (found.STORED_BYTES, found.FILE_COUNT) == (os.path.getsize(f"{small_dir}/{name}.parquet"), 1)
 
 
 def test_reports_over_a_stored_warehouse(spark, small_dir):
     """Reports over the stored star of a full refresh match a rebuild from the same staging."""
     run = jobs.run_warehouse(spark, jobs.landed(spark, small_dir), jobs.staged(spark, small_dir))
-    stored = jobs.open_star(spark, run.star_root)
-    combined = jobs.staged(spark, small_dir).unionByName(run.store.read_log("STG_FLIGHTS_RAW"))
+    stored = jobs.open_star(spark, run.store.root)
+    combined = jobs.staged(spark, small_dir).unionByName(jobs.load_flight_files(spark, small_dir))
     rebuilt = jobs.build_star(spark, combined, "test-rebuilt")
     assert bag(A.airline_summary(stored.view).collect()) == bag(A.airline_summary(rebuilt.view).collect())

@@ -48,3 +48,12 @@ def test_each_line_of_a_file_loads_once(spark, tmp_path):
         loader.process_batch(batch, number)
     loader.process_batch(batches[1], 1)
     assert loader.staging().count() == 6
+    ledger = spark.read.parquet(f"{tmp_path}/ledger")
+    assert {tuple(r) for r in ledger.select("batch_id", "FILE_NAME", "FIRST_LINE", "LAST_LINE").collect()} == {(0, "a", 1, 3), (1, "a", 4, 5), (1, "b", 2, 3)}
+    loader.process_batch(lines("only header", 1), 3)
+    history = loader.load_history().where("FILE_NAME = 'only header'").first()
+    assert (history.ROW_PARSED, history.STATUS) == (0, "LOADED")
+
+
+def test_an_empty_stream_has_the_staging_types(spark, tmp_path):
+    assert dict(IncrementalLoader(spark, str(tmp_path / "none")).staging().dtypes)["FLIGHTDATE"] == "int"

@@ -27,7 +27,7 @@ def test_repeated_corrections_change_nothing(spark, small_dir, tmp_path):
         assert bag(refresh.monthly_correction_refresh(spark, small_dir).collect()) == first
     finally:
         spark.conf.unset("contrail.warehouse.dir")
-    assert TableStore(spark, str(tmp_path)).read_log("LOAD_HISTORY").count() == 2
+    assert TableStore(spark, str(tmp_path)).read("LOAD_HISTORY").count() == 2
 
 
 def test_every_stored_file_is_reported(spark, tmp_path):

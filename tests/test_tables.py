@@ -27,7 +27,7 @@ def test_a_lasting_warehouse_replaces_snapshots_and_keeps_its_log(spark, small_d
     store = TB.TableStore(spark, str(tmp_path))
     assert bag(store.read("daily_summary").collect()) == first
     assert store.path("daily_summary").endswith("v00000002") and store.path("FACT_FLIGHTS").endswith("v00000002")
-    assert TB.refresh_history(store.read_log("refresh_log")).first().RUNS == 2
+    assert TB.refresh_history(store.read("refresh_log")).first().RUNS == 2
 
 
 def test_partitioned_write_keeps_other_partitions_in_few_files(spark, tmp_path):
@@ -45,7 +45,7 @@ def test_lookup_files_hold_bloom_filters(spark, tmp_path):
     path = str(tmp_path / "lookup")
     rows = spark.range(1000).select(F.col("id").cast("string").alias("key"), (F.col("id") % 7).alias("other"))
     TB.write_for_lookup(rows, path, "key", ["key"], spread=["other"])
-    found = duckdb.sql(f"SELECT path_in_schema, bool_and(bloom_filter_offset IS NOT NULL) FROM parquet_metadata('{path}/*.parquet') GROUP BY 1")
+    found = duckdb.sql(f"SELECT path_in_schema, bool_and(bloom_filter_offset IS NOT NULL) FROM parquet_metadata('{path}/*/*.parquet') GROUP BY 1")
     assert dict(found.fetchall())["key"] is True
 
 
