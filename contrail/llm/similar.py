@@ -20,6 +20,8 @@ from contrail.llm.common import Rolling, Words, bounded, mixed, stored
 
 WORDS = 5
 PERCENT = 80
+TEXT_BYTES = 2 << 20
+"""Text whose n-grams are worked out at once; they take many times its size."""
 SPARE = 20
 """One in so many 5-grams is added to the sample of each document; each further one must be shared too."""
 
@@ -54,7 +56,7 @@ def _least(n, percent: int):
 
 
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches):
+    for batch in bounded(batches, limit=TEXT_BYTES):
         grams, starts = shingles(batch.column("text"))
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("version"), pa.array(np.diff(starts)), pa.array(_names(grams, starts))], ["id", "version", "n", "node"])
 
@@ -63,7 +65,7 @@ def _sample(percent: int):
     """The n-grams with the smallest hashes: so many that partners share some of them."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
+        for batch in bounded(batches, limit=TEXT_BYTES):
             grams, starts = shingles(batch.column("text"))
             n, names = np.diff(starts), _names(grams, starts)
             take = np.where(n > 0, np.minimum(n - _least(n, percent) + np.maximum(n // SPARE, 1), n), 0)
@@ -98,7 +100,7 @@ def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches):
+    for batch in bounded(batches, limit=TEXT_BYTES):
         grams, starts = shingles(batch.column("text"))
         lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(grams))
         rows = pa.RecordBatch.from_arrays([pa.array(_names(grams, starts)), pa.array(np.diff(starts)), lists], ["name", "n", "grams"])
