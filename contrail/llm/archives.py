@@ -22,6 +22,9 @@ VERSION = MARK + "\r\n"
 END = "\r\n\r\n"
 SEGMENT_CHARS = 1 << 16
 
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+"""The format's name for revisits of a page with the same payload."""
+
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
 
 
@@ -52,7 +55,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, segment_ch
     smallest ``page_id`` is stored as ``response``; the others become ``revisit`` records that
     refer to it. Rows that share this smallest id are all stored. A NULL payload counts as
     empty; a NULL ``page_id`` comes after all others. Control characters in a URL are
-    percent-encoded as spaces, and so is the dot of a version mark. Columns other than ``page_id``, ``url`` and ``html`` are ignored.
+    percent-encoded as spaces, and so is the dot of a version mark. Repeated rows are stored as often as they occur,
+    and an empty table gives an archive without records. Columns other than ``page_id``, ``url`` and ``html`` are ignored.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.select("page_id", F.replace(F.regexp_replace("url", r"[\x00-\x20]", "%20"), F.lit(MARK), F.lit("WARC/1%2E1")).alias("url"), payload.alias("payload"))
@@ -65,16 +69,20 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, segment_ch
     rows = rows.withColumn("parts", body).select("*", F.size("parts").alias("n_parts"), F.posexplode("parts").alias("part", "content")).drop("parts", "payload")
     head, many = F.col("part") == 0, F.col("n_parts") > 1
     block = F.when(head, F.concat(F.lit(HTTP_HEAD), F.col("content"))).otherwise(F.col("content"))
+    last = ~head & (F.col("part") == F.col("n_parts") - 1)
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     kind = F.when(~head, "continuation").when(F.col("revisit"), "revisit").otherwise("response")
     record = F.concat(
         F.lit(VERSION),
         _field("WARC-Type", kind),
         _field("WARC-Record-ID", F.concat(F.lit("<urn:uuid:"), F.when(head, F.col("record")).otherwise(F.expr("uuid()")), F.lit(">"))),
-        _field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _field("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _field("WARC-Target-URI", F.col("url")),
         _field("WARC-Payload-Digest", F.when(head, F.concat(F.lit("sha1:"), F.col("digest")))),
         _field("WARC-Segment-Number", F.when(many, F.col("part") + 1)),
         _field("WARC-Segment-Origin-ID", F.when(~head, F.concat(F.lit("<urn:uuid:"), F.col("record"), F.lit(">")))),
+        _field("WARC-Segment-Total-Length", F.when(last, F.col("size") + len(HTTP_HEAD))),
+        _field("WARC-Profile", F.when(F.col("revisit"), F.lit(PROFILE))),
         _field("X-Payload-Length", F.when(head, F.col("size"))),
         _field("X-Page-ID", F.when(head, F.col("page_id"))),
         _field("X-Refers-To-Page-ID", F.when(head & F.col("revisit"), F.col("first"))),
