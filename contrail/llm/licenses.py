@@ -25,13 +25,18 @@ NOTICES = {
     "redistribution and use in source and binary forms": "bsd",
     "creative commons attribution": "cc-by",
     "cc by sa": "cc-by-sa",
-    "all rights reserved": "proprietary",
 }
 """Further notice phrases, which add labels only."""
 
+RESERVED = "all rights reserved"
+"""Means a proprietary text only where no licence is stated: the headers of many free licences hold it too."""
+
+SAME = {"apache-2.0": "apache-2"}
+"""Names in expressions of licences that have a label already."""
+
 TAG = "spdx license identifier"
 
-REUSABLE = {"mit", "apache-2", "apache-2.0", "bsd", "bsd-2-clause", "bsd-3-clause", "isc", "zlib", "unlicense", "cc0-1.0", "cc-by", "cc-by-4.0", "mpl-2.0"}
+REUSABLE = {"mit", "apache-2", "bsd", "bsd-2-clause", "bsd-3-clause", "isc", "zlib", "unlicense", "cc0-1.0", "cc-by", "cc-by-4.0", "mpl-2.0"}
 """Licences whose texts may be reused freely. An exception (``with``) only adds to what a licence allows."""
 
 _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
@@ -60,7 +65,7 @@ def evaluate(expression: str, reusable: set[str] = REUSABLE) -> tuple[set[str],
         if operand and word == "(":
             waiting.append(word)
         elif operand and word not in _RANK and word != ")":
-            name = word.rstrip(".")
+            name = SAME.get(word.rstrip("."), word.rstrip("."))
             values.append(({name}, name in reusable))
             operand = False
         elif not operand and word in _RANK:
@@ -88,7 +93,7 @@ class Scanner:
         import ahocorasick
 
         self.phrases = ahocorasick.Automaton()
-        for phrase in [*BASE_PHRASES, *NOTICES, TAG]:
+        for phrase in [*BASE_PHRASES, *NOTICES, RESERVED, TAG]:
             self.phrases.add_word(f" {phrase} ", phrase)
         self.phrases.make_automaton()
 
@@ -97,11 +102,11 @@ class Scanner:
         raw = (text or "").encode()
         words = raw.translate(_WORDS).split()
         line = f" {b' '.join(words).decode()} "
-        places, base, labels, reusable, tagged, seen, at = [], set(), set(), [], False, 0, 0
+        places, base, labels, reusable, tagged, reserved, seen, at = [], set(), set(), [], False, False, 0, 0
         for end, phrase in self.phrases.iter(line):
             start = end - len(phrase) - 1
-            if phrase == TAG:
-                tagged = True
+            if phrase in (TAG, RESERVED):
+                tagged, reserved = tagged or phrase == TAG, reserved or phrase == RESERVED
                 continue
             label = BASE_PHRASES.get(phrase) or NOTICES[phrase]
             labels.add(label)
@@ -115,6 +120,8 @@ class Scanner:
                 if found := evaluate(expression):
                     labels |= found[0]
                     reusable.append(found[1])
+        if reserved and not labels:
+            labels.add("proprietary")
         score = sum(reusable) / len(reusable) if reusable else 0.0
         return len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), score
 
