@@ -155,6 +155,29 @@ def test_license_headers(spark):
     assert {r["doc_id"]: (r["labels"], r["score"], r["n_base"]) for r in found.collect()} == {0: ("gpl-2.0", 0, 0), 1: ("gpl-3.0", 0, 0), 2: ("lgpl", 0, 0), 3: ("agpl", 0, 0), 4: ("mit", 1, 0)}
 
 
+def test_reserved_rights_matter_only_without_a_licence(spark):
+    # Headers of made-up files.
+    bsd = "Copyright (c) the authors. All rights reserved.\nRedistribution and use in source and binary forms, with or without changes"
+    texts = [bsd, "All rights reserved.", "SPDX-License-Identifier: Apache-2.0 OR MIT\nAll rights reserved. Under the Apache License, Version 2.0"]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: (r["labels"], r["score"]) for r in found.collect()} == {0: ("bsd", 1), 1: ("proprietary", 0), 2: ("apache-2,mit", 1)}
+
+
+@pytest.mark.parametrize("phrases", [licenses.BASE_PHRASES])
+def test_base_phrases_are_counted_as_by_a_plain_search(spark, phrases):
+    rng = random.Random(9)
+    parts = [*phrases, "Under the MIT", "license", "MIT License", "apache license version", "2", "cc by", "nc-", "\n", "é", "CC BY-NC"]
+    texts = [" ".join(rng.choice(parts) for _ in range(rng.randint(0, 30))) for _ in range(200)]
+    expected = collections.Counter()
+    for i, t in enumerate(texts):
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in t))
+        places = [(j, label) for phrase, label in phrases.items() for j in range(len(own)) if own[j : j + len(phrase.split())] == phrase.split()]
+        first, last = (min(places)[0], max(places)[0]) if places else (None, None)
+        expected[i, len(own), len(places), first, last, ",".join(sorted({label for _, label in places}))] += 1
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert rows(found, "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels") == expected
+
+
 def test_license_places(docs):
     found = {r["doc_id"]: r for r in licenses.scan_licenses(docs).collect()}
     assert (found[11]["n_base"], found[11]["first_word"], found[11]["base_labels"], found[11]["score"]) == (1, 0, "mit", 1.0)
@@ -206,6 +229,48 @@ def test_archives_round_trip(spark, tmp_path):
     assert rows(archives.read_pages(spark, str(tmp_path / "a")), "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact") == expected
 
 
+def test_archives_keep_the_format(spark, tmp_path):
+    """The headers of every kind of record, read without the library. The pages are made up."""
+    import datetime
+    import gzip
+
+    pages = spark.createDataFrame([(1, "http://x/1", "<a>"), (2, "http://x/2", "<a>"), (3, "http://x/3", "é" * 130)], "page_id long, url string, html string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        archives.write_archives(pages, str(tmp_path / "a"), segment_chars=50)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    text = b"".join(gzip.decompress(f.read_bytes()) for f in sorted((tmp_path / "a").glob("*.gz")))
+    kinds = collections.defaultdict(list)
+    while text:
+        head, text = text.split(b"\r\n\r\n", 1)
+        version, *fields = head.decode().split("\r\n")
+        fields = dict(f.split(": ", 1) for f in fields)
+        size = int(fields["Content-Length"])
+        assert version == "WARC/1.1" and text[size : size + 4] == b"\r\n\r\n"
+        kinds[fields["WARC-Type"]].append((fields, text[:size]))
+        text = text[size + 4 :]
+        written = datetime.datetime.fromisoformat(fields["WARC-Date"])
+        assert abs(datetime.datetime.now(datetime.timezone.utc) - written) < datetime.timedelta(minutes=5)
+        assert fields["WARC-Record-ID"].startswith("<urn:uuid:")
+    assert {k: len(v) for k, v in kinds.items()} == {"response": 2, "revisit": 1, "continuation": 2}
+    assert kinds["revisit"][0][0]["WARC-Profile"] == archives.PROFILE
+    total = {f.get("WARC-Segment-Number"): f.get("WARC-Segment-Total-Length") for f, _ in kinds["continuation"]}
+    whole = sum(len(block) for fields, block in kinds["response"] + kinds["continuation"] if "WARC-Segment-Number" in fields)
+    assert total == {"2": None, "3": str(whole)}
+
+
+def test_archives_of_odd_tables(spark, tmp_path):
+    schema = "page_id long, url string, html string, digest string"
+    archives.write_archives(spark.createDataFrame([], schema), str(tmp_path / "none"))
+    assert archives.read_pages(spark, str(tmp_path / "none")).collect() == []
+    odd = [(None, None, "<a>", "x"), (4, "u", "<a>", "x"), (4, "u", "<a>", "x"), (5, "u", None, None)]
+    archives.write_archives(spark.createDataFrame(odd, schema), str(tmp_path / "odd"))
+    found = rows(archives.read_pages(spark, str(tmp_path / "odd")), "page_id", "record_type", "refers_to", "intact")
+    assert found == {(None, "revisit", 4, True): 1, (4, "response", None, True): 2, (5, "response", None, True): 1}
+
+
 def test_archived_pages_may_end_like_a_record_starts(spark, tmp_path):
     html = ["see WARC/1.1", "x" * 42 + "WARC/1.1" + "y" * 60, "<a>"]
     pages = spark.createDataFrame([(i, "http://x/WARC/1.1", h) for i, h in enumerate(html)], "page_id long, url string, html string")
@@ -237,6 +302,26 @@ def test_similar_documents(docs):
     assert rows(similar.link_similar(docs), "doc_id", "n_shingles", "component_id") == collections.Counter((i, len(g), component[i]) for i, g in enumerate(grams))
 
 
+def test_benchmark_items_as_by_a_plain_search(spark):
+    """Items planted whole, with words changed or cut short in texts of any length."""
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choice("abcdé") for _ in range(3)) for _ in range(300)]
+    say = lambda n: [rng.choice(vocabulary) for _ in range(n)]
+    items = [say(rng.randint(3, 60)) for _ in range(30)]
+    texts = []
+    for _ in range(150):
+        planted = list(rng.choice(items))
+        for _ in range(rng.randint(0, 2)):
+            planted[rng.randrange(len(planted))] = "changed"
+        texts.append(say(rng.randint(0, 300)) + planted[: rng.randint(len(planted) * 3 // 4, len(planted))] + say(rng.randint(0, 300)))
+    fives = lambda own: {tuple(own[j : j + 5]) for j in range(len(own) - 4)}
+    held = [fives(t) for t in texts]
+    expected = {(i, j): 1 for i, own in enumerate(held) for j, item in enumerate(map(fives, items)) if item and 100 * len(item & own) >= 80 * len(item)}
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = decontamination.contaminated(documents, spark.createDataFrame([(j, ", ".join(t)) for j, t in enumerate(items)], "item_id long, text string"))
+    assert rows(found, "doc_id", "item_id") == expected and len(expected) > 30
+
+
 def test_benchmark_items_in_long_documents(spark, docs):
     item = words(TEXTS[7].split("\n")[1])
     changed = [*item[:4], "other", *item[5:]]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -32,3 +34,20 @@ def test_stages_take_effect_in_turn(spark, tmp_path):
     left = {r["doc_id"]: r for r in docs.collect()}
     assert passage in left[5]["text"] and len(left[6]["text"].split()) == 80 and left[6]["n_chars"] == len(left[6]["text"])
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0, 5, 6, 8}
+
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _place string"
+
+
+@pytest.mark.parametrize("stage", [f for _, f in corpus_pipeline.STAGES], ids=[n for n, _ in corpus_pipeline.STAGES])
+def test_stages_take_empty_and_odd_tables(spark, small_dir, stage):
+    """Made-up rows: missing ids and texts, repeated rows and a column with a name that stages use themselves."""
+    assert stage(spark, spark.createDataFrame([], SCHEMA), small_dir).collect() == []
+    long = " ".join(f"w{i}x" for i in range(80))
+    rows = [(None, long, None, None, 1, "k"), (None, None, None, None, None, None), (5, long, "a", "k", 1, "k"), (5, long, "a", "k", 1, "k"), (6, "", "a", "k", 0, "k")]
+    found = stage(spark, spark.createDataFrame(rows, SCHEMA), small_dir)
+    if stage is corpus_pipeline.pack_sequences:
+        assert found.count() == 5
+    else:
+        assert found.columns == [c.split()[0] for c in SCHEMA.split(", ")]
+        assert {r["_place"] for r in found.where("doc_id = 5").collect()} == {"k"}
