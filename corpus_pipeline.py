@@ -23,7 +23,10 @@ def _measured(docs: DataFrame, like: DataFrame) -> DataFrame:
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules and take boilerplate lines out of the others."""
+    """Drop documents that fail the quality rules and take boilerplate lines out of the others.
+
+    A NULL or empty text fails them; repeated rows count as documents of their own.
+    """
     return _measured(quality.kept_documents(docs), docs)
 
 
@@ -33,10 +36,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
     Of rows with the same id and text one stays. Rows without an id come after all others, in the order
     of their texts' hashes, so a group without any id keeps one row too.
     """
+    name = "_place"
+    while name in docs.columns:
+        name += "_"
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.xxhash64("text").alias("version"))
-    placed = docs.withColumn("_place", place)
-    first = similar.link_similar(placed, key="_place").where("_place = component_id").select("_place").distinct()
-    return placed.join(first, "_place", "left_semi").dropDuplicates(["_place"]).select(*docs.columns)
+    placed = docs.withColumn(name, place)
+    first = similar.link_similar(placed, key=name).where(f"{name} = component_id").select(name).distinct()
+    return placed.join(first, name, "left_semi").dropDuplicates([name]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -47,14 +53,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item; NULL and empty texts contain none, repeated rows share their fate."""
     leaks = decontamination.contaminated(docs, documents(spark, source_dir, "benchmark")).select("doc_id", "text_hash").distinct()
     same = F.col("d.doc_id").eqNullSafe(F.col("l.doc_id")) & (F.xxhash64("d.text") == F.col("l.text_hash"))
     return docs.alias("d").join(leaks.alias("l"), same, "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Pack the tokens of all documents into sequences of 1,024."""
+    """Pack the tokens of all documents into sequences of 1,024; a NULL text is an empty one, repeated rows are all packed."""
     return packing.pack_documents(docs, vocabulary("byte_bpe_50k.json"))
 
 
