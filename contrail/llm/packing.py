@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.common import bounded, gapless_rank, stored, unit
-from contrail.llm.token_ids import token_ids
+from contrail.llm.token_ids import MOST_WORDS, token_ids
 
 PLACEMENT = "length int, from_rank long, to_rank long, first_sequence long, per_sequence int, first_offset int"
 
@@ -78,12 +78,12 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
     return placed
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, key: str = "doc_id", text: str = "text", most_words: int = MOST_WORDS) -> DataFrame:
     """Tokenise whole texts and cut only those with over ``capacity`` ids; of those, the first piece takes the rest."""
     model = Path(tokenizer_path).read_bytes()
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = token_ids(model)
+        encode = token_ids(model, most_words)
         for batch in bounded(batches):
             ids, starts = encode(batch.column("text"))
             rows: list[tuple[int, int, int, int, int]] = []
@@ -102,7 +102,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     return rows.mapInArrow(pieces, f"id {rows.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long")
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2, key: str = "doc_id", text: str = "text", most_words: int = MOST_WORDS) -> DataFrame:
     """Give each document, or each piece of a longer one, a place in a sequence of at most ``capacity`` ids.
 
     What goes where follows from the number of pieces of each length, which is at most ``capacity``
@@ -111,9 +111,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
 
     Returns ``key``, ``piece``, ``start`` (the document's ids before it), ``length``, ``ids_crc32``, ``sequence_id`` and
     ``offset``. A NULL or empty text is a piece of just the end id; repeated rows are packed
-    each; an empty table gives no rows; other columns are not read.
+    each; an empty table gives no rows; other columns are not read. ``most_words`` bounds the encoded words that
+    each Python process keeps.
     """
-    pieces = stored(token_pieces(docs, tokenizer_path, capacity, end_id, key, text).withColumn("row", F.monotonically_increasing_id()), "token-pieces")
+    pieces = stored(token_pieces(docs, tokenizer_path, capacity, end_id, key, text, most_words).withColumn("row", F.monotonically_increasing_id()), "token-pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = docs.sparkSession.createDataFrame(plan_sequences(counts, capacity), PLACEMENT)
     ranked = gapless_rank(pieces.withColumn("shuffled", unit("row")), "shuffled", ["row"], group="length")

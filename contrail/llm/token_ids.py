@@ -15,6 +15,10 @@ CONTRACTIONS = ("'s", "'t", "'m", "'d", "'re", "'ve", "'ll")
 LETTER, NUMBER, OTHER, BLANK = 1, 2, 3, 4
 
 
+MOST_WORDS = 700_000
+"""Encoded pre-tokens that a Python process keeps, in about 0.4 GB; with 200,000 it takes half of that and a third more time."""
+
+
 class TokenIds:
     """The ids that a tokenizers file gives for texts, without added special tokens.
 
@@ -24,7 +28,7 @@ class TokenIds:
     encoded once by the library. Texts that hold a special token's string go to the library whole.
     """
 
-    def __init__(self, tokenizer: bytes, most_words: int = 700_000):
+    def __init__(self, tokenizer: bytes, most_words: int = MOST_WORDS):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(tokenizer.decode())
@@ -134,6 +138,6 @@ class TokenIds:
 
 
 @lru_cache(maxsize=1)
-def token_ids(tokenizer: bytes) -> TokenIds:
+def token_ids(tokenizer: bytes, most_words: int = MOST_WORDS) -> TokenIds:
     """The encoder of this Python process; later tasks use what earlier ones have encoded."""
-    return TokenIds(tokenizer)
+    return TokenIds(tokenizer, most_words)
