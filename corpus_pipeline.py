@@ -61,7 +61,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Pack the tokens of all documents into sequences of 1,024; a NULL text is an empty one, repeated rows are all packed."""
-    return packing.pack_documents(docs, vocabulary("byte_bpe_50k.json"))
+    return packing.pack_documents(docs, vocabulary("byte_bpe_50k.json"), most_words=200_000)
 
 
 STAGES = [
