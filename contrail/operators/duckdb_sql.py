@@ -7,6 +7,7 @@ The tests run each constant beside its job and compare the rows.
 from __future__ import annotations
 
 from contrail.plans.duckdb_sql import AIRLINE_NAME_SQL, AIRLINE_NOTES_SQL, AIRPORT_NAME_SQL, DIM_AIRLINE, DIM_AIRPORT, DIM_DATE, FACT_FLIGHTS, FLIGHTS_VIEW, over_star
+from contrail.schemas import STAGING_COLUMNS
 
 _VALID_DAY = "(FLIGHTDATE BETWEEN 10000000 AND 99999999 AND try_strptime(CAST(FLIGHTDATE AS VARCHAR), '%Y%m%d') IS NOT NULL)"
 _DAY = "CAST(try_strptime(CAST(FLIGHTDATE AS VARCHAR), '%Y%m%d') AS DATE)"
@@ -218,3 +219,26 @@ def _gated(load: str) -> str:
 
 
 GATED_PUBLISH = f"{_gated('staged_flights')} UNION ALL {_gated('restated_flights')}"
+
+
+def _valid_then(version: str) -> str:
+    day = "timezone('UTC', CAST(f.FLIGHTDATE AS TIMESTAMP))"
+    return f"{version}.VALID_FROM <= {day} AND ({version}.VALID_TO IS NULL OR {day} < {version}.VALID_TO)"
+
+
+HISTORICAL_FLIGHTS_VIEW = f"WITH fact AS ({FACT_FLIGHTS}), dim_airline AS ({AIRLINE_HISTORY_SCD2}), dim_airport AS ({AIRPORT_HISTORY_SCD2}), dim_date AS ({DIM_DATE}) {FLIGHTS_VIEW}" + (
+    f" WHERE {_valid_then('a')} AND {_valid_then('o')} AND {_valid_then('d')}"
+)
+
+
+def _describe(position: int, name: str, kind: str) -> str:
+    v = f"nullif({name}, '')" if kind == "string" else name
+    return (
+        f"SELECT '{name}' AS COLUMN_NAME, {position} AS POSITION, count(*) - count({v}) AS MISSING, count(DISTINCT {v}) AS DISTINCT_VALUES, "
+        f"CAST(min({v}) AS VARCHAR) AS MIN_VALUE, CAST(max({v}) AS VARCHAR) AS MAX_VALUE, "
+        f"(SELECT CAST({v} AS VARCHAR) FROM staged_flights WHERE {v} IS NOT NULL GROUP BY {v} ORDER BY count(*) DESC, {v} LIMIT 1) AS TOP_VALUE, "
+        f"coalesce((SELECT count(*) FROM staged_flights WHERE {v} IS NOT NULL GROUP BY {v} ORDER BY count(*) DESC LIMIT 1), 0) AS TOP_COUNT FROM staged_flights"
+    )
+
+
+STAGING_DATA_DICTIONARY = " UNION ALL ".join(_describe(i, name, kind) for i, (name, kind, _) in enumerate(STAGING_COLUMNS, start=1))

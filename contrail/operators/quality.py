@@ -59,6 +59,51 @@ def distinct_values(df: DataFrame, cols: Sequence[str], limit: int | None = None
     return out.limit(limit) if limit is not None else out
 
 
+def data_dictionary(df: DataFrame) -> DataFrame:
+    """What each column holds: missing and distinct values, range and most frequent value (the smallest on ties).
+
+    NULL and the empty text are missing, and all else regards the other values, shown as text.  Whole numbers are
+    ordered by value, text by code points.  Every column has a row, also over an empty table.
+
+    Equal values of a column are counted on each task before the shuffle, so a frequent value is no hot key.
+    """
+    whole = {"tinyint", "smallint", "int", "bigint"}
+
+    def entry(position: int, name: str, kind: str) -> Column:
+        number, text = (F.col(name), F.lit(None)) if kind in whole else (F.lit(None), F.nullif(F.col(name).cast("string"), F.lit("")))
+        return F.struct(F.lit(position).alias("POSITION"), number.cast("bigint").alias("number"), text.cast("string").alias("text"))
+
+    entries = [entry(i, name, kind) for i, (name, kind) in enumerate(df.dtypes, start=1)]
+    counted = df.select(F.inline(F.array(*entries))).groupBy("POSITION", "number", "text").agg(F.count(F.lit(1)).alias("n"))
+    present = F.coalesce(F.col("number").cast("string"), F.col("text")).isNotNull()
+    value = F.struct("number", "text")
+    found = counted.groupBy("POSITION").agg(
+        F.sum(F.when(~present, F.col("n"))).alias("missing"),
+        F.count(F.when(present, F.lit(1))).alias("distinct"),
+        F.min(F.when(present, value)).alias("least"),
+        F.max(F.when(present, value)).alias("most"),
+        F.min(F.when(present, F.struct((-F.col("n")).alias("rank"), "number", "text"))).alias("top"),
+    )
+
+    def shown(col: str) -> Column:
+        return F.coalesce(F.col(f"{col}.number").cast("string"), F.col(f"{col}.text"))
+
+    def number(c: Column) -> Column:
+        return F.coalesce(c, F.lit(0)).cast("bigint")
+
+    columns = df.sparkSession.createDataFrame([(name, i) for i, name in enumerate(df.columns, start=1)], "COLUMN_NAME string, POSITION int")
+    return columns.join(found, "POSITION", "left").select(
+        "COLUMN_NAME",
+        "POSITION",
+        number(F.col("missing")).alias("MISSING"),
+        number(F.col("distinct")).alias("DISTINCT_VALUES"),
+        shown("least").alias("MIN_VALUE"),
+        shown("most").alias("MAX_VALUE"),
+        shown("top").alias("TOP_VALUE"),
+        number(-F.col("top.rank")).alias("TOP_COUNT"),
+    )
+
+
 def range_violations(df: DataFrame, predicates: Sequence[Column]) -> DataFrame:
     """Rows matching any predicate; a NULL predicate does not match."""
     cond = F.lit(False)

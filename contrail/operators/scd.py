@@ -141,10 +141,10 @@ def as_of_join(
     Facts without a match keep NULL attributes; every fact row is kept once,
     since a key's versions never overlap.  The history is broadcast when its
     row count is within ``broadcast_rows``; otherwise facts and versions are
-    merged in the order of time (see :func:`_merged_by_time`).
+    merged in the order of time (see :func:`merged_by_time`).
     """
     if history.count() > broadcast_rows:
-        return _merged_by_time(facts, history, key, at, attrs)
+        return merged_by_time(facts, history, key, at, attrs)
     h = history.select(
         F.col(key).alias("_h_key"),
         F.col("VALID_FROM").alias("_h_from"),
@@ -165,7 +165,7 @@ def as_of_join(
 MERGE_SPAN_SECONDS = 86_400
 
 
-def _merged_by_time(facts: DataFrame, history: DataFrame, key: str, at: Column, attrs: list[str]) -> DataFrame:
+def merged_by_time(facts: DataFrame, history: DataFrame, key: str, at: Column, attrs: list[str]) -> DataFrame:
     """As-of join by one sorted merge: each fact takes the last version that started before it.
 
     Facts and versions of a key are sorted together by time, so no fact is compared with all versions.  Each day of

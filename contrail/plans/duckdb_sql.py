@@ -379,3 +379,29 @@ WITH restated AS (SELECT * FROM restated_flights WHERE {_MONTH} IS NOT NULL),
         UNION ALL BY NAME SELECT * FROM restated)
 {FACT_FLIGHTS.replace("staged_flights", "corrected")}
 """
+
+CORRECTION_IMPACT = f"""
+WITH fact AS ({FACT_FLIGHTS}), corrected_fact AS ({MONTHLY_CORRECTION_REFRESH}),
+     b AS (SELECT FLIGHTDATE, AIRLINE, count(*) AS n, {_mean('DEPDELAY')} AS delay, {_sum('CANCELLED')} AS cancelled FROM fact GROUP BY ALL),
+     a AS (SELECT FLIGHTDATE, AIRLINE, count(*) AS n, {_mean('DEPDELAY')} AS delay, {_sum('CANCELLED')} AS cancelled FROM corrected_fact GROUP BY ALL)
+SELECT coalesce(b.FLIGHTDATE, a.FLIGHTDATE) AS FLIGHTDATE, coalesce(b.AIRLINE, a.AIRLINE) AS AIRLINE,
+       coalesce(b.n, 0) AS total_flights_before, coalesce(a.n, 0) AS total_flights_after,
+       b.delay AS avg_dep_delay_before, a.delay AS avg_dep_delay_after,
+       coalesce(b.cancelled, 0) AS total_cancelled_before, coalesce(a.cancelled, 0) AS total_cancelled_after
+FROM b FULL JOIN a ON b.FLIGHTDATE = a.FLIGHTDATE AND b.AIRLINE IS NOT DISTINCT FROM a.AIRLINE
+WHERE date_trunc('month', coalesce(b.FLIGHTDATE, a.FLIGHTDATE)) IN (SELECT {_MONTH} FROM restated_flights)
+"""
+
+AIRCRAFT_TURNAROUNDS = f"""
+WITH f AS ({FACT_FLIGHTS.replace("AS TRANSACTIONID,", "AS TRANSACTIONID, TAILNUM,", 1)}),
+     flown AS (SELECT *, CAST(FLIGHTDATE AS TIMESTAMP) + CAST(DEPTIME AS INTERVAL) AS left_at,
+                      CAST(FLIGHTDATE AS TIMESTAMP) + to_days(NEXTDAYARR) + CAST(ARRTIME AS INTERVAL) AS came_at
+               FROM f WHERE TAILNUM IS NOT NULL AND CANCELLED = 0),
+     came AS (SELECT TAILNUM, DESTAIRPORT, came_at, any_value(ARRTIME) AS ARRTIME, max(ARRDELAY) AS ARRDELAY
+              FROM flown WHERE DESTAIRPORT IS NOT NULL AND came_at IS NOT NULL GROUP BY TAILNUM, DESTAIRPORT, came_at)
+SELECT d.TRANSACTIONID, d.TAILNUM, d.ORIGAIRPORT AS AIRPORT, d.FLIGHTDATE, d.DEPTIME, d.DEPDELAY,
+       CAST(c.came_at AS DATE) AS INBOUND_DATE, c.ARRTIME AS INBOUND_ARRTIME, c.ARRDELAY AS INBOUND_ARRDELAY,
+       date_diff('minute', c.came_at, d.left_at) AS GROUND_MINUTES
+FROM (SELECT * FROM flown WHERE ORIGAIRPORT IS NOT NULL AND left_at IS NOT NULL) d
+ASOF LEFT JOIN came c ON d.TAILNUM = c.TAILNUM AND d.ORIGAIRPORT = c.DESTAIRPORT AND d.left_at > c.came_at
+"""

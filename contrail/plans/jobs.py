@@ -30,11 +30,14 @@ from contrail.operators import scd as S
 from contrail.plans import analytics as A
 from contrail.plans import warehouse as W
 from contrail.schemas import (
+    AIRLINE_HISTORY_TABLE,
+    AIRPORT_HISTORY_TABLE,
     DIM_AIRLINE_TABLE,
     DIM_AIRPORT_TABLE,
     DIM_DATE_TABLE,
     FACT_NAMES,
     FACT_TABLE,
+    HISTORICAL_VIEW_NAME,
     STAGING_NAMES,
     STAGING_TABLE,
     VIEW_COLUMNS,
@@ -215,10 +218,10 @@ def published(spark: SparkSession) -> bool:
     return any(t.name.upper() == VIEW_NAME and not t.isTemporary for t in spark.catalog.listTables())
 
 
-def publish(store: TB.TableStore, wide: DataFrame) -> DataFrame:
+def publish(store: TB.TableStore, wide: DataFrame, name: str = VIEW_NAME) -> DataFrame:
     """Store the wide view and publish it to all sessions that share the catalog; returns the stored rows."""
-    stored = store.replace(VIEW_NAME, wide)
-    W.publish_stored(store.spark, store.path(VIEW_NAME), VIEW_NAME)
+    stored = store.replace(name, wide)
+    W.publish_stored(store.spark, store.path(name), name)
     return stored
 
 
@@ -457,6 +460,10 @@ def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.null_profile(staged(spark, source_dir), ["TRANSACTIONID", "FLIGHTDATE", "DISTANCE"], text_cols=["DISTANCE"])
 
 
+def staging_data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.data_dictionary(staged(spark, source_dir).select(*STAGING_NAMES))
+
+
 def distinct_airline_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.distinct_values(staged(spark, source_dir), ["AIRLINENAME"])
 
@@ -726,6 +733,10 @@ def flight_duration(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.flight_duration(W.build_fact_flights(staged(spark, source_dir)))
 
 
+def aircraft_turnarounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.aircraft_turnarounds(staged(spark, source_dir))
+
+
 def airport_hourly_movements(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.airport_hourly_movements(W.build_fact_flights(staged(spark, source_dir)))
 
@@ -817,3 +828,12 @@ def flights_with_airline_as_of(spark: SparkSession, source_dir: str) -> DataFram
         F.col("AIRLINENAME").alias("AIRLINENAME_AT_FLIGHT"),
         F.col("NOTES").alias("NOTES_AT_FLIGHT"),
     )
+
+
+def historical_flights_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store both type 2 dimensions and publish the view over them, ``VW_FLIGHTS_HISTORICAL``; returns its rows."""
+    store = warehouse(spark, "historical")
+    airlines = store.replace(AIRLINE_HISTORY_TABLE, airline_history_scd2(spark, source_dir))
+    airports = store.replace(AIRPORT_HISTORY_TABLE, airport_history_scd2(spark, source_dir))
+    fact = W.build_fact_flights(staged(spark, source_dir))
+    return publish(store, W.historical_view(fact, airlines, airports), HISTORICAL_VIEW_NAME)

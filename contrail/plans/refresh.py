@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.cleanse import parse_yyyymmdd
@@ -76,20 +76,33 @@ def refresh_snapshots(store: TB.TableStore, fact: DataFrame, months: list[_dt.da
             TB.refresh_months(store, name, fact, summarise, months)
 
 
+def restated_months(restated: DataFrame) -> list[_dt.date]:
+    """The first days of the months that have a re-issued record; eight-digit dates have at most 108,000."""
+    month = F.trunc(parse_yyyymmdd("FLIGHTDATE"), "month").alias("month")
+    return [r["month"] for r in restated.select(month).distinct().dropna().collect()]
+
+
 def monthly_correction_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the re-issued months in staging and rebuild dimensions, fact and view; returns the new fact.
 
-    Starts from the staging table of the lasting warehouse where there is one. Re-issued rows without a valid
-    date are set aside, and the run is added to the load history.
+    Starts from the staging table of the lasting warehouse where there is one.
     """
-    store = J.warehouse(spark, "corrections")
     restated = J.read_flights(spark, source_dir, "restated_flights").select(*STAGING_NAMES)
+    return correct_months(J.warehouse(spark, "corrections"), J.staged(spark, source_dir), restated, restated_months(restated))
+
+
+def correct_months(store: TB.TableStore, flights: DataFrame, restated: DataFrame, months: list[_dt.date]) -> DataFrame:
+    """Replace the re-issued ``months`` of ``flights`` and rebuild the store's tables from the result; returns the fact.
+
+    Re-issued rows without a valid date are set aside, stored daily snapshots are refreshed for these months, and the
+    run is added to the load history.
+    """
+    spark = store.spark
     undated = parse_yyyymmdd("FLIGHTDATE").isNull()
     aside = store.replace("RESTATED_QUARANTINE", restated.where(undated))
-    staging = store.replace(STAGING_TABLE, corrected_staging(J.staged(spark, source_dir), restated))
+    staging = store.replace(STAGING_TABLE, corrected_staging(flights, restated))
     built = J.build_star(spark, staging, "corrected-star", store_fact=True, store=store)
-    month = F.trunc(parse_yyyymmdd("FLIGHTDATE"), "month").alias("month")
-    refresh_snapshots(store, built.fact, [r["month"] for r in restated.select(month).distinct().dropna().collect()])
+    refresh_snapshots(store, built.fact, months)
     if J.keys_are_unique(built.dim_airline, built.dim_airport):
         J.publish(store, built.view)
     read, errors = restated.count(), aside.count()
@@ -101,6 +114,32 @@ def monthly_correction_refresh(spark: SparkSession, source_dir: str) -> DataFram
     return built.fact
 
 
+def correction_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the monthly correction and compare the daily summary of its months before and after.
+
+    One row for each date and airline (NULL: a group of its own) that the summary held on either side. Where it held
+    none, counts are 0 and the mean delay is NULL.
+    """
+    store = J.warehouse(spark, "correction-impact")
+    flights = J.staged(spark, source_dir)
+    restated = J.read_flights(spark, source_dir, "restated_flights").select(*STAGING_NAMES)
+    months = restated_months(restated)
+    before = TB.materialize(store, "daily_summary", A.snapshot_daily_summary(W.build_fact_flights(flights)))
+    correct_months(store, flights, restated, months)
+    sides = {"before": before, "after": store.read("daily_summary")}
+    both = reduce(DataFrame.unionByName, [rows.withColumn("side", F.lit(side)) for side, rows in sides.items()])
+
+    def value(name: str, side: str) -> Column:
+        return F.max(F.when(F.col("side") == side, F.col(name)))
+
+    count = lambda name, side: F.coalesce(value(name, side), F.lit(0)).alias(f"{name}_{side}")
+    return both.where(F.trunc("FLIGHTDATE", "month").isin(months)).groupBy("FLIGHTDATE", "AIRLINE").agg(
+        *(count("total_flights", side) for side in sides),
+        *(value("avg_dep_delay", side).alias(f"avg_dep_delay_{side}") for side in sides),
+        *(count("total_cancelled", side) for side in sides),
+    )
+
+
 def weekly_dimension_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply both change feeds to the stored dimensions and return the view with the new names.
 

@@ -8,7 +8,9 @@ where adaptive execution splits skewed keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.cleanse import (
@@ -22,18 +24,20 @@ from contrail.functions.cleanse import (
     threshold_flag,
     widen_decimal,
 )
+from contrail.operators.dimensions import calendar_attributes
+from contrail.operators.scd import as_of_join, merged_by_time, utc_midnight
 from contrail.schemas import VIEW_NAMES
 
 # Largest dimension (in rows) joined by broadcast.
 BROADCAST_DIMENSION_ROWS = 1_000_000
 
 
-def build_fact_flights(stg: DataFrame) -> DataFrame:
+def build_fact_flights(stg: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``FACT_FLIGHTS``: one row per staged record with a non-NULL id, repeats kept.
 
     Dates and clock times are parsed (invalid gives NULL), delays widened to
     ``decimal(10,2)``, distance cleaned and banded, and the delay and red-eye
-    flags derived.
+    flags derived.  ``keep`` names staging columns to add as they are.
     """
     dep = parse_hhmm("DEPTIME")
     arr = parse_hhmm("ARRTIME")
@@ -52,6 +56,7 @@ def build_fact_flights(stg: DataFrame) -> DataFrame:
         distance_group("DISTANCE").alias("DISTANCEGROUP"),
         threshold_flag("DEPDELAY", 15).alias("DEPDELAYGT15"),
         next_day_flag(dep, arr).alias("NEXTDAYARR"),
+        *keep,
     )
 
 
@@ -114,6 +119,22 @@ def flights_view(
     return joined.select(*VIEW_NAMES)
 
 
+def historical_view(fact: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    """The wide view with the airline and airport names that were valid on each flight's date.
+
+    ``airlines`` and ``airports`` are type 2 histories (see :func:`contrail.operators.scd.scd2_history`).  A fact row
+    without a date, or whose airline, origin or destination has no version valid on it, is left out.  Every other
+    fact row gives one row, since the versions of a code never overlap.
+    """
+    day, known = utc_midnight(F.col("FLIGHTDATE")), F.lit(True)
+    rows = as_of_join(fact.where("FLIGHTDATE IS NOT NULL"), airlines.withColumn("_known", known), "AIRLINE", day, ["AIRLINENAME", "_known"])
+    for role in ("ORIG", "DEST"):
+        names = {"AIRPORTNAME": f"{role}AIRPORTNAME", "CITY": f"{role}CITY", "STATE": f"{role}STATE"}
+        versions = airports.withColumnsRenamed({"AIRPORT": f"{role}AIRPORT", **names}).withColumn("_known", known)
+        rows = as_of_join(rows.where("_known").drop("_known"), versions, f"{role}AIRPORT", day, [*names.values(), "_known"])
+    return rows.where("_known").select("*", *calendar_attributes(F.col("FLIGHTDATE"))).select(*VIEW_NAMES)
+
+
 def publish_view(df: DataFrame, name: str = "VW_FLIGHTS") -> DataFrame:
     """Expose ``df`` to SQL users under ``name`` and return it."""
     df.createOrReplaceTempView(name)
@@ -145,6 +166,37 @@ def flight_duration(fact: DataFrame) -> DataFrame:
     )
 
 
+def aircraft_turnarounds(stg: DataFrame) -> DataFrame:
+    """Each departure of an operated flight with the same aircraft's last arrival at that airport before it.
+
+    ``INBOUND_DATE``, ``INBOUND_ARRTIME`` and ``INBOUND_ARRDELAY`` describe that arrival and ``GROUND_MINUTES`` is the
+    time since; all are NULL without one.  Of several arrivals in one minute the largest delay counts.  Clocks are
+    the airport's own, so no time zones are needed.  Movements without an airport, date or time are ignored.
+
+    Arrivals and departures of an aircraft at an airport are merged in the order of time, each day by itself.
+    """
+    flown = build_fact_flights(stg, ["TAILNUM"]).where("TAILNUM IS NOT NULL AND CANCELLED = 0")
+
+    def moves(airport: str, day: Column, clock: str) -> DataFrame:
+        place = F.struct("TAILNUM", F.col(airport).alias("AIRPORT")).alias("PLACE")
+        minute = F.unix_date(day).cast("bigint") * 1440 + clock_minutes(clock)
+        return flown.select("*", place, day.alias("DAY"), minute.alias("MINUTE")).where(f"{airport} IS NOT NULL AND MINUTE IS NOT NULL")
+
+    arrivals = moves("DESTAIRPORT", F.date_add("FLIGHTDATE", F.col("NEXTDAYARR")), "ARRTIME")
+    arrivals = arrivals.groupBy("PLACE", "MINUTE", F.col("DAY").alias("INBOUND_DATE"), F.col("ARRTIME").alias("INBOUND_ARRTIME")).agg(
+        F.max("ARRDELAY").alias("INBOUND_ARRDELAY")
+    )
+    arrivals = arrivals.withColumns({"VALID_FROM": F.timestamp_seconds(F.col("MINUTE") * 60), "VALID_TO": F.lit(None).cast("timestamp")})
+    arrivals = arrivals.withColumnRenamed("MINUTE", "INBOUND_MINUTE")
+    departures = moves("ORIGAIRPORT", F.col("FLIGHTDATE"), "DEPTIME").select("TRANSACTIONID", "PLACE", "FLIGHTDATE", "DEPTIME", "DEPDELAY", "MINUTE")
+
+    inbound = ["INBOUND_DATE", "INBOUND_ARRTIME", "INBOUND_ARRDELAY"]
+    minute_before = F.timestamp_seconds((F.col("MINUTE") - 1) * 60)
+    joined = merged_by_time(departures, arrivals, "PLACE", minute_before, [*inbound, "INBOUND_MINUTE"])
+    ground = (F.col("MINUTE") - F.col("INBOUND_MINUTE")).alias("GROUND_MINUTES")
+    return joined.select("TRANSACTIONID", "PLACE.TAILNUM", "PLACE.AIRPORT", "FLIGHTDATE", "DEPTIME", "DEPDELAY", *inbound, ground)
+
+
 def add_utc_times(fact: DataFrame, airport_zones: DataFrame) -> DataFrame:
     """UTC departure and arrival instants from a caller-supplied zone table.
 

@@ -135,6 +135,9 @@ DIM_AIRLINE_TABLE = "DIM_AIRLINE"
 DIM_AIRPORT_TABLE = "DIM_AIRPORT"
 DIM_DATE_TABLE = "DIM_DATE"
 VIEW_NAME = "VW_FLIGHTS"
+HISTORICAL_VIEW_NAME = "VW_FLIGHTS_HISTORICAL"
+AIRLINE_HISTORY_TABLE = "DIM_AIRLINE_HISTORY"
+AIRPORT_HISTORY_TABLE = "DIM_AIRPORT_HISTORY"
 
 
 def ddl(columns: list[tuple[str, str]]) -> str:
