@@ -20,7 +20,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.cleanse import parse_measure, parse_yyyymmdd
@@ -272,21 +272,23 @@ def load_flight_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @dataclass
 class LoadResult:
-    """What one load took in, and the load history of all loads."""
+    """What one load took in, the load history of all loads, and the rows that were added to staging."""
 
     parsed: DataFrame
     accepted: DataFrame
     rejected: DataFrame
     history: DataFrame
+    added: DataFrame
 
 
-def load_landed(spark: SparkSession, lines: DataFrame, store: TB.TableStore, load_time: _dt.datetime | None = None) -> LoadResult:
+def load_landed(spark: SparkSession, lines: DataFrame, store: TB.TableStore, load_time: _dt.datetime | None = None, keys: list[str] | None = None) -> LoadResult:
     """Parse the lines once into a stored table, then split it: accepted rows are
     appended to the staging table, rejected lines to the quarantine and per-file
     counts to the load history.
 
     The history is also the register of loaded files: a file that has an entry is
-    not loaded again, so a load can be repeated.
+    not loaded again, so a load can be repeated.  With ``keys``, only rows whose key
+    staging doesn't hold yet are added (see :func:`contrail.sources.tables.missing_rows`).
     """
     when = load_time or _dt.datetime.now(_dt.timezone.utc)
     if store.exists("LOAD_HISTORY"):
@@ -294,12 +296,13 @@ def load_landed(spark: SparkSession, lines: DataFrame, store: TB.TableStore, loa
         lines = lines.join(known, "FILE_NAME", "left_anti")
     parsed = store.replace("LANDED_PARSED", LD.parse_landed_lines(lines))
     history = store.replace("LOAD_COUNTS", LD.load_counts(parsed, STAGING_TABLE, when, lines))
+    added = LD.accepted_records(parsed)
     if store.rows["LOAD_COUNTS"]:
         store.append("QUARANTINE", LD.rejected_records(parsed))
-        store.append(STAGING_TABLE, LD.accepted_records(parsed))
+        added = store.append(STAGING_TABLE, TB.missing_rows(store.read(STAGING_TABLE), added, keys) if keys else added)
         store.append("LOAD_HISTORY", history)
     history = store.read("LOAD_HISTORY") if store.exists("LOAD_HISTORY") else history
-    return LoadResult(parsed, LD.accepted_records(parsed), LD.rejected_records(parsed), history)
+    return LoadResult(parsed, LD.accepted_records(parsed), LD.rejected_records(parsed), history, added)
 
 
 def rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -353,6 +356,24 @@ def _table_versions(store: TB.TableStore) -> str:
     return ",".join(f"{name}:{store.version(name)}" for name in (STAGING_TABLE, *STAR_TABLES))
 
 
+def log_run(store: TB.TableStore, published: bool, duplicate_keys: list[int]) -> None:
+    """Add a run to the run log, with the tables as it left them."""
+    now = _dt.datetime.now(_dt.timezone.utc)
+    entry = (now, "SUCCEEDED" if published else "FAILED", *duplicate_keys, _table_versions(store))
+    schema = "FINISHED_AT timestamp, STATUS string, DUPLICATE_AIRLINE_KEYS bigint, DUPLICATE_AIRPORT_KEYS bigint, TABLES string"
+    store.append("RUN_LOG", store.spark.createDataFrame([entry], schema))
+
+
+def last_run(store: TB.TableStore) -> Row | None:
+    """The latest entry of the run log."""
+    return store.read("RUN_LOG").orderBy(F.desc("FINISHED_AT")).first() if store.exists("RUN_LOG") else None
+
+
+def repeated_keys(built: Star) -> list[int]:
+    """How many airline and airport codes have more than one dimension row."""
+    return [Q.duplicate_keys(built.dim_airline, ["AIRLINE"]).count(), Q.duplicate_keys(built.dim_airport, ["AIRPORT"]).count()]
+
+
 def run_warehouse(spark: SparkSession, lines: DataFrame, staging: DataFrame, store: TB.TableStore | None = None) -> WarehouseRun:
     """Load, build, check and publish.
 
@@ -364,20 +385,17 @@ def run_warehouse(spark: SparkSession, lines: DataFrame, staging: DataFrame, sto
     store = store or warehouse(spark, "warehouse")
     staging_table(store, staging)
     loaded = load_landed(spark, lines, store)
-    last = store.read("RUN_LOG").orderBy(F.desc("FINISHED_AT")).first() if store.exists("RUN_LOG") else None
+    last = last_run(store)
     if last and last["TABLES"] == _table_versions(store):
         built, published = open_star(spark, store.root), last["STATUS"] == "SUCCEEDED"
         repeated = [last["DUPLICATE_AIRLINE_KEYS"], last["DUPLICATE_AIRPORT_KEYS"]]
     else:
         built = build_star(spark, store.read(STAGING_TABLE), "star", store_fact=True, store=store)
-        repeated = [Q.duplicate_keys(built.dim_airline, ["AIRLINE"]).count(), Q.duplicate_keys(built.dim_airport, ["AIRPORT"]).count()]
+        repeated = repeated_keys(built)
         published = not any(repeated)
         if published:
             publish(store, built.view)
-    now = _dt.datetime.now(_dt.timezone.utc)
-    entry = (now, "SUCCEEDED" if published else "FAILED", *repeated, _table_versions(store))
-    schema = "FINISHED_AT timestamp, STATUS string, DUPLICATE_AIRLINE_KEYS bigint, DUPLICATE_AIRPORT_KEYS bigint, TABLES string"
-    store.append("RUN_LOG", spark.createDataFrame([entry], schema))
+    log_run(store, published, repeated)
     files = loaded.history.join(lines.select("FILE_NAME").distinct(), "FILE_NAME", "left_semi")
     stages = [
         ("file", files.agg(F.coalesce(F.sum("ROW_PARSED"), F.lit(0)))),

@@ -5,7 +5,7 @@ own names.  The tests run each constant beside its job and compare the rows.
 
 from __future__ import annotations
 
-from contrail.plans.duckdb_sql import STAR
+from contrail.plans.duckdb_sql import STAR, _date
 from contrail.schemas import STAGING_COLUMNS
 
 _TRUE = "('true', 't', 'yes', 'on', '1')"
@@ -147,3 +147,20 @@ SELECT METRIC, v AS VALUE_PCT, TARGET_PCT, CASE WHEN TARGET_PCT = 100 THEN v = 1
 FROM (SELECT *, CASE WHEN d > 0 THEN n * 100.0 / d ELSE 100.0 END AS v FROM r)
 """
 )
+
+DAILY_WAREHOUSE_RUNS = f"""
+WITH files AS (SELECT FILE_NAME, CAST(timezone('UTC', min(LANDED_AT)) AS DATE) AS RUN_DATE FROM landed_lines GROUP BY FILE_NAME),
+     parsed AS (SELECT RUN_DATE, REASON, {_TYPED} FROM ({PARSED_LINES}) JOIN files USING (FILE_NAME)),
+     fresh AS (SELECT * FROM parsed WHERE REASON IS NULL AND TRANSACTIONID IS NOT NULL
+               AND TRANSACTIONID NOT IN (SELECT TRANSACTIONID FROM staged_flights WHERE TRANSACTIONID IS NOT NULL)),
+     inserted AS (SELECT * FROM fresh QUALIFY RUN_DATE = min(RUN_DATE) OVER (PARTITION BY TRANSACTIONID)),
+     runs AS (SELECT RUN_DATE, count(*) AS FILES FROM files GROUP BY RUN_DATE),
+     p AS (SELECT RUN_DATE, count(*) AS n, count(REASON) AS bad FROM parsed GROUP BY RUN_DATE),
+     i AS (SELECT RUN_DATE, count(*) AS n, count(DISTINCT {_date('FLIGHTDATE')}) AS days FROM inserted GROUP BY RUN_DATE),
+     joined AS (SELECT RUN_DATE, FILES, coalesce(p.n, 0) AS ROW_PARSED, coalesce(p.n - p.bad, 0) AS ROW_COUNT, coalesce(p.bad, 0) AS ERROR_COUNT,
+                       coalesce(i.n, 0) AS INSERTED, coalesce(i.days, 0) AS DAYS_CHANGED
+                FROM runs LEFT JOIN p USING (RUN_DATE) LEFT JOIN i USING (RUN_DATE))
+SELECT *, CAST((SELECT count(*) FROM staged_flights) + sum(INSERTED) OVER (ORDER BY RUN_DATE) AS BIGINT) AS STAGING_ROWS,
+       CAST((SELECT count(TRANSACTIONID) FROM staged_flights) + sum(INSERTED) OVER (ORDER BY RUN_DATE) AS BIGINT) AS FACT_ROWS
+FROM joined
+"""

@@ -98,7 +98,8 @@ class TableStore:
         values = observation.get
         self.rows[name] = int(values["rows"])
         self.metrics[name] = {k: values[k] for k in (metrics or {})}
-        return self.spark.read.parquet(target)
+        # The schema is known, so no job needs to read it from the files; partition columns come last there.
+        return (self.spark.read if partition_by else self.spark.read.schema(df.schema)).parquet(target)
 
     def replace(self, name: str, df: DataFrame, partition_by: Iterable[str] = (), metrics: dict[str, Column] | None = None) -> DataFrame:
         """Write ``df`` as the whole table from now on and return the stored rows."""
@@ -298,6 +299,12 @@ def refresh_months(store: TableStore, name: str, fact: DataFrame, summarise: Cal
     return materialize(store, name, store.read(name).where(~changed).unionByName(summarise(rows)))
 
 
+def refresh_days(store: TableStore, name: str, fact: DataFrame, summarise: Callable[[DataFrame], DataFrame], days: list[_dt.date | None], day: str = "FLIGHTDATE") -> DataFrame:
+    """Refresh a daily snapshot after the facts of some days have changed; None stands for those without a date."""
+    changed = F.when(F.col(day).isNull(), F.lit(None in days)).otherwise(F.col(day).isin([d for d in days if d is not None]))
+    return materialize(store, name, store.read(name).where(~changed).unionByName(summarise(fact.where(changed))))
+
+
 def refresh_history(log: DataFrame, name: str | None = None) -> DataFrame:
     """Per snapshot: its latest run (largest ``STARTED_AT``, then ``REFRESH_ID``) with
     outcome and row count, the number of runs and failures, and the last success."""
