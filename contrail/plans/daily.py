@@ -8,6 +8,7 @@ facts of days that it doesn't change, nor more of the old staging rows than thei
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,10 +42,15 @@ def by_arrival(lines: DataFrame) -> DataFrame:
 
 
 def add_to_star(store: TB.TableStore, added: DataFrame) -> J.Star:
-    """Bring the stored star schema up to date with rows that were added to staging."""
-    sources = store.replace("DIM_SOURCES", store.read("DIM_SOURCES").unionByName(D.dimension_sources(added)).distinct())
-    dimensions = [store.replace(name, rows) for name, rows in zip(DIMENSIONS, D.dims_from_sources(sources))]
-    store.append(FACT_TABLE, W.build_fact_flights(added))
+    """Bring the stored star schema up to date with rows that were added to staging.
+
+    These are small writes that don't wait for each other, so they run at the same time.
+    """
+    with ThreadPoolExecutor() as writers:
+        facts = writers.submit(store.append, FACT_TABLE, W.build_fact_flights(added))
+        sources = store.replace("DIM_SOURCES", store.read("DIM_SOURCES").unionByName(D.dimension_sources(added)).distinct())
+        dimensions = list(writers.map(store.replace, DIMENSIONS, D.dims_from_sources(sources)))
+        facts.result()
     fact = store.read(FACT_TABLE)
     return J.Star(store, fact, fact, *dimensions, tuple(store.rows[name] for name in DIMENSIONS))
 
@@ -60,8 +66,10 @@ def run_day(store: TB.TableStore, lines: DataFrame) -> dict[_dt.date | None, int
     changed = {r["day"]: r["count"] for r in loaded.added.groupBy(parse_yyyymmdd("FLIGHTDATE").alias("day")).count().collect()}
     if changed:
         built = add_to_star(store, loaded.added)
-        TB.refresh_days(store, SUMMARY, built.fact, A.snapshot_daily_summary, list(changed))
-        repeated = J.repeated_keys(built)
+        with ThreadPoolExecutor() as writers:
+            summary = writers.submit(TB.refresh_days, store, SUMMARY, built.fact, A.snapshot_daily_summary, list(changed))
+            repeated = J.repeated_keys(built)
+            summary.result()
         if not any(repeated):
             J.publish(store, built.view)
     else:
