@@ -437,6 +437,25 @@ def snapshot_daily_summary(fact: DataFrame) -> DataFrame:
     )
 
 
+def daily_totals(fact: DataFrame) -> DataFrame:
+    """Sums per flight date and airline code from which :func:`summary_of_totals` makes the daily summary."""
+    return fact.groupBy("FLIGHTDATE", "AIRLINE").agg(
+        flights().alias("FLIGHTS"),
+        F.count("DEPDELAY").alias("DELAYS"),
+        F.sum(F.col("DEPDELAY").cast("double")).alias("DELAY_MINUTES"),
+        total("CANCELLED").alias("CANCELLED"),
+    )
+
+
+def summary_of_totals(totals: DataFrame) -> DataFrame:
+    """The rows of :func:`snapshot_daily_summary` from the daily totals of any number of parts of the fact."""
+    return totals.groupBy("FLIGHTDATE", "AIRLINE").agg(
+        F.sum("FLIGHTS").alias("total_flights"),
+        F.try_divide(F.sum("DELAY_MINUTES"), F.sum("DELAYS")).alias("avg_dep_delay"),
+        F.sum("CANCELLED").alias("total_cancelled"),
+    )
+
+
 def snapshot_airline_daily_stats(fact: DataFrame) -> DataFrame:
     """Per flight date and airline code: flights, mean departure delay, delayed count."""
     return fact.groupBy("FLIGHTDATE", "AIRLINE").agg(

@@ -1,8 +1,9 @@
 """Daily incremental loads into a lasting warehouse.
 
 Each run merges the files that landed on one day into staging and brings the star
-schema and the daily summary up to date from the new rows alone: no run reads the
-facts of days that it doesn't change, nor more of the old staging rows than their ids.
+schema and the daily summary up to date from the new rows alone.  However many days
+are loaded in a row, the ids of the old staging rows are read once and the old facts
+only if they have changed since the last load.
 """
 
 from __future__ import annotations
@@ -19,9 +20,12 @@ from contrail.plans import analytics as A
 from contrail.plans import jobs as J
 from contrail.plans import warehouse as W
 from contrail.schemas import DIM_AIRLINE_TABLE, DIM_AIRPORT_TABLE, DIM_DATE_TABLE, FACT_TABLE, STAGING_TABLE
+from contrail.sources import loader as LD
 from contrail.sources import tables as TB
 
 SUMMARY = "daily_summary"
+TOTALS = "DAILY_TOTALS"
+KEYS = ["TRANSACTIONID"]
 DIMENSIONS = (DIM_AIRLINE_TABLE, DIM_AIRPORT_TABLE, DIM_DATE_TABLE)
 COUNTS = ("FILES", "ROW_PARSED", "ROW_COUNT", "ERROR_COUNT")
 REPORT = ("RUN_DATE", *COUNTS, "INSERTED", "DAYS_CHANGED", "STAGING_ROWS", "FACT_ROWS")
@@ -32,13 +36,37 @@ def utc_day(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
 
 
-def by_arrival(lines: DataFrame) -> DataFrame:
-    """Landed lines with ``RUN_DATE``, the UTC date on which their file began to land.
+def arrivals(lines: DataFrame) -> DataFrame:
+    """Each landed file with ``RUN_DATE``, the UTC date on which it began to land, and its first ``LINE_NO``.
 
     Files without an arrival time have no run; they wait until it is known.
     """
-    files = lines.groupBy("FILE_NAME").agg(utc_day(F.min("LANDED_AT")).alias("RUN_DATE"))
-    return lines.join(files.where("RUN_DATE IS NOT NULL"), "FILE_NAME")
+    files = lines.groupBy("FILE_NAME").agg(utc_day(F.min("LANDED_AT")).alias("RUN_DATE"), F.min("LINE_NO").alias("LINE_NO"))
+    return files.where("RUN_DATE IS NOT NULL")
+
+
+def by_arrival(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """The lines of ``files`` (all that have arrived) with their file's ``RUN_DATE``."""
+    return lines.join((files or arrivals(lines)).select("FILE_NAME", "RUN_DATE"), "FILE_NAME")
+
+
+def totals_of(store: TB.TableStore, fact: DataFrame) -> DataFrame:
+    """Daily totals of facts, marked with the newest change of the fact table."""
+    return A.daily_totals(fact).withColumn("FACT_CHANGE", F.lit(store.version(FACT_TABLE)))
+
+
+def keep_summary(store: TB.TableStore) -> None:
+    """Build daily totals and summary anew unless they cover the fact as it stands."""
+    if store.exists(SUMMARY) and store.exists(TOTALS):
+        if not store.read(TOTALS).where(F.col("FACT_CHANGE") == store.version(FACT_TABLE)).isEmpty():
+            return
+    totals = store.replace(TOTALS, totals_of(store, store.read(FACT_TABLE)))
+    TB.materialize(store, SUMMARY, A.summary_of_totals(totals))
+
+
+def add_facts(store: TB.TableStore, added: DataFrame) -> None:
+    """Add the facts of new staging rows and their daily totals."""
+    store.append(TOTALS, totals_of(store, store.append(FACT_TABLE, W.build_fact_flights(added))))
 
 
 def add_to_star(store: TB.TableStore, added: DataFrame) -> J.Star:
@@ -47,7 +75,7 @@ def add_to_star(store: TB.TableStore, added: DataFrame) -> J.Star:
     These are small writes that don't wait for each other, so they run at the same time.
     """
     with ThreadPoolExecutor() as writers:
-        facts = writers.submit(store.append, FACT_TABLE, W.build_fact_flights(added))
+        facts = writers.submit(add_facts, store, added)
         sources = store.replace("DIM_SOURCES", store.read("DIM_SOURCES").unionByName(D.dimension_sources(added)).distinct())
         dimensions = list(writers.map(store.replace, DIMENSIONS, D.dims_from_sources(sources)))
         facts.result()
@@ -55,19 +83,20 @@ def add_to_star(store: TB.TableStore, added: DataFrame) -> J.Star:
     return J.Star(store, fact, fact, *dimensions, tuple(store.rows[name] for name in DIMENSIONS))
 
 
-def run_day(store: TB.TableStore, lines: DataFrame) -> dict[_dt.date | None, int]:
+def run_day(store: TB.TableStore, files: DataFrame, parsed: DataFrame, held: DataFrame) -> dict[_dt.date | None, int]:
     """Merge one day's files into the warehouse; returns the number of added rows for each flight date (None: no valid one).
 
+    ``parsed`` holds the files' records and ``held`` every id that these may share with staging.
     A run that adds no row leaves star, summary and view as they are.
     """
-    loaded = J.load_landed(store.spark, lines, store, keys=["TRANSACTIONID"])
+    loaded = J.load_landed(store.spark, files, store, keys=KEYS, parsed=parsed, held=held)
     if not store.rows["LOAD_COUNTS"]:
         return {}
     changed = {r["day"]: r["count"] for r in loaded.added.groupBy(parse_yyyymmdd("FLIGHTDATE").alias("day")).count().collect()}
     if changed:
         built = add_to_star(store, loaded.added)
         with ThreadPoolExecutor() as writers:
-            summary = writers.submit(TB.refresh_days, store, SUMMARY, built.fact, A.snapshot_daily_summary, list(changed))
+            summary = writers.submit(TB.refresh_days, store, SUMMARY, store.read(TOTALS), A.summary_of_totals, list(changed))
             repeated = J.repeated_keys(built)
             summary.result()
         if not any(repeated):
@@ -88,22 +117,27 @@ def run_days(store: TB.TableStore, landed: DataFrame, flights: DataFrame) -> Dat
     """Merge landed lines into the warehouse, one run for each day with files; a new warehouse starts from ``flights``.
 
     Records whose transaction id staging holds already are not loaded, so repeating a run changes neither staging nor
-    fact. The landed lines are stored by day first, so that each run reads only its own.
+    fact. The records of new files are parsed and stored by day first, so that each run reads only its own, and their
+    ids are looked up in staging once for all runs.
     """
-    spark, before = store.spark, store.version(FACT_TABLE)
+    spark = store.spark
     J.run_warehouse(spark, landed.limit(0), flights, store)
-    if store.version(FACT_TABLE) != before or not store.exists(SUMMARY):
-        TB.materialize(store, SUMMARY, A.snapshot_daily_summary(store.read(FACT_TABLE)))
-    arrived = store.replace("LANDED_BY_DAY", by_arrival(landed), partition_by=["RUN_DATE"])
-    staging_rows, fact_rows = store.read(STAGING_TABLE).count(), store.read(FACT_TABLE).count()
+    keep_summary(store)
+    files = store.replace("LANDED_FILES", arrivals(landed))
+    fresh = store.replace("NEW_FILES", J.not_loaded(store, files))
+    parsed = store.replace("LANDED_BY_DAY", LD.parse_landed_lines(by_arrival(landed, fresh), keep=["RUN_DATE"]), partition_by=["RUN_DATE"])
+    staging, start = store.read(STAGING_TABLE), store.version(STAGING_TABLE)
+    held = store.replace("HELD_KEYS", TB.shared_keys(staging, LD.accepted_records(parsed), KEYS))
+    staging_rows, fact_rows = staging.count(), store.read(FACT_TABLE).count()
     runs = []
-    for day in sorted(r["RUN_DATE"] for r in arrived.select("RUN_DATE").distinct().collect()):
-        changed = run_day(store, arrived.where(F.col("RUN_DATE") == F.lit(day)).drop("RUN_DATE"))
+    for day in sorted(r["RUN_DATE"] for r in files.select("RUN_DATE").distinct().collect()):
+        of_day = F.col("RUN_DATE") == F.lit(day)
+        known = held.unionByName(store.added_since(STAGING_TABLE, start).select(*KEYS))
+        changed = run_day(store, fresh.where(of_day), parsed.where(of_day).drop("RUN_DATE"), known)
         inserted = sum(changed.values())
         staging_rows, fact_rows = staging_rows + inserted, fact_rows + inserted  # only rows with an id are added
         runs.append((day, inserted, len(changed.keys() - {None}), staging_rows, fact_rows))
     runs = spark.createDataFrame(runs, "RUN_DATE date, INSERTED bigint, DAYS_CHANGED bigint, STAGING_ROWS bigint, FACT_ROWS bigint")
     history = store.read("LOAD_HISTORY" if store.exists("LOAD_HISTORY") else "LOAD_COUNTS")
-    files = arrived.select("FILE_NAME", "RUN_DATE").distinct().join(history, "FILE_NAME")
-    counts = files.groupBy("RUN_DATE").agg(F.countDistinct("FILE_NAME").alias("FILES"), *(F.sum(c).alias(c) for c in COUNTS[1:]))
+    counts = files.select("FILE_NAME", "RUN_DATE").join(history, "FILE_NAME").groupBy("RUN_DATE").agg(F.countDistinct("FILE_NAME").alias("FILES"), *(F.sum(c).alias(c) for c in COUNTS[1:]))
     return runs.join(counts, "RUN_DATE").select(*REPORT)

@@ -281,25 +281,44 @@ class LoadResult:
     added: DataFrame
 
 
-def load_landed(spark: SparkSession, lines: DataFrame, store: TB.TableStore, load_time: _dt.datetime | None = None, keys: list[str] | None = None) -> LoadResult:
+def not_loaded(store: TB.TableStore, lines: DataFrame) -> DataFrame:
+    """The rows of those landed files that have no entry in the load history yet."""
+    if not store.exists("LOAD_HISTORY"):
+        return lines
+    known = store.read("LOAD_HISTORY").where(F.col("TABLE_NAME") == STAGING_TABLE).select("FILE_NAME").distinct()
+    return lines.join(known, "FILE_NAME", "left_anti")
+
+
+def load_landed(
+    spark: SparkSession,
+    lines: DataFrame,
+    store: TB.TableStore,
+    load_time: _dt.datetime | None = None,
+    keys: list[str] | None = None,
+    parsed: DataFrame | None = None,
+    held: DataFrame | None = None,
+) -> LoadResult:
     """Parse the lines once into a stored table, then split it: accepted rows are
     appended to the staging table, rejected lines to the quarantine and per-file
     counts to the load history.
 
     The history is also the register of loaded files: a file that has an entry is
     not loaded again, so a load can be repeated.  With ``keys``, only rows whose key
-    staging doesn't hold yet are added (see :func:`contrail.sources.tables.missing_rows`).
+    staging doesn't hold yet are added (see :func:`contrail.sources.tables.missing_rows`,
+    also for ``held``).
+
+    A caller that has stored the parsed records of files not loaded yet passes them as
+    ``parsed``; of ``lines`` only the headers' ``FILE_NAME`` and ``LINE_NO`` are read then.
     """
     when = load_time or _dt.datetime.now(_dt.timezone.utc)
-    if store.exists("LOAD_HISTORY"):
-        known = store.read("LOAD_HISTORY").where(F.col("TABLE_NAME") == STAGING_TABLE).select("FILE_NAME").distinct()
-        lines = lines.join(known, "FILE_NAME", "left_anti")
-    parsed = store.replace("LANDED_PARSED", LD.parse_landed_lines(lines))
+    if parsed is None:
+        lines = not_loaded(store, lines)
+        parsed = store.replace("LANDED_PARSED", LD.parse_landed_lines(lines))
     history = store.replace("LOAD_COUNTS", LD.load_counts(parsed, STAGING_TABLE, when, lines))
     added = LD.accepted_records(parsed)
     if store.rows["LOAD_COUNTS"]:
         store.append("QUARANTINE", LD.rejected_records(parsed))
-        added = store.append(STAGING_TABLE, TB.missing_rows(store.read(STAGING_TABLE), added, keys) if keys else added)
+        added = store.append(STAGING_TABLE, TB.missing_rows(store.read(STAGING_TABLE), added, keys, held=held) if keys else added)
         store.append("LOAD_HISTORY", history)
     history = store.read("LOAD_HISTORY") if store.exists("LOAD_HISTORY") else history
     return LoadResult(parsed, LD.accepted_records(parsed), LD.rejected_records(parsed), history, added)

@@ -13,6 +13,7 @@ result, so no line is parsed twice.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,12 +40,12 @@ LOAD_HISTORY_COLUMNS = [
 ]
 
 
-def parse_landed_lines(lines: DataFrame) -> DataFrame:
+def parse_landed_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every data line with its verdict and, when accepted, its typed fields.
 
     Output: ``FILE_NAME``, ``LINE_NO``, ``LANDED_AT``, ``LINE``, ``REASON``
     (NULL when accepted, else ``blank``, ``field_count`` or ``bad_value``) and
-    the 31 staging columns.
+    the 31 staging columns.  ``keep`` names columns of the lines to add as they are.
     """
     data = lines.where(F.col("LINE_NO") > 1).select(
         "FILE_NAME",
@@ -52,6 +53,7 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
         "LANDED_AT",
         "LINE",
         strip_carriage_return(F.col("LINE")).alias("_text"),
+        *keep,
     )
     data = data.withColumn("_plain", plain_line(F.col("_text")))
     data = data.withColumn("_fields", F.split("_plain", FIELD_END))
@@ -60,7 +62,7 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("_fields") != FIELD_COUNT, F.lit(REJECT_FIELD_COUNT))
         .when(~F.col("_plain").rlike(VALID_LINE), F.lit(REJECT_BAD_VALUE))
     )
-    return data.select("FILE_NAME", "LINE_NO", "LANDED_AT", "LINE", reason.alias("REASON"), *typed_fields(F.col("_fields")))
+    return data.select("FILE_NAME", "LINE_NO", "LANDED_AT", "LINE", reason.alias("REASON"), *typed_fields(F.col("_fields")), *keep)
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:

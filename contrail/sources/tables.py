@@ -88,6 +88,12 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
         return self.spark.read.parquet(*(f"{self.root}/{name}/{change}" for change in current))
 
+    def added_since(self, name: str, version: str) -> DataFrame:
+        """The rows added to a table after one of its changes, while no other change replaced the table."""
+        later = [change for change in self.current(name) if change[1:] > version[1:]]
+        schema = self.spark.read.parquet(f"{self.root}/{name}/{version}").schema
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}/{change}" for change in later)) if later else self.spark.createDataFrame([], schema)
+
     def _write(self, kind: str, name: str, df: DataFrame, partition_by: Iterable[str], metrics: dict[str, Column] | None) -> DataFrame:
         """Write the next change; the row count and ``metrics`` are observed meanwhile, without a second scan."""
         number = int((self.changes(name, committed=False) or ["v0"])[-1][1:]) + 1
@@ -98,8 +104,8 @@ class TableStore:
         values = observation.get
         self.rows[name] = int(values["rows"])
         self.metrics[name] = {k: values[k] for k in (metrics or {})}
-        # The schema is known, so no job needs to read it from the files; partition columns come last there.
-        return (self.spark.read if partition_by else self.spark.read.schema(df.schema)).parquet(target)
+        # The schema is known, so no job needs to read it from the files, of which an empty table may have none.
+        return self.spark.read.schema(df.schema).parquet(target)
 
     def replace(self, name: str, df: DataFrame, partition_by: Iterable[str] = (), metrics: dict[str, Column] | None = None) -> DataFrame:
         """Write ``df`` as the whole table from now on and return the stored rows."""
@@ -124,8 +130,15 @@ def append_table(store: TableStore, name: str, df: DataFrame) -> DataFrame:
 BROADCAST_MERGE_KEYS = 2_000_000
 
 
+def shared_keys(target: DataFrame, source: DataFrame, keys: list[str], broadcast_keys: int = BROADCAST_MERGE_KEYS) -> DataFrame:
+    """The distinct keys that both tables hold, without those with a NULL part."""
+    wanted = source.select(*keys).dropna().distinct()
+    wanted = F.broadcast(wanted) if wanted.count() <= broadcast_keys else wanted
+    return target.select(*keys).join(wanted, keys, "left_semi").distinct()
+
+
 def missing_rows(
-    target: DataFrame, source: DataFrame, keys: list[str], broadcast_keys: int = BROADCAST_MERGE_KEYS
+    target: DataFrame, source: DataFrame, keys: list[str], broadcast_keys: int = BROADCAST_MERGE_KEYS, held: DataFrame | None = None
 ) -> DataFrame:
     """The source rows that an insert-only merge adds to the target: those whose key is new.
 
@@ -138,13 +151,18 @@ def missing_rows(
     broadcast into the scan of the target, which then yields only the target
     keys that collide, without shuffling the target.  Otherwise the target's
     keys are deduplicated (partially, before the shuffle) and anti-joined.
+
+    A caller that merges many sources in a row can look their keys up in the
+    target once (:func:`shared_keys`) and pass as ``held`` every key that the
+    target may share with this source; the target itself is then not read.
     """
+    stored = target if held is None else held
     candidates = source.dropna(subset=keys)
     source_keys = candidates.select(*keys).distinct()
     if source_keys.count() <= broadcast_keys:
-        known = target.select(*keys).join(F.broadcast(source_keys), keys, "left_semi").distinct()
+        known = stored.select(*keys).join(F.broadcast(source_keys), keys, "left_semi").distinct()
     else:
-        known = target.select(*keys).dropna(subset=keys).distinct()
+        known = stored.select(*keys).dropna(subset=keys).distinct()
     return candidates.join(known, keys, "left_anti").select(*target.columns)
 
 
