@@ -36,6 +36,28 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt")).where(F.col("cnt") > 1)
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A 64-bit digest of a whole row; equal rows have equal digests, and other rows hardly ever."""
+    return F.xxhash64(*df.columns)
+
+
+def repeated_digests(df: DataFrame) -> DataFrame:
+    """The row digests that occur more than once, as ``DIGEST``."""
+    return duplicate_keys(df.select(row_digest(df).alias("DIGEST")), ["DIGEST"]).select("DIGEST")
+
+
+def distinct_records(df: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The distinct rows of ``df``; ``repeated`` holds its :func:`repeated_digests`.
+
+    Only rows with a repeated digest can have copies and are compared whole, so a task never keeps all rows that it
+    reads in memory, as a plain ``distinct`` of wide rows does.
+    """
+    marked = df.withColumn("DIGEST", row_digest(df))
+    single = marked.join(repeated, "DIGEST", "left_anti")
+    copies = marked.join(repeated, "DIGEST", "left_semi").distinct()
+    return single.unionByName(copies).select(*df.columns)
+
+
 def key_status(records: DataFrame, shared: DataFrame, key: str) -> DataFrame:
     """Distinct records with ``KEY_STATUS``: ``missing`` without a key, ``shared`` when ``shared`` lists it, else ``unique``."""
     listed = shared.select(key, F.lit(True).alias("_shared"))

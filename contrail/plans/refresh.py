@@ -46,7 +46,10 @@ def enforce_flight_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Make the transaction id a key of staging: copies become one record, and records whose id is missing
     or shared go to a quarantine table. Returns all records with their ``KEY_STATUS``."""
     store = J.warehouse(spark, "flight-key")
-    records = store.replace("STAGED_RECORDS", J.staged(spark, source_dir).select(*STAGING_NAMES).distinct())
+    staged = J.staged(spark, source_dir).select(*STAGING_NAMES)
+    repeated = store.replace("REPEATED_DIGESTS", Q.repeated_digests(staged))
+    repeated = W.sized_broadcast(repeated, rows=store.rows["REPEATED_DIGESTS"])
+    records = store.replace("STAGED_RECORDS", Q.distinct_records(staged, repeated))
     shared = store.replace("SHARED_KEYS", Q.duplicate_keys(records.where("TRANSACTIONID IS NOT NULL"), ["TRANSACTIONID"]))
     shared = W.sized_broadcast(shared.select("TRANSACTIONID"), rows=store.rows["SHARED_KEYS"])
     tagged = Q.key_status(records, shared, "TRANSACTIONID")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 
+from contrail.operators import quality as Q
 from contrail.plans import jobs, refresh
 from contrail.sources.tables import TableStore
 from tests.helpers import bag
@@ -45,3 +46,14 @@ def test_every_stored_file_is_reported(spark, tmp_path):
         "header": (0, 0, 0, None, "LOADED"),
         "empty": (0, 0, 0, None, "LOADED"),
     }
+
+
+def test_distinct_records_compares_only_possible_copies_whole(spark):
+    rows = [(1, "a"), (1, "a"), (1, None), (1, None), (None, "a"), (2, "a"), (None, None), (None, None)]
+    records = spark.createDataFrame(rows, "ID int, NAME string")
+    found = Q.distinct_records(records, Q.repeated_digests(records))
+    assert bag(found.collect()) == bag(set(rows))
+    alike = spark.createDataFrame([(digest,) for digest in {r[0] for r in records.select(Q.row_digest(records)).collect()}], "DIGEST bigint")
+    assert bag(Q.distinct_records(records, alike).collect()) == bag(set(rows))
+    plan = Q.repeated_digests(records)._jdf.queryExecution().executedPlan().toString()
+    assert "keys=[DIGEST" in plan and "keys=[ID" not in plan
