@@ -165,22 +165,28 @@ def as_of_join(
 MERGE_SPAN_SECONDS = 86_400
 
 
-def merged_by_time(facts: DataFrame, history: DataFrame, key: str, at: Column, attrs: list[str]) -> DataFrame:
+def merged_by_time(
+    facts: DataFrame, history: DataFrame, key: str, at: Column, attrs: list[str], span_seconds: int = MERGE_SPAN_SECONDS
+) -> DataFrame:
     """As-of join by one sorted merge: each fact takes the last version that started before it.
 
     Facts and versions of a key are sorted together by time, so no fact is compared with all versions.  Each day of
     a key is a group of its own, so a key with a large share of the facts is spread over many tasks; the version
-    valid when a day begins is carried in from the days before.
+    valid when a day begins is carried in from the days before.  Many keys with few rows a day each need a longer
+    ``span_seconds`` than a day, or a version is carried in for nearly every fact.
     """
-    day = F.floor(F.unix_timestamp("_at") / MERGE_SPAN_SECONDS).alias("_day")
+    day = F.floor(F.unix_timestamp("_at") / span_seconds).alias("_day")
     version = F.struct("VALID_FROM", "VALID_TO", *attrs).alias("_version")
     placed = facts.select(F.struct(*facts.columns).alias("_fact"), F.col(key).alias("_key"), at.alias("_at"))
     timed = placed.where("_key IS NOT NULL AND _at IS NOT NULL").select("_key", day, "_at", "_fact")
     versions = history.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col("VALID_FROM").alias("_at"), version).select("_key", day, "_at", "_version")
 
-    # One row per key and day with facts or versions: small next to the facts.
-    days = timed.select("_key", "_day").distinct().unionByName(versions, allowMissingColumns=True)
-    days = days.groupBy("_key", "_day").agg(F.max_by("_version", "_at").alias("_version"))
+    # One row per key and day with facts or versions: small next to the facts. Attributes by themselves, since Spark
+    # aggregates numbers and dates without sorting, but not structs.
+    fields = ["VALID_FROM", "VALID_TO", *attrs]
+    days = timed.select("_key", "_day").unionByName(versions.select("_key", "_day", "_at", "_version.*"), allowMissingColumns=True)
+    days = days.groupBy("_key", "_day").agg(*(F.max_by(name, "_at").alias(name) for name in fields))
+    days = days.select("_key", "_day", F.when(F.col("VALID_FROM").isNotNull(), F.struct(*fields)).alias("_version"))
     before = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carried = days.select("_key", "_day", F.last("_version", ignorenulls=True).over(before).alias("_version")).where("_version IS NOT NULL")
     versions = versions.unionByName(carried.withColumn("_at", F.col("_version.VALID_FROM")))

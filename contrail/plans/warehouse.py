@@ -30,6 +30,8 @@ from contrail.schemas import VIEW_NAMES
 
 # Largest dimension (in rows) joined by broadcast.
 BROADCAST_DIMENSION_ROWS = 1_000_000
+# An aircraft is at one airport on few days, so its movements there are merged by the quarter.
+TURNAROUND_SPAN_SECONDS = 91 * 86_400
 
 
 def build_fact_flights(stg: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -173,26 +175,28 @@ def aircraft_turnarounds(stg: DataFrame) -> DataFrame:
     time since; all are NULL without one.  Of several arrivals in one minute the largest delay counts.  Clocks are
     the airport's own, so no time zones are needed.  Movements without an airport, date or time are ignored.
 
-    Arrivals and departures of an aircraft at an airport are merged in the order of time, each day by itself.
+    Arrivals and departures of an aircraft at an airport are merged in the order of time, each quarter by itself.
     """
     flown = build_fact_flights(stg, ["TAILNUM"]).where("TAILNUM IS NOT NULL AND CANCELLED = 0")
 
     def moves(airport: str, day: Column, clock: str) -> DataFrame:
         place = F.struct("TAILNUM", F.col(airport).alias("AIRPORT")).alias("PLACE")
         minute = F.unix_date(day).cast("bigint") * 1440 + clock_minutes(clock)
-        return flown.select("*", place, day.alias("DAY"), minute.alias("MINUTE")).where(f"{airport} IS NOT NULL AND MINUTE IS NOT NULL")
+        return flown.select("*", place, minute.alias("MINUTE")).where(f"{airport} IS NOT NULL AND MINUTE IS NOT NULL")
 
     arrivals = moves("DESTAIRPORT", F.date_add("FLIGHTDATE", F.col("NEXTDAYARR")), "ARRTIME")
-    arrivals = arrivals.groupBy("PLACE", "MINUTE", F.col("DAY").alias("INBOUND_DATE"), F.col("ARRTIME").alias("INBOUND_ARRTIME")).agg(
-        F.max("ARRDELAY").alias("INBOUND_ARRDELAY")
-    )
+    arrivals = arrivals.groupBy("PLACE", "MINUTE").agg(F.max("ARRDELAY").alias("INBOUND_ARRDELAY"))
     arrivals = arrivals.withColumns({"VALID_FROM": F.timestamp_seconds(F.col("MINUTE") * 60), "VALID_TO": F.lit(None).cast("timestamp")})
     arrivals = arrivals.withColumnRenamed("MINUTE", "INBOUND_MINUTE")
     departures = moves("ORIGAIRPORT", F.col("FLIGHTDATE"), "DEPTIME").select("TRANSACTIONID", "PLACE", "FLIGHTDATE", "DEPTIME", "DEPDELAY", "MINUTE")
 
-    inbound = ["INBOUND_DATE", "INBOUND_ARRTIME", "INBOUND_ARRDELAY"]
     minute_before = F.timestamp_seconds((F.col("MINUTE") - 1) * 60)
-    joined = merged_by_time(departures, arrivals, "PLACE", minute_before, [*inbound, "INBOUND_MINUTE"])
+    joined = merged_by_time(departures, arrivals, "PLACE", minute_before, ["INBOUND_ARRDELAY", "INBOUND_MINUTE"], TURNAROUND_SPAN_SECONDS)
+    inbound = [
+        F.date_from_unix_date(F.floor(F.col("INBOUND_MINUTE") / 1440).cast("int")).alias("INBOUND_DATE"),
+        parse_hhmm(F.floor(F.pmod("INBOUND_MINUTE", F.lit(1440)) / 60) * 100 + F.pmod("INBOUND_MINUTE", F.lit(60))).alias("INBOUND_ARRTIME"),
+        "INBOUND_ARRDELAY",
+    ]
     ground = (F.col("MINUTE") - F.col("INBOUND_MINUTE")).alias("GROUND_MINUTES")
     return joined.select("TRANSACTIONID", "PLACE.TAILNUM", "PLACE.AIRPORT", "FLIGHTDATE", "DEPTIME", "DEPDELAY", *inbound, ground)
 

@@ -312,3 +312,14 @@ def test_reports_over_a_stored_warehouse(spark, small_dir):
     combined = jobs.staged(spark, small_dir).unionByName(jobs.load_flight_files(spark, small_dir))
     rebuilt = jobs.build_star(spark, combined, "test-rebuilt")
     assert bag(A.airline_summary(stored.view).collect()) == bag(A.airline_summary(rebuilt.view).collect())
+
+
+def test_as_of_merge_by_longer_spans(spark):
+    """Versions of number and text attributes, carried over spans without any and merged within one."""
+    at = lambda day: dt.datetime(2020, 1, 1) + dt.timedelta(days=day)
+    history = spark.createDataFrame([(k, f"{k}{i}", i, at(17 * i), None) for k in "ab" for i in range(12)], "K string, NAME string, N int, VALID_FROM timestamp, VALID_TO timestamp")
+    facts = spark.createDataFrame([(i, k, at(i)) for i in range(-5, 400, 3) for k in "abc"], "ID int, K string, T timestamp")
+    for attrs in (["N"], ["NAME", "N"]):
+        merged = S.merged_by_time(facts, history, "K", F.col("T"), attrs, span_seconds=91 * 86_400)
+        expected = [(r.ID, r.K, r.T, *(({"NAME": f"{r.K}{n}", "N": n}[a] if n >= 0 and r.K != "c" else None) for a in attrs)) for r in facts.collect() for n in [min(r.ID // 17, 11)]]
+        assert bag(merged.collect()) == bag(expected)
